@@ -58,7 +58,9 @@ def label_from_logits(logits: Column | str) -> tuple[Column, Column]:
     arr = F.transform(_c(logits), lambda x: x.cast("double"))
     top = F.array_max(arr)
     idx = F.array_position(arr, top)
-    label = F.element_at(F.array(*[F.lit(x) for x in MODEL_LABELS]), idx.cast("int"))
+    # Spelled as a CASE: element_at over a literal array with a null index
+    # does not reliably give null.
+    label = F.when(idx == 1, MODEL_LABELS[0]).when(idx == 2, MODEL_LABELS[1]).when(idx == 3, MODEL_LABELS[2])
     denom = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.exp(x - top))
     score = F.lit(1.0) / denom
     return label, score

@@ -11,26 +11,35 @@ are then computed from the logits by built-in expressions.
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.sentiment import label_from_logits
 from ..schemas import NEWS_COLUMNS
+from . import scorers
 
-log = logging.getLogger("marketlens.enrich")
-
-_SCORERS: dict[int, Callable] = {}
+# Ship this module's and the scorers' code with each UDF, so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(scorers)
 
 
 def _scorer_for(make_scorer: Callable) -> Callable:
-    key = id(make_scorer)
-    if key not in _SCORERS:
-        _SCORERS[key] = make_scorer()
-    return _SCORERS[key]
+    """Build the scorer once per Python worker when the factory names a
+    ``cache_key``; otherwise once per task."""
+    key = getattr(make_scorer, "cache_key", None)
+    if key is None:
+        return make_scorer()
+    cache = sys.__dict__.setdefault("_marketlens_scorers", {})
+    if key not in cache:
+        cache[key] = make_scorer()
+    return cache[key]
 
 
 def logits_udf(make_scorer: Callable, batch_size: int = 10):
@@ -52,7 +61,7 @@ def logits_udf(make_scorer: Callable, batch_size: int = 10):
                     for i, row in enumerate(rows):
                         out[start + i] = [float(x) for x in row]
                 except Exception as exc:
-                    log.warning("scoring call of %d texts failed: %s", len(chunk), exc)
+                    logging.getLogger("marketlens.enrich").warning("scoring call of %d texts failed: %s", len(chunk), exc)
             yield pd.Series(out, dtype=object)
     return logits
 

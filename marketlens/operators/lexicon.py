@@ -65,3 +65,112 @@ def lexicon_sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "news_i
     compound = F.when(F.size(vals) == 0, F.lit(0.0)).otherwise(s / F.sqrt(s * s + F.lit(alpha)))
     out = docs.select(F.col(id_col), compound.alias("compound"))
     return out.withColumn("label", polarity_label("compound"))
+
+
+# Rule-based scoring (Hutto and Gilbert, ICWSM 2014) -------------------------
+
+#: Negation words: a lexicon word within three tokens after one of these has
+#: its valence scaled by NEGATION_SCALAR.
+NEGATIONS = (
+    "aint", "arent", "cannot", "cant", "couldnt", "darent", "didnt", "doesnt",
+    "ain't", "aren't", "can't", "couldn't", "daren't", "didn't", "doesn't",
+    "dont", "hadnt", "hasnt", "havent", "isnt", "mightnt", "mustnt", "neither",
+    "don't", "hadn't", "hasn't", "haven't", "isn't", "mightn't", "mustn't",
+    "neednt", "needn't", "never", "none", "nope", "nor", "not", "nothing", "nowhere",
+    "oughtnt", "shant", "shouldnt", "uhuh", "wasnt", "werent",
+    "oughtn't", "shan't", "shouldn't", "uh-uh", "wasn't", "weren't",
+    "without", "wont", "wouldnt", "won't", "wouldn't", "rarely", "seldom", "despite",
+)
+
+#: Degree words that raise the intensity of the following lexicon word.
+BOOSTERS_UP = (
+    "absolutely", "amazingly", "awfully", "completely", "considerable", "considerably",
+    "decidedly", "deeply", "effing", "enormous", "enormously", "entirely", "especially",
+    "exceptional", "exceptionally", "extreme", "extremely", "fabulously", "flipping", "flippin",
+    "frackin", "fracking", "fricking", "frickin", "frigging", "friggin", "fully", "fuckin",
+    "fucking", "fuggin", "fugging", "greatly", "hella", "highly", "hugely", "incredible",
+    "incredibly", "intensely", "major", "majorly", "more", "most", "particularly", "purely",
+    "quite", "really", "remarkably", "so", "substantially", "thoroughly", "total", "totally",
+    "tremendous", "tremendously", "uber", "unbelievably", "unusually", "utter", "utterly", "very",
+)
+
+#: Degree words that lower the intensity of the following lexicon word.
+BOOSTERS_DOWN = (
+    "almost", "barely", "hardly", "kind of", "kinda", "kindof", "kind-of", "less", "little",
+    "marginal", "marginally", "occasional", "occasionally", "partly", "scarce", "scarcely",
+    "slight", "slightly", "somewhat", "sort of", "sorta", "sortof", "sort-of",
+)
+
+#: Constants of the method: degree-word step, capitals step, negation scale,
+#: per-mark emphasis of "!" (at most four) and of "?" (two or three; 0.96 above).
+BOOSTER_STEP = 0.293
+CAPS_STEP = 0.733
+NEGATION_SCALAR = -0.74
+EXCLAIM_STEP = 0.292
+QUESTION_STEP = 0.18
+QUESTION_MAX = 0.96
+
+
+def _sign(x: Column) -> Column:
+    return F.when(x > 0, F.lit(1.0)).when(x < 0, F.lit(-1.0)).otherwise(F.lit(0.0))
+
+
+def rule_based_sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "news_id",
+                         text_col: str = "description", alpha: float = 15.0) -> DataFrame:
+    """``id, compound, label`` with the rule-based heuristics: capitals,
+    degree words and negation within three preceding tokens, contrast after
+    "but", and "!"/"?" emphasis. Row-local built-in expressions throughout."""
+    lex = lexicon_map(lexicon)
+    boost = F.create_map(*[x for w in BOOSTERS_UP for x in (F.lit(w), F.lit(BOOSTER_STEP))],
+                         *[x for w in BOOSTERS_DOWN for x in (F.lit(w), F.lit(-BOOSTER_STEP))])
+    negs = F.array(*[F.lit(w) for w in NEGATIONS])
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    raw = F.filter(F.split(text, WHITESPACE_CLASS), lambda t: t != "")
+    words = F.transform(raw, lambda t: F.regexp_replace(t, EDGE_PUNCTUATION_PATTERN, ""))
+
+    def is_caps(t):
+        return (t == F.upper(t)) & (t != F.lower(t))
+
+    df = docs.select(F.col(id_col), text.alias("_text"), raw.alias("_raw"), words.alias("_w"))
+    cap_diff = F.exists("_w", is_caps) & ~F.forall("_w", is_caps)
+    df = df.withColumn("_capdiff", cap_diff).withColumn("_low", F.transform("_w", F.lower))
+    n = F.size("_low")
+    but = F.array_position("_low", "but")
+
+    def word(i):
+        return F.element_at(F.col("_low"), i + 1)
+
+    def valence(i):
+        w = word(i)
+        base = F.coalesce(F.try_element_at(lex, F.element_at(F.transform("_raw", F.lower), i + 1)),
+                          F.try_element_at(lex, w))
+        caps = F.when(F.col("_capdiff") & is_caps(F.element_at(F.col("_w"), i + 1)),
+                      _sign(base) * CAPS_STEP).otherwise(F.lit(0.0))
+        v = base + caps
+        for k, damp in ((1, 1.0), (2, 0.95), (3, 0.9)):
+            prev = F.when(i - k >= 0, word(i - k))
+            step = F.coalesce(F.try_element_at(boost, prev), F.lit(0.0))
+            prev_caps = F.when(i - k >= 0, is_caps(F.element_at(F.col("_w"), i - k + 1)))
+            step = F.when((step != 0) & F.col("_capdiff") & F.coalesce(prev_caps, F.lit(False)),
+                          step + _sign(step) * CAPS_STEP).otherwise(step)
+            v = v + _sign(base) * F.abs(step) * F.when(step < 0, -1.0).otherwise(1.0) * damp
+        negated = F.lit(False)
+        for k in (1, 2, 3):
+            prev = F.when(i - k >= 0, word(i - k))
+            negated = negated | F.coalesce(F.array_contains(negs, prev), F.lit(False))
+        v = F.when(negated, v * NEGATION_SCALAR).otherwise(v)
+        contrast = (F.when(but == 0, 1.0).when(i + 1 < but, 0.5).when(i + 1 > but, 1.5).otherwise(1.0))
+        return F.when(base.isNotNull(), v * contrast)
+
+    vals = F.filter(F.transform(F.sequence(F.lit(0), n - 1), valence), lambda v: v.isNotNull())
+    vals = F.when(n > 0, vals).otherwise(F.array().cast("array<double>"))
+    s = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v)
+    bangs = F.least(F.char_length("_text") - F.char_length(F.replace("_text", F.lit("!"), F.lit(""))), F.lit(4))
+    qs = F.char_length("_text") - F.char_length(F.replace("_text", F.lit("?"), F.lit("")))
+    q_emph = F.when(qs > 3, F.lit(QUESTION_MAX)).when(qs > 1, qs * QUESTION_STEP).otherwise(F.lit(0.0))
+    emph = bangs * EXCLAIM_STEP + q_emph
+    total = F.when(s > 0, s + emph).when(s < 0, s - emph).otherwise(s)
+    compound = F.when(F.size(vals) == 0, F.lit(0.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), total / F.sqrt(total * total + F.lit(alpha)))))
+    out = df.select(F.col(id_col), compound.alias("compound"))
+    return out.withColumn("label", polarity_label("compound"))

@@ -70,4 +70,5 @@ def onnx_scorer(model_path: str, tokenizer_path: str, max_tokens: int = 512):
                      "token_type_ids": np.array([e.type_ids for e in enc], dtype=np.int64)}
             return session.run(None, {k: v for k, v in feeds.items() if k in wanted})[0]
         return score
+    factory.cache_key = ("onnx", model_path, tokenizer_path, max_tokens)
     return factory
