@@ -41,8 +41,9 @@ def finite_decimal(text: Column | str) -> Column:
     double (for example ``1e400``).
     """
     t = _c(text)
-    parsed = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(parsed) & (F.abs(parsed) < F.lit(float("inf"))), parsed)
+    value = t.try_cast("double")
+    ok = t.rlike(DECIMAL_PATTERN) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    return F.when(ok, value)
 
 
 def whole_epoch_millis(text: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import COMPACT_MINUTES_FORMAT, compact_seconds_time, finite_decimal
+from ..functions.plan import materialize
 from .news import STORED_SHIFT_HOURS, news_id
 
 RECORD_COLUMNS = ["symbol", "headline", "url", "title", "summary", "source",
@@ -27,12 +28,11 @@ def _s(element: Column, name: str) -> Column:
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Responses with ``usable`` (body is a JSON object) and ``feed`` (array
     of elements, null when missing or not an array)."""
-    v = F.try_parse_json("body")
-    df = responses.withColumn("_v", v)
+    keep = [c for c in responses.columns if c != "body"]
+    df = materialize(responses, keep, _v=F.try_parse_json("body"))
     usable = F.try_variant_get("_v", "$", "map<string,variant>").isNotNull()
-    return (df.withColumn("usable", usable)
-            .withColumn("feed", F.when(F.col("usable"), F.try_variant_get("_v", "$.feed", "array<variant>")))
-            .drop("_v"))
+    return materialize(df, keep, usable=usable,
+                       feed=F.when(usable, F.try_variant_get("_v", "$.feed", "array<variant>")))
 
 
 def _record(e: Column, symbol: Column, fetched: Column) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import finite_decimal, whole_epoch_millis
+from ..functions.plan import materialize
 from ..schemas import KLINE_PAYLOAD_DDL
 
 _JSON_OPTIONS = {
@@ -41,22 +42,22 @@ def classify_klines(messages: DataFrame) -> DataFrame:
     volume, event_time, reject_reason``. Tick columns are null on rejects.
     """
     text = F.col("data").cast("string")
-    utf8_ok = F.is_valid_utf8(text)
-    parsed = F.from_json(text, KLINE_PAYLOAD_DDL, _JSON_OPTIONS)
-    df = messages.select("message_id", "publish_time", utf8_ok.alias("_utf8"),
-                         text.alias("_text"), parsed.alias("_j"))
+    parsed = materialize(messages, ["message_id", "publish_time"],
+                         _utf8=F.is_valid_utf8(text), _text=text,
+                         _j=F.from_json(text, KLINE_PAYLOAD_DDL, _JSON_OPTIONS))
     k = F.col("_j.k")
     fields = {name: k.getField(name) for name in ("t", "s", "o", "c", "h", "l", "v")}
-    numbers = {out: finite_decimal(fields[src]) for src, out in PRICE_FIELDS.items()}
-    event_time = whole_epoch_millis(fields["t"])
-
-    any_missing = F.lit(False)
-    for col in fields.values():
-        any_missing = any_missing | col.isNull()
-    any_missing = any_missing | (fields["s"] == "")
-    any_bad_number = event_time.isNull()
-    for col in numbers.values():
-        any_bad_number = any_bad_number | col.isNull()
+    values = parsed.select("message_id", "publish_time", "_utf8", "_text", "_j",
+                           *[c.alias(f"_{n}") for n, c in fields.items()],
+                           *[finite_decimal(fields[src]).alias(out) for src, out in PRICE_FIELDS.items()],
+                           whole_epoch_millis(fields["t"]).alias("event_time"))
+
+    any_missing = F.col("_s") == ""
+    for name in fields:
+        any_missing = any_missing | F.col(f"_{name}").isNull()
+    any_bad_number = F.col("event_time").isNull()
+    for out in PRICE_FIELDS.values():
+        any_bad_number = any_bad_number | F.col(out).isNull()
 
     # A corrupt record is either malformed JSON or a valid object whose "k" is
     # not an object; only those rare rows pay for the second check.
@@ -67,18 +68,15 @@ def classify_klines(messages: DataFrame) -> DataFrame:
               .when(k.isNull(), "not_kline")
               .when(any_missing, "missing_field")
               .when(any_bad_number, "bad_number"))
-    df = df.select(
-        "message_id", "publish_time",
-        fields["s"].alias("symbol"),
-        *[v.alias(n) for n, v in numbers.items()],
-        event_time.alias("event_time"),
-        reason.alias("reject_reason"),
-    )
-    tick_cols = ["symbol", *numbers.keys(), "event_time"]
-    ok = F.col("reject_reason").isNull()
-    return df.select("message_id", "publish_time",
-                     *[F.when(ok, F.col(c)).alias(c) for c in tick_cols],
-                     "reject_reason")
+    tick_cols = {"symbol": F.col("_s"), **{c: F.col(c) for c in PRICE_FIELDS.values()},
+                 "event_time": F.col("event_time")}
+    ok = reason.isNull()
+    classified = values.select("message_id", "publish_time", reason.alias("reject_reason"),
+                               *[F.when(ok, c).alias(n) for n, c in tick_cols.items()])
+    # A second barrier: filters on the reason then test one column instead of
+    # re-deriving every field inside the predicate.
+    out_cols = [*tick_cols, "reject_reason"]
+    return materialize(classified, ["message_id", "publish_time"], **{c: F.col(c) for c in out_cols})
 
 
 TICK_COLUMNS = ["message_id", "symbol", "open", "close", "high", "low", "volume", "event_time"]

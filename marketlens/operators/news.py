@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import compact_seconds_time, finite_decimal
+from ..functions.plan import materialize
 from ..schemas import NEWS_COLUMNS
 
 #: Stored publication times carry this wall-clock shift, in hours.
@@ -43,13 +44,14 @@ def classify_news_messages(messages: DataFrame) -> DataFrame:
     """Message rows with the parsed array and a message-level reason."""
     text = F.col("data").cast("string")
     utf8 = F.is_valid_utf8(text)
-    df = messages.select("message_id", "publish_time",
-                         F.try_parse_json(F.when(utf8, text)).alias("_v"), utf8.alias("_utf8"))
-    arr = F.try_variant_get("_v", "$", "array<variant>")
+    df = materialize(messages, ["message_id", "publish_time"],
+                     _v=F.try_parse_json(F.when(utf8, text)), _utf8=utf8)
+    df = materialize(df, ["message_id", "publish_time", "_v", "_utf8"],
+                     elements=F.try_variant_get("_v", "$", "array<variant>"))
     reason = (F.when(~F.col("_utf8"), "bad_utf8")
               .when(F.col("_v").isNull(), "bad_json")
-              .when(arr.isNull(), "not_array"))
-    return df.select("message_id", "publish_time", arr.alias("elements"), reason.alias("message_reason"))
+              .when(F.col("elements").isNull(), "not_array"))
+    return df.select("message_id", "publish_time", "elements", reason.alias("message_reason"))
 
 
 def news_elements(messages: DataFrame) -> DataFrame:
@@ -63,8 +65,8 @@ def news_elements(messages: DataFrame) -> DataFrame:
     raw = {name: F.when(is_object, _field(e, name)) for name in
            ("symbol", "headline", "url", "title", "summary", "source", "time_published",
             "sentiment", "sentiment_score", "fetched_at")}
-    df = exploded.select("message_id", "publish_time", F.col("position").cast("int").alias("position"),
-                         is_object.alias("_is_object"), *[c.alias(n) for n, c in raw.items()])
+    df = materialize(exploded, ["message_id", "publish_time"],
+                     position=F.col("position").cast("int"), _is_object=is_object, **raw)
     published = compact_seconds_time("time_published")
     score = finite_decimal("sentiment_score")
     reason = (F.when(~F.col("_is_object"), "bad_record")

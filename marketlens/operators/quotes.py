@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import digits_long, finite_decimal, iso_date
+from ..functions.plan import materialize
 
 _QUOTE = "$['Global Quote']"
 
 
 def classify_quotes(responses: DataFrame) -> DataFrame:
     """Every response row with quote columns and ``reject_reason``."""
-    df = responses.withColumn("_v", F.try_parse_json("body"))
+    df = materialize(responses, ["response_id", "symbol", "fetched_at"], _v=F.try_parse_json("body"))
     is_object = F.try_variant_get("_v", "$", "map<string,variant>").isNotNull()
     quote = F.try_variant_get("_v", _QUOTE, "map<string,variant>")
     price = finite_decimal(F.try_variant_get("_v", f"{_QUOTE}['05. price']", "string"))
@@ -31,8 +32,10 @@ def classify_quotes(responses: DataFrame) -> DataFrame:
               .when(price.isNull(), "bad_price")
               .when(volume.isNull(), "bad_volume")
               .when(day.isNull(), "bad_date"))
-    return df.select("response_id", "symbol", "fetched_at", price.alias("price"),
-                     volume.alias("volume"), day.alias("timestamp"), reason.alias("reject_reason"))
+    out = df.select("response_id", "symbol", "fetched_at", price.alias("price"),
+                    volume.alias("volume"), day.alias("timestamp"), reason.alias("reject_reason"))
+    cols = ["price", "volume", "timestamp", "reject_reason"]
+    return materialize(out, ["response_id", "symbol", "fetched_at"], **{c: F.col(c) for c in cols})
 
 
 def parse_quotes(responses: DataFrame) -> DataFrame:
