@@ -6,9 +6,11 @@ punctuation removed (the as-is match wins). The valences of matching tokens
 are summed, every occurrence counted, and normalised to
 ``s / sqrt(s^2 + alpha)``; a document with no match scores 0.
 
-The work is row-local: the lexicon (lower-cased words, duplicates averaged)
-travels to the tasks as one map value, so no shuffle is needed. Its size is
-checked before it is shipped.
+Plan: tokens are exploded next to a per-row id, matched against the lexicon
+with a hash join (broadcast when the lexicon's word count is within
+:data:`MAX_BROADCAST_WORDS`, a shuffled join with AQE skew handling beyond),
+and summed per row id. All tokens of a row sit in the same partition, so the
+partial aggregate reduces each document to one row before the only shuffle.
 """
 
 from __future__ import annotations
@@ -27,43 +29,51 @@ ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _PUNCT_CLASS = "[" + "".join("\\" + c if c in "\\[]^-" else c for c in ASCII_PUNCTUATION) + "]"
 EDGE_PUNCTUATION_PATTERN = f"^{_PUNCT_CLASS}+|{_PUNCT_CLASS}+$"
 
-#: Largest lexicon shipped to tasks as a map value.
-MAX_LEXICON_ENTRIES = 500_000
+#: Largest lexicon broadcast to every task; larger ones use a shuffled join.
+MAX_BROADCAST_WORDS = 2_000_000
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """The lexicon as one map column value: lower-cased word -> mean valence."""
+def lexicon_table(lexicon: DataFrame) -> DataFrame:
+    """``w, v``: lower-cased words with the mean valence of their entries,
+    broadcast-hinted when the word count is within the bound."""
     words = lexicon.groupBy(F.lower("word").alias("w")).agg(F.avg("valence").alias("v"))
-    n = words.count()
-    if n > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"lexicon of {n} words exceeds {MAX_LEXICON_ENTRIES}; split it by first letter")
-    rows = words.collect()
-    if not rows:
-        return F.create_map().cast("map<string,double>")
-    return F.map_from_arrays(F.array(*[F.lit(r["w"]) for r in rows]),
-                             F.array(*[F.lit(float(r["v"])) for r in rows]))
+    if words.count() <= MAX_BROADCAST_WORDS:
+        return F.broadcast(words)
+    return words
 
 
 def tokens(text: Column) -> Column:
-    """Lower-cased white-space tokens of a text (null reads as empty)."""
-    parts = F.split(F.lower(F.coalesce(text, F.lit(""))), WHITESPACE_CLASS)
+    """White-space tokens of a text, case kept (null reads as empty)."""
+    parts = F.split(F.coalesce(text, F.lit("")), WHITESPACE_CLASS)
     return F.filter(parts, lambda t: t != "")
 
 
-def token_valence(token: Column, lex: Column) -> Column:
-    stripped = F.regexp_replace(token, EDGE_PUNCTUATION_PATTERN, "")
-    return F.coalesce(F.try_element_at(lex, token), F.try_element_at(lex, stripped))
+def strip_edge_punctuation(token: Column) -> Column:
+    return F.regexp_replace(token, EDGE_PUNCTUATION_PATTERN, "")
+
+
+def _match(exploded: DataFrame, lex: DataFrame) -> DataFrame:
+    """Add ``v``: the valence of ``tok`` as is, else of ``stripped``."""
+    as_is = lex.select(F.col("w").alias("tok"), F.col("v").alias("_v1"))
+    bare = lex.select(F.col("w").alias("stripped"), F.col("v").alias("_v2"))
+    joined = exploded.join(as_is, "tok", "left").join(bare, "stripped", "left")
+    return joined.withColumn("v", F.coalesce("_v1", "_v2")).drop("_v1", "_v2")
+
+
+def _compound(s: Column, n: Column, alpha: float) -> Column:
+    return F.when(n == 0, F.lit(0.0)).otherwise(s / F.sqrt(s * s + F.lit(alpha)))
 
 
 def lexicon_sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "news_id",
                       text_col: str = "description", alpha: float = 15.0) -> DataFrame:
     """``id, compound, label`` per document row."""
-    lex = lexicon_map(lexicon)
-    vals = F.filter(F.transform(tokens(F.col(text_col)), lambda t: token_valence(t, lex)),
-                    lambda v: v.isNotNull())
-    s = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v)
-    compound = F.when(F.size(vals) == 0, F.lit(0.0)).otherwise(s / F.sqrt(s * s + F.lit(alpha)))
-    out = docs.select(F.col(id_col), compound.alias("compound"))
+    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"),
+                       F.transform(tokens(F.col(text_col)), F.lower).alias("_toks"))
+    exploded = rows.select("_row", "_id", F.explode_outer("_toks").alias("tok"))
+    exploded = exploded.withColumn("stripped", strip_edge_punctuation(F.col("tok")))
+    matched = _match(exploded, lexicon_table(lexicon))
+    per_row = matched.groupBy("_row", "_id").agg(F.sum("v").alias("s"), F.count("v").alias("n"))
+    out = per_row.select(F.col("_id").alias(id_col), _compound(F.col("s"), F.col("n"), alpha).alias("compound"))
     return out.withColumn("label", polarity_label("compound"))
 
 
@@ -118,59 +128,69 @@ def _sign(x: Column) -> Column:
 def rule_based_sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "news_id",
                          text_col: str = "description", alpha: float = 15.0) -> DataFrame:
     """``id, compound, label`` with the rule-based heuristics: capitals,
-    degree words and negation within three preceding tokens, contrast after
-    "but", and "!"/"?" emphasis. Row-local built-in expressions throughout."""
-    lex = lexicon_map(lexicon)
+    degree words and negation within three preceding tokens, contrast around
+    "but", and "!"/"?" emphasis.
+
+    The context of each token (capitals, degree steps, negation, contrast)
+    needs only the document's own token array and the small fixed word lists
+    above, so it is computed row-locally; the lexicon match then uses the
+    same hash join and per-row aggregation as :func:`lexicon_sentiment`.
+    """
     boost = F.create_map(*[x for w in BOOSTERS_UP for x in (F.lit(w), F.lit(BOOSTER_STEP))],
                          *[x for w in BOOSTERS_DOWN for x in (F.lit(w), F.lit(-BOOSTER_STEP))])
     negs = F.array(*[F.lit(w) for w in NEGATIONS])
     text = F.coalesce(F.col(text_col), F.lit(""))
-    raw = F.filter(F.split(text, WHITESPACE_CLASS), lambda t: t != "")
-    words = F.transform(raw, lambda t: F.regexp_replace(t, EDGE_PUNCTUATION_PATTERN, ""))
 
     def is_caps(t):
         return (t == F.upper(t)) & (t != F.lower(t))
 
-    df = docs.select(F.col(id_col), text.alias("_text"), raw.alias("_raw"), words.alias("_w"))
+    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"),
+                       text.alias("_text"), tokens(text).alias("_raw"))
+    rows = rows.select("_row", "_id", "_text", "_raw",
+                       F.transform("_raw", strip_edge_punctuation).alias("_w"))
     cap_diff = F.exists("_w", is_caps) & ~F.forall("_w", is_caps)
-    df = df.withColumn("_capdiff", cap_diff).withColumn("_low", F.transform("_w", F.lower))
+    rows = rows.select("_row", "_id", "_text", "_raw", "_w", cap_diff.alias("_capdiff"),
+                       F.transform("_w", F.lower).alias("_low"))
+    rows = rows.withColumn("_step", F.transform("_low", lambda w: F.coalesce(F.try_element_at(boost, w),
+                                                                              F.lit(0.0))))
+    rows = rows.withColumn("_neg", F.transform("_low", lambda w: F.array_contains(negs, w)))
     n = F.size("_low")
     but = F.array_position("_low", "but")
 
-    def word(i):
-        return F.element_at(F.col("_low"), i + 1)
-
-    def valence(i):
-        w = word(i)
-        base = F.coalesce(F.try_element_at(lex, F.element_at(F.transform("_raw", F.lower), i + 1)),
-                          F.try_element_at(lex, w))
-        caps = F.when(F.col("_capdiff") & is_caps(F.element_at(F.col("_w"), i + 1)),
-                      _sign(base) * CAPS_STEP).otherwise(F.lit(0.0))
-        v = base + caps
-        for k, damp in ((1, 1.0), (2, 0.95), (3, 0.9)):
-            prev = F.when(i - k >= 0, word(i - k))
-            step = F.coalesce(F.try_element_at(boost, prev), F.lit(0.0))
-            prev_caps = F.when(i - k >= 0, is_caps(F.element_at(F.col("_w"), i - k + 1)))
-            step = F.when((step != 0) & F.col("_capdiff") & F.coalesce(prev_caps, F.lit(False)),
-                          step + _sign(step) * CAPS_STEP).otherwise(step)
-            v = v + _sign(base) * F.abs(step) * F.when(step < 0, -1.0).otherwise(1.0) * damp
+    def context(i):
+        caps = F.when(F.col("_capdiff") & is_caps(F.element_at(F.col("_w"), i + 1)), F.lit(CAPS_STEP)) \
+            .otherwise(F.lit(0.0))
+        adj = caps
         negated = F.lit(False)
-        for k in (1, 2, 3):
-            prev = F.when(i - k >= 0, word(i - k))
-            negated = negated | F.coalesce(F.array_contains(negs, prev), F.lit(False))
-        v = F.when(negated, v * NEGATION_SCALAR).otherwise(v)
-        contrast = (F.when(but == 0, 1.0).when(i + 1 < but, 0.5).when(i + 1 > but, 1.5).otherwise(1.0))
-        return F.when(base.isNotNull(), v * contrast)
-
-    vals = F.filter(F.transform(F.sequence(F.lit(0), n - 1), valence), lambda v: v.isNotNull())
-    vals = F.when(n > 0, vals).otherwise(F.array().cast("array<double>"))
-    s = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v)
+        for k, damp in ((1, 1.0), (2, 0.95), (3, 0.9)):
+            j = i - k + 1
+            step = F.when(j >= 1, F.element_at(F.col("_step"), F.greatest(j, F.lit(1)))).otherwise(F.lit(0.0))
+            loud = F.when(j >= 1, is_caps(F.element_at(F.col("_w"), F.greatest(j, F.lit(1))))).otherwise(False)
+            step = F.when((step != 0) & F.col("_capdiff") & loud, step + _sign(step) * CAPS_STEP).otherwise(step)
+            adj = adj + step * damp
+            negated = negated | F.when(j >= 1, F.element_at(F.col("_neg"), F.greatest(j, F.lit(1)))) \
+                .otherwise(False)
+        contrast = F.when(but == 0, 1.0).when(i + 1 < but, 0.5).when(i + 1 > but, 1.5).otherwise(1.0)
+        return F.struct(F.lower(F.element_at(F.col("_raw"), i + 1)).alias("tok"),
+                        F.element_at(F.col("_low"), i + 1).alias("stripped"),
+                        adj.alias("adj"), negated.alias("neg"), contrast.alias("contrast"))
+
+    ctx = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), context))
     bangs = F.least(F.char_length("_text") - F.char_length(F.replace("_text", F.lit("!"), F.lit(""))), F.lit(4))
     qs = F.char_length("_text") - F.char_length(F.replace("_text", F.lit("?"), F.lit("")))
     q_emph = F.when(qs > 3, F.lit(QUESTION_MAX)).when(qs > 1, qs * QUESTION_STEP).otherwise(F.lit(0.0))
-    emph = bangs * EXCLAIM_STEP + q_emph
-    total = F.when(s > 0, s + emph).when(s < 0, s - emph).otherwise(s)
-    compound = F.when(F.size(vals) == 0, F.lit(0.0)).otherwise(
+    exploded = rows.select("_row", "_id", (bangs * EXCLAIM_STEP + q_emph).alias("_emph"),
+                           F.explode_outer(ctx).alias("c"))
+    exploded = exploded.select("_row", "_id", "_emph", "c.*")
+    matched = _match(exploded, lexicon_table(lexicon))
+    base = F.col("v")
+    v = (base + _sign(base) * F.col("adj"))
+    v = F.when(F.col("neg"), v * NEGATION_SCALAR).otherwise(v) * F.col("contrast")
+    per_row = matched.groupBy("_row", "_id").agg(F.sum(F.when(base.isNotNull(), v)).alias("s"),
+                                                 F.count("v").alias("n"), F.first("_emph").alias("emph"))
+    s_ = F.col("s")
+    total = F.when(s_ > 0, s_ + F.col("emph")).when(s_ < 0, s_ - F.col("emph")).otherwise(s_)
+    compound = F.when(F.col("n") == 0, F.lit(0.0)).otherwise(
         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), total / F.sqrt(total * total + F.lit(alpha)))))
-    out = df.select(F.col(id_col), compound.alias("compound"))
+    out = per_row.select(F.col("_id").alias(id_col), compound.alias("compound"))
     return out.withColumn("label", polarity_label("compound"))
