@@ -8,7 +8,6 @@ archive's own clock; pass a timestamp or ``None`` for the current time),
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.quotes import daily_quotes as _daily_quotes
 from ..plans import news_views as nv
