@@ -11,7 +11,7 @@ from ..operators.bars import ohlcv_bars
 from ..operators.enrich import enrich_sentiment
 from ..operators.klines import classify_klines, rejects_from, ticks_from
 from ..operators.news import news_rejects, news_rows
-from ..sources.sinks import append_checked, check_table
+from ..sources.sinks import append_bars, append_news, check_table
 from ..sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def backfill_bars(spark: SparkSession, base_dir: str, bars_table: str, rejects_p
     bars.write.mode("errorifexists").parquet(run_dir)
     rejects_from(classified).write.mode("append").parquet(rejects_path)
     appended = spark.read.parquet(run_dir)
-    append_checked(appended, bars_table, schemas.BARS, schemas.BARS_REQUIRED)
+    append_bars(appended, bars_table)
     return appended
 
 
@@ -42,5 +42,5 @@ def backfill_news(spark: SparkSession, base_dir: str, news_table: str, rejects_p
     rows.write.mode("errorifexists").parquet(run_dir)
     news_rejects(messages).write.mode("append").parquet(rejects_path)
     appended = spark.read.parquet(run_dir)
-    append_checked(appended, news_table, schemas.NEWS, schemas.NEWS_REQUIRED)
+    append_news(appended, news_table)
     return appended

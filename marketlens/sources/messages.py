@@ -42,3 +42,30 @@ def read_messages(spark, path: str, fmt: str = "text", streaming: bool = True,
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(path)
+
+
+def write_messages(messages: DataFrame, path: str, column: str = "message") -> None:
+    """Append messages to a topic folder as text, one message per line.
+
+    Messages are single-line JSON (``to_json`` escapes line breaks inside
+    strings), so a line-oriented reader or broker connector gets one message
+    per line back.
+    """
+    messages.select(F.col(column).alias("value")).write.mode("append").text(path)
+
+
+def read_feed_files(spark, path: str, symbol: str | None = None) -> DataFrame:
+    """Archived provider responses stored one JSON document per file.
+
+    Returns the columns of the responses table that a file can supply:
+    ``response_id`` (a hash of the file path), ``symbol`` (given by the
+    caller, since the body does not name the requested ticker),
+    ``fetched_at`` (the file's modification time) and ``body``. Files may be
+    pretty-printed; each is read whole.
+    """
+    files = spark.read.text(path, wholetext=True)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+        F.lit(symbol).cast("string").alias("symbol"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..schemas import BARS, BARS_REQUIRED, NEWS, NEWS_REQUIRED
+
 
 class TableContractError(RuntimeError):
     """The target table is missing or its schema differs from the contract."""
@@ -54,3 +56,13 @@ def append_checked(df: DataFrame, path: str, schema: T.StructType, required: tup
     check writes nothing: the write job aborts before its commit."""
     check_table(df.sparkSession, path, schema)
     enforce_required(df.select(*schema.fieldNames()), required).write.mode("append").parquet(path)
+
+
+def append_bars(bars: DataFrame, path: str) -> None:
+    """Append bars to the existing nine-column bars table."""
+    append_checked(bars, path, BARS, BARS_REQUIRED)
+
+
+def append_news(rows: DataFrame, path: str) -> None:
+    """Append rows to the existing eleven-column news table."""
+    append_checked(rows, path, NEWS, NEWS_REQUIRED)

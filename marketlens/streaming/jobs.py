@@ -43,10 +43,12 @@ def news_stream(messages: DataFrame, make_scorer: Callable, batch_size: int = 10
 
 
 def _sink(df: DataFrame, path: str, checkpoint: str, name: str, available_now: bool,
-          output_mode: str = "append") -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode(output_mode)
+          interval: str = "60 seconds") -> StreamingQuery:
+    """Append-only Parquet sink; ``available_now`` drains what has landed and
+    stops (backfill), otherwise a micro-batch runs every ``interval``."""
+    writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path).queryName(name))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
