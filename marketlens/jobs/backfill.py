@@ -24,7 +24,7 @@ def backfill_bars(spark: SparkSession, base_dir: str, bars_table: str, rejects_p
     appended ones and the parse runs once. Rejects go to ``rejects_path``.
     """
     check_table(spark, bars_table, schemas.BARS)
-    classified = classify_klines(read_table(spark, base_dir, "kline_messages"))
+    classified = classify_klines(read_table(spark, base_dir, "kline_messages", cpu_bound=True))
     bars = ohlcv_bars(ticks_from(classified), "5 minutes", 8)
     bars.write.mode("errorifexists").parquet(run_dir)
     rejects_from(classified).write.mode("append").parquet(rejects_path)
@@ -37,7 +37,7 @@ def backfill_news(spark: SparkSession, base_dir: str, news_table: str, rejects_p
                   run_dir: str, make_scorer: Callable, batch_size: int = 10) -> DataFrame:
     """Append scored rows of all landed news messages to an existing news table."""
     check_table(spark, news_table, schemas.NEWS)
-    messages = read_table(spark, base_dir, "news_messages")
+    messages = read_table(spark, base_dir, "news_messages", cpu_bound=True)
     rows = enrich_sentiment(news_rows(messages), make_scorer, "description", batch_size)
     rows.write.mode("errorifexists").parquet(run_dir)
     news_rejects(messages).write.mode("append").parquet(rejects_path)

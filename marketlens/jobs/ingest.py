@@ -16,42 +16,42 @@ WATCHLIST = ["QNTX", "VALO", "BRKZ", "MIRA", "TOLV"]
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both topics' bytes decoded to text, flagging invalid UTF-8."""
     return decode_topics(kline=read_table(spark, base_dir, "kline_messages"),
-                         news=read_table(spark, base_dir, "news_messages"))
+                         news=read_table(spark, base_dir, "news_messages", cpu_bound=True))
 
 
 def explode_news(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per element of each usable news message."""
-    return news.explode_news(read_table(spark, base_dir, "news_messages"))
+    return news.explode_news(read_table(spark, base_dir, "news_messages", cpu_bound=True))
 
 
 def news_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """News messages to unscored news-table rows."""
-    return news.news_rows(read_table(spark, base_dir, "news_messages"))
+    return news.news_rows(read_table(spark, base_dir, "news_messages", cpu_bound=True))
 
 
 def news_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected news messages and elements with reasons."""
-    return news.news_rejects(read_table(spark, base_dir, "news_messages"))
+    return news.news_rejects(read_table(spark, base_dir, "news_messages", cpu_bound=True))
 
 
 def flatten_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archived responses flattened to producer records."""
-    return feed.flatten_feed(read_table(spark, base_dir, "feed_responses"))
+    return feed.flatten_feed(read_table(spark, base_dir, "feed_responses", cpu_bound=True))
 
 
 def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Responses and articles that cannot be flattened."""
-    return feed.feed_rejects(read_table(spark, base_dir, "feed_responses"))
+    return feed.feed_rejects(read_table(spark, base_dir, "feed_responses", cpu_bound=True))
 
 
 def publish_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """One JSON-array news message per usable response."""
-    return feed.publish_feed_messages(read_table(spark, base_dir, "feed_responses"))
+    return feed.publish_feed_messages(read_table(spark, base_dir, "feed_responses", cpu_bound=True))
 
 
 def feed_to_news_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archived responses straight to news-table rows."""
-    rows, _ = feed.feed_news_rows(read_table(spark, base_dir, "feed_responses"))
+    rows, _ = feed.feed_news_rows(read_table(spark, base_dir, "feed_responses", cpu_bound=True))
     return rows
 
 
@@ -61,23 +61,23 @@ def watchlist_news(spark: SparkSession, base_dir: str, tickers=None, start=None,
     ``end`` (timestamps, inclusive) bound the publication time when given."""
     s = F.lit(start).cast("timestamp") if start is not None else None
     e = F.lit(end).cast("timestamp") if end is not None else None
-    return feed.watchlist_news(read_table(spark, base_dir, "feed_responses"),
+    return feed.watchlist_news(read_table(spark, base_dir, "feed_responses", cpu_bound=True),
                                tickers or WATCHLIST, s, e, n)
 
 
 def parse_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed quotes from archived quote responses."""
-    return quotes.parse_quotes(read_table(spark, base_dir, "quote_responses"))
+    return quotes.parse_quotes(read_table(spark, base_dir, "quote_responses", cpu_bound=True))
 
 
 def quote_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quote responses that are not usable quotes."""
-    return quotes.quote_rejects(read_table(spark, base_dir, "quote_responses"))
+    return quotes.quote_rejects(read_table(spark, base_dir, "quote_responses", cpu_bound=True))
 
 
 def daily_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last quote and quote count per symbol and trading day."""
-    return quotes.daily_quotes(read_table(spark, base_dir, "quote_responses"))
+    return quotes.daily_quotes(read_table(spark, base_dir, "quote_responses", cpu_bound=True))
 
 
 # DuckDB statements of the same results ------------------------------------

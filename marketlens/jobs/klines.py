@@ -17,22 +17,22 @@ STORED_SHIFT_HOURS = 8
 
 def parse_klines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed ticks, one per valid kline message row."""
-    return _parse(read_table(spark, base_dir, "kline_messages"))
+    return _parse(read_table(spark, base_dir, "kline_messages", cpu_bound=True))
 
 
 def kline_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kline message rows that are not ticks, one reason each."""
-    return rejects_from(classify_klines(read_table(spark, base_dir, "kline_messages")))
+    return rejects_from(classify_klines(read_table(spark, base_dir, "kline_messages", cpu_bound=True)))
 
 
 def ohlcv_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-minute bars over the whole kline table, window times shifted 8 hours."""
-    ticks = _parse(read_table(spark, base_dir, "kline_messages"))
+    ticks = _parse(read_table(spark, base_dir, "kline_messages", cpu_bound=True))
     return _bars(ticks, "5 minutes", STORED_SHIFT_HOURS)
 
 
 def _recent_bars(spark: SparkSession, base_dir: str, as_of, hours: int):
-    msgs = read_table(spark, base_dir, "kline_messages")
+    msgs = read_table(spark, base_dir, "kline_messages", cpu_bound=True)
     ref = as_of_column(as_of, msgs, "publish_time")
     ticks = ticks_from(classify_klines(msgs))
     # Only ticks whose (shifted) window can pass the look-back reach the shuffle.

@@ -15,14 +15,14 @@ from .klines import KLINE_REJECTS_SQL, KLINE_TICKS_SQL
 
 def message_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Redelivery and republishing on both message topics."""
-    return quality.message_duplicates(spark, kline=read_table(spark, base_dir, "kline_messages"),
-                                      news=read_table(spark, base_dir, "news_messages"))
+    return quality.message_duplicates(spark, kline=read_table(spark, base_dir, "kline_messages", cpu_bound=True),
+                                      news=read_table(spark, base_dir, "news_messages", cpu_bound=True))
 
 
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected messages per topic and reason."""
-    k = rejects_from(classify_klines(read_table(spark, base_dir, "kline_messages")))
-    n = _news_rejects(read_table(spark, base_dir, "news_messages"))
+    k = rejects_from(classify_klines(read_table(spark, base_dir, "kline_messages", cpu_bound=True)))
+    n = _news_rejects(read_table(spark, base_dir, "news_messages", cpu_bound=True))
     rejects = (k.select(F.lit("kline").alias("topic"), "message_id", "reason")
                .unionByName(n.select(F.lit("news").alias("topic"), "message_id", "reason")))
     return quality.reject_summary(rejects)
@@ -30,7 +30,7 @@ def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_ticks(spark: SparkSession, base_dir: str, grace_seconds: int = 10) -> DataFrame:
     """Per symbol, ticks that arrive after their bar closed plus a grace period."""
-    ticks = ticks_from(classify_klines(read_table(spark, base_dir, "kline_messages")), keep_publish_time=True)
+    ticks = ticks_from(classify_klines(read_table(spark, base_dir, "kline_messages", cpu_bound=True)), keep_publish_time=True)
     return quality.late_ticks(ticks, grace_seconds)
 
 

@@ -21,25 +21,25 @@ from .ingest import NEWS_ROWS_SQL
 
 def enrich_sentiment(spark: SparkSession, base_dir: str, batch_size: int = 10) -> DataFrame:
     """News rows from the news topic, scored from their descriptions."""
-    rows = _news_rows(read_table(spark, base_dir, "news_messages"))
+    rows = _news_rows(read_table(spark, base_dir, "news_messages", cpu_bound=True))
     return enrich.enrich_sentiment(rows, scorers.letter_count_scorer, "description", batch_size)
 
 
 def enrich_on_failure(spark: SparkSession, base_dir: str, batch_size: int = 10) -> DataFrame:
     """Enrichment against an unreachable scorer: every row kept, model columns null."""
-    rows = _news_rows(read_table(spark, base_dir, "news_messages"))
+    rows = _news_rows(read_table(spark, base_dir, "news_messages", cpu_bound=True))
     return enrich.enrich_sentiment(rows, scorers.failing_scorer, "description", batch_size)
 
 
 def enrich_with_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrichment one text per call against a scorer that refuses some texts."""
-    rows = _news_rows(read_table(spark, base_dir, "news_messages"))
+    rows = _news_rows(read_table(spark, base_dir, "news_messages", cpu_bound=True))
     return enrich.enrich_sentiment(rows, scorers.fussy_letter_count_scorer, "description", 1)
 
 
 def label_from_logits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stand-in logits of every stored article's description, with label and confidence."""
-    news = read_table(spark, base_dir, "news_articles")
+    news = read_table(spark, base_dir, "news_articles", cpu_bound=True)
     logits = letter_count_logits("description")
     label, score = _label(logits)
     return news.select("news_id", logits.alias("logits"), label.alias("label"), score.alias("score"))
@@ -52,7 +52,7 @@ def classify_text(spark: SparkSession, base_dir: str, batch_size: int = 32) -> D
     tokenizer in ``marketlens.model.tokenizer``; without them the
     letter-count stand-in is used.
     """
-    news = read_table(spark, base_dir, "news_articles")
+    news = read_table(spark, base_dir, "news_articles", cpu_bound=True)
     model = spark.conf.get("marketlens.model.onnx", None)
     tok = spark.conf.get("marketlens.model.tokenizer", None)
     factory = scorers.onnx_scorer(model, tok) if model and tok else scorers.letter_count_scorer
@@ -63,13 +63,13 @@ def classify_text(spark: SparkSession, base_dir: str, batch_size: int = 32) -> D
 def sanitize_text(spark: SparkSession, base_dir: str, escape_double: bool = False,
                   max_len: int | None = None) -> DataFrame:
     """Descriptions cleaned for a text model."""
-    news = read_table(spark, base_dir, "news_articles")
+    news = read_table(spark, base_dir, "news_articles", cpu_bound=True)
     return news.select("news_id", _sanitize("description", escape_double, max_len).alias("clean"))
 
 
 def sentiment_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Provider band recomputed from the score, and whether the stored label agrees."""
-    news = read_table(spark, base_dir, "news_articles")
+    news = read_table(spark, base_dir, "news_articles", cpu_bound=True)
     band = _band("alphavantage_sentiment_score")
     return news.select("news_id", F.col("alphavantage_sentiment_score").alias("score"), band.alias("band"),
                        (band == F.col("alphavantage_sentiment")).alias("matches"))
@@ -77,13 +77,13 @@ def sentiment_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word-valence lexicon score and label of every stored article's description."""
-    return lexicon.lexicon_sentiment(read_table(spark, base_dir, "news_articles"),
+    return lexicon.lexicon_sentiment(read_table(spark, base_dir, "news_articles", cpu_bound=True),
                                      read_table(spark, base_dir, "sentiment_lexicon"))
 
 
 def lexicon_sentiment_full(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule-based lexicon score with negation, degree words, capitals and emphasis."""
-    return lexicon.rule_based_sentiment(read_table(spark, base_dir, "news_articles"),
+    return lexicon.rule_based_sentiment(read_table(spark, base_dir, "news_articles", cpu_bound=True),
                                         read_table(spark, base_dir, "sentiment_lexicon"))
 
 

@@ -151,37 +151,41 @@ def rule_based_sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "new
     cap_diff = F.exists("_w", is_caps) & ~F.forall("_w", is_caps)
     rows = rows.select("_row", "_id", "_text", "_raw", "_w", cap_diff.alias("_capdiff"),
                        F.transform("_w", F.lower).alias("_low"))
-    rows = rows.withColumn("_step", F.transform("_low", lambda w: F.coalesce(F.try_element_at(boost, w),
-                                                                              F.lit(0.0))))
-    rows = rows.withColumn("_neg", F.transform("_low", lambda w: F.array_contains(negs, w)))
+    capdiff = F.col("_capdiff")
+    step = F.transform("_low", lambda w: F.coalesce(F.try_element_at(boost, w), F.lit(0.0)))
+    loud = F.transform("_w", is_caps)
+    # A degree word written in capitals (in mixed-case text) pushes harder.
+    step = F.zip_with(step, loud, lambda st, c: F.when((st != 0) & capdiff & c, st + _sign(st) * CAPS_STEP)
+                      .otherwise(st))
+    neg = F.transform("_low", lambda w: F.array_contains(negs, w))
+    rows = rows.select("_row", "_id", "_text", "_raw", "_low", capdiff.alias("_capdiff"),
+                       step.alias("_step"), loud.alias("_loud"), neg.alias("_neg"))
     n = F.size("_low")
-    but = F.array_position("_low", "but")
-
-    def context(i):
-        caps = F.when(F.col("_capdiff") & is_caps(F.element_at(F.col("_w"), i + 1)), F.lit(CAPS_STEP)) \
-            .otherwise(F.lit(0.0))
-        adj = caps
-        negated = F.lit(False)
-        for k, damp in ((1, 1.0), (2, 0.95), (3, 0.9)):
-            j = i - k + 1
-            step = F.when(j >= 1, F.element_at(F.col("_step"), F.greatest(j, F.lit(1)))).otherwise(F.lit(0.0))
-            loud = F.when(j >= 1, is_caps(F.element_at(F.col("_w"), F.greatest(j, F.lit(1))))).otherwise(False)
-            step = F.when((step != 0) & F.col("_capdiff") & loud, step + _sign(step) * CAPS_STEP).otherwise(step)
-            adj = adj + step * damp
-            negated = negated | F.when(j >= 1, F.element_at(F.col("_neg"), F.greatest(j, F.lit(1)))) \
-                .otherwise(False)
-        contrast = F.when(but == 0, 1.0).when(i + 1 < but, 0.5).when(i + 1 > but, 1.5).otherwise(1.0)
-        return F.struct(F.lower(F.element_at(F.col("_raw"), i + 1)).alias("tok"),
-                        F.element_at(F.col("_low"), i + 1).alias("stripped"),
-                        adj.alias("adj"), negated.alias("neg"), contrast.alias("contrast"))
-
-    ctx = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), context))
+
+    def shifted(col, k, fill):
+        # Element i of the result is element i - k of the input (fill before the start).
+        return F.slice(F.concat(F.array_repeat(fill, k), F.col(col)), 1, n)
+
+    zipped = F.arrays_zip(
+        F.transform("_raw", F.lower).alias("tok"), F.col("_low").alias("stripped"),
+        F.col("_loud").alias("loud"),
+        *[shifted("_step", k, F.lit(0.0)).alias(f"s{k}") for k in (1, 2, 3)],
+        *[shifted("_neg", k, F.lit(False)).alias(f"n{k}") for k in (1, 2, 3)])
     bangs = F.least(F.char_length("_text") - F.char_length(F.replace("_text", F.lit("!"), F.lit(""))), F.lit(4))
     qs = F.char_length("_text") - F.char_length(F.replace("_text", F.lit("?"), F.lit("")))
     q_emph = F.when(qs > 3, F.lit(QUESTION_MAX)).when(qs > 1, qs * QUESTION_STEP).otherwise(F.lit(0.0))
-    exploded = rows.select("_row", "_id", (bangs * EXCLAIM_STEP + q_emph).alias("_emph"),
-                           F.explode_outer(ctx).alias("c"))
-    exploded = exploded.select("_row", "_id", "_emph", "c.*")
+    exploded = rows.select("_row", "_id", (bangs * EXCLAIM_STEP + q_emph).alias("_emph"), "_capdiff",
+                           F.array_position("_low", "but").alias("_but"),
+                           F.posexplode_outer(zipped).alias("_pos", "c"))
+    caps = F.when(F.col("_capdiff") & F.col("c.loud"), F.lit(CAPS_STEP)).otherwise(F.lit(0.0))
+    adj = caps + F.col("c.s1") + F.col("c.s2") * 0.95 + F.col("c.s3") * 0.9
+    negated = F.col("c.n1") | F.col("c.n2") | F.col("c.n3")
+    pos = F.col("_pos") + 1
+    contrast = (F.when(F.col("_but") == 0, 1.0).when(pos < F.col("_but"), 0.5)
+                .when(pos > F.col("_but"), 1.5).otherwise(1.0))
+    exploded = exploded.select("_row", "_id", "_emph", F.col("c.tok").alias("tok"),
+                               F.col("c.stripped").alias("stripped"), adj.alias("adj"),
+                               F.coalesce(negated, F.lit(False)).alias("neg"), contrast.alias("contrast"))
     matched = _match(exploded, lexicon_table(lexicon))
     base = F.col("v")
     v = (base + _sign(base) * F.col("adj"))

@@ -6,13 +6,18 @@ from pyspark.sql import SparkSession
 
 #: Settings every job relies on. UTC makes timestamp parsing and formatting
 #: independent of the host; AQE re-plans shuffles from runtime sizes and splits
-#: skewed join partitions.
+#: skewed join partitions; the RocksDB state store keeps the bar stream's open
+#: windows off the JVM heap, with changelog checkpoints so each micro-batch
+#: uploads only its changes.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

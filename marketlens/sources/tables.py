@@ -26,13 +26,24 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table as Parquet with its declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, cpu_bound: bool = False) -> DataFrame:
+    """Read one table as Parquet with its declared schema.
+
+    ``cpu_bound`` marks scans that feed per-row parsing or scoring: when the
+    files give fewer input partitions than the cluster has cores (a small
+    table in few row groups), the rows are spread round-robin over all cores
+    first. Large inputs already have more partitions and are left alone.
+    """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    if cpu_bound:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_stream_table(spark: SparkSession, path: str, name: str,
