@@ -78,6 +78,11 @@ def price_metric_cards(spark: SparkSession, base_dir: str, as_of="latest", hours
     return pv.price_metric_cards(changes.join(defaults, "symbol", "left_semi"), [])
 
 
+def bar_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing five-minute windows per symbol over all stored bars."""
+    return pv.bar_gaps(read_table(spark, base_dir, "price_bars"))
+
+
 def bar_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored bars whose symbol and window occur more than once."""
     return pv.bar_conflicts(read_table(spark, base_dir, "price_bars"))
@@ -297,6 +302,18 @@ SELECT symbol, window_start, sum(copies)::BIGINT AS n_rows, count(*) AS n_versio
 FROM v GROUP BY symbol, window_start HAVING sum(copies) > 1
 """
 
+BAR_GAPS_SQL = """
+WITH a AS (
+  SELECT symbol, min(window_start) AS first_window, max(window_start) AS last_window,
+         count(DISTINCT window_start) AS n_windows
+  FROM price_bars WHERE symbol IS NOT NULL AND window_start IS NOT NULL GROUP BY symbol
+)
+SELECT symbol, first_window, last_window, n_windows,
+  (floor((epoch(last_window) - epoch(first_window)) / 300) + 1)::BIGINT AS n_expected,
+  (floor((epoch(last_window) - epoch(first_window)) / 300) + 1)::BIGINT - n_windows AS n_missing
+FROM a
+"""
+
 _FILTERED = """
 WITH filtered AS (
   SELECT * FROM news_articles

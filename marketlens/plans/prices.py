@@ -131,3 +131,22 @@ def bar_conflicts(bars: DataFrame) -> DataFrame:
             .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"),
                  (F.max("total_volume") - F.min("total_volume")).alias("volume_spread"))
             .where(F.col("n_rows") > 1))
+
+
+def bar_gaps(bars: DataFrame, bar_minutes: int = 5) -> DataFrame:
+    """Per symbol, how many bar windows are missing between its first and
+    last stored bar: ``first_window, last_window, n_windows`` (distinct
+    window starts), ``n_expected`` and ``n_missing``.
+
+    Counting distinct windows is a two-phase aggregate, so a symbol holding
+    most of the table is counted by many tasks; no per-symbol sort is needed.
+    """
+    step = bar_minutes * 60
+    keyed = bars.where(F.col("symbol").isNotNull() & F.col("window_start").isNotNull())
+    agg = keyed.groupBy("symbol").agg(
+        F.min("window_start").alias("first_window"), F.max("window_start").alias("last_window"),
+        F.count_distinct("window_start").alias("n_windows"))
+    span = F.unix_seconds("last_window") - F.unix_seconds("first_window")
+    expected = (F.floor(span / step) + 1).cast("long")
+    return agg.select("symbol", "first_window", "last_window", "n_windows",
+                      expected.alias("n_expected"), (expected - F.col("n_windows")).alias("n_missing"))

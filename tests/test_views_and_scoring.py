@@ -241,3 +241,13 @@ def test_sinks_refuse_missing_target_and_required_nulls(spark, scratch_dir):
     spark.createDataFrame([(1,)], "x int").write.parquet(wrong)
     with pytest.raises(sinks.TableContractError):
         sinks.check_table(spark, wrong, schemas.BARS)
+
+
+def test_bar_gaps_counts_missing_windows(spark):
+    def bar(sym, minute):
+        return (sym, _t(8, minute), _t(8, minute + 5), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)
+    bars = spark.createDataFrame([bar("A", 0), bar("A", 5), bar("A", 5), bar("A", 20), bar("B", 10)],
+                                 schemas.BARS)
+    out = {r["symbol"]: r for r in pv.bar_gaps(bars).collect()}
+    assert (out["A"]["n_windows"], out["A"]["n_expected"], out["A"]["n_missing"]) == (3, 5, 2)
+    assert (out["B"]["n_windows"], out["B"]["n_expected"], out["B"]["n_missing"]) == (1, 1, 0)
