@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .time import parse_utc, utc_date
+
 #: A plain decimal number as JSON or a numeric string writes it: optional
 #: sign, digits with an optional fraction (or a bare fraction) and an optional
 #: exponent. Words such as NaN or Infinity and empty text do not match.
@@ -60,8 +62,7 @@ def whole_epoch_millis(text: Column | str) -> Column:
 def compact_seconds_time(text: Column | str) -> Column:
     """Parse yyyyMMdd'T'HHmmss (exactly fifteen characters) in UTC, or null."""
     t = _c(text)
-    return F.when(t.rlike(COMPACT_SECONDS_PATTERN),
-                  F.try_to_timestamp(t, F.lit(COMPACT_SECONDS_FORMAT)))
+    return F.when(t.rlike(COMPACT_SECONDS_PATTERN), parse_utc(t, COMPACT_SECONDS_FORMAT))
 
 
 def digits_long(text: Column | str) -> Column:
@@ -73,5 +74,4 @@ def digits_long(text: Column | str) -> Column:
 def iso_date(text: Column | str) -> Column:
     """Parse yyyy-MM-dd to a date, or null."""
     t = _c(text)
-    return F.when(t.rlike(DATE_PATTERN),
-                  F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))))
+    return F.when(t.rlike(DATE_PATTERN), utc_date(parse_utc(t, "yyyy-MM-dd")))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ..functions.time import utc_literal
 from ..operators import feed, news, quotes
 from ..sources.messages import decode_topics
 from ..sources.tables import read_table
@@ -59,8 +59,8 @@ def watchlist_news(spark: SparkSession, base_dir: str, tickers=None, start=None,
                    n: int = 50) -> DataFrame:
     """Top ``n`` articles per watch-list ticker by relevance; ``start`` and
     ``end`` (timestamps, inclusive) bound the publication time when given."""
-    s = F.lit(start).cast("timestamp") if start is not None else None
-    e = F.lit(end).cast("timestamp") if end is not None else None
+    s = utc_literal(start) if start is not None else None
+    e = utc_literal(end) if end is not None else None
     return feed.watchlist_news(read_table(spark, base_dir, "feed_responses", cpu_bound=True),
                                tickers or WATCHLIST, s, e, n)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import COMPACT_MINUTES_FORMAT, compact_seconds_time, finite_decimal
 from ..functions.plan import materialize
+from ..functions.time import format_utc
 from .news import STORED_SHIFT_HOURS, news_id
 
 RECORD_COLUMNS = ["symbol", "headline", "url", "title", "summary", "source",
@@ -55,7 +56,7 @@ def _record(e: Column, symbol: Column, fetched: Column) -> Column:
 def feed_records(responses: DataFrame) -> DataFrame:
     """Usable responses with ``records``: every feed element as a record, in feed order."""
     parsed = parse_responses(responses).where(F.col("usable") & F.col("feed").isNotNull())
-    fetched = F.date_format("fetched_at", COMPACT_MINUTES_FORMAT)
+    fetched = format_utc(F.col("fetched_at"), COMPACT_MINUTES_FORMAT)
     return parsed.withColumn(
         "records", F.transform("feed", lambda e: _record(e, F.col("symbol"), fetched)))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import display_case, fixed_decimals, preview
+from ..functions.time import format_utc, utc_date
 from ..operators.ranking import with_global_position
 from ..schemas import NEWS_COLUMNS
 from .timeframe import cutoff
@@ -69,7 +70,7 @@ def article_cards(top: DataFrame) -> DataFrame:
         fixed_decimals("finbert_score", 3).alias("model_score_text"),
         label("alphavantage_sentiment").alias("provider_label"),
         fixed_decimals("alphavantage_sentiment_score", 3).alias("provider_score_text"),
-        F.date_format("published_at", "yyyy-MM-dd HH:mm:ss").alias("published_text"))
+        format_utc(F.col("published_at"), "yyyy-MM-dd HH:mm:ss").alias("published_text"))
 
 
 def sentiment_distribution(filtered: DataFrame, label_col: str) -> DataFrame:
@@ -145,7 +146,7 @@ def daily_sentiment_by_symbol(news: DataFrame) -> DataFrame:
     """Per symbol and stored day: counts, mean provider score and model label counts."""
     rows = news.where(F.col("published_at").isNotNull())
     label = F.col("finbert_sentiment")
-    return rows.groupBy("symbol", F.to_date("published_at").alias("day")).agg(
+    return rows.groupBy("symbol", utc_date(F.col("published_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_articles"),
         F.avg("alphavantage_sentiment_score").alias("avg_provider_score"),
         F.count_if(label == "positive").alias("n_positive"),
@@ -175,7 +176,7 @@ def sentiment_vs_quote(news: DataFrame, daily: DataFrame, shift: int = 8) -> Dat
     wall-clock shift)."""
     w = Window.partitionBy("symbol").orderBy("timestamp")
     quotes = daily.select("symbol", "timestamp", "price", F.lag("price").over(w).alias("prev_price"))
-    day = F.to_date(F.col("published_at") - F.make_dt_interval(F.lit(0), F.lit(int(shift))))
+    day = utc_date(F.col("published_at") - F.make_dt_interval(F.lit(0), F.lit(int(shift))))
     per_day = (news.where(F.col("published_at").isNotNull())
                .groupBy("symbol", day.alias("timestamp"))
                .agg(F.count(F.lit(1)).alias("n_articles"),

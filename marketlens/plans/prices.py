@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import dollar_price, signed_percent
+from ..functions.time import truncate_utc
 from ..operators.ranking import with_global_position
 from .timeframe import lookback
 
@@ -35,7 +36,7 @@ def rollup(bars: DataFrame, unit: str = "minute") -> DataFrame:
                            F.col("open_price").alias("v")))
     last = F.max(F.struct(F.col("window_start"), F.col("close_price").isNotNull().alias("n"),
                           (-F.col("close_price")).alias("v")))
-    return (bars.groupBy("symbol", F.date_trunc(unit, "window_start").alias("minute"))
+    return (bars.groupBy("symbol", truncate_utc(F.col("window_start"), unit).alias("minute"))
             .agg(F.avg("close_price").alias("avg_price"),
                  F.sum("total_volume").alias("total_volume"),
                  F.min("min_low").alias("low_price"),

@@ -2,7 +2,7 @@
 
 Views take an explicit ``as_of`` rather than reading the wall clock, so the
 same query gives the same answer when replayed. ``as_of`` may be a timestamp
-string, ``None`` for the current time, or ``"latest"`` for the newest value of
+string (UTC wall clock), ``None`` for the current time, or ``"latest"`` for the newest value of
 a column in the input (the clock of an archived table).
 """
 
@@ -13,10 +13,13 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.time import utc_literal
 
-def latest_value(df: DataFrame, column: str) -> str | None:
-    """The newest value of a timestamp column as text (one scalar to the driver)."""
-    row = df.agg(F.date_format(F.max(column), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")).first()
+
+def latest_value(df: DataFrame, column: str) -> int | None:
+    """The newest value of a timestamp column in epoch microseconds (one
+    scalar to the driver)."""
+    row = df.agg(F.unix_micros(F.max(column)).alias("m")).first()
     return row["m"] if row else None
 
 
@@ -28,12 +31,12 @@ def as_of_column(as_of, df: DataFrame | None = None, column: str | None = None)
         if df is None or column is None:
             raise ValueError("as_of='latest' needs the frame and column it refers to")
         value = latest_value(df, column)
-        return F.lit(value).cast("timestamp")
+        return F.timestamp_micros(F.lit(value).cast("long"))
     if isinstance(as_of, _dt.datetime):
         as_of = as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(as_of, Column):
         return as_of
-    return F.lit(str(as_of)).cast("timestamp")
+    return utc_literal(str(as_of))
 
 
 def cutoff(as_of: Column, hours: int) -> Column:
