@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .time import parse_utc, utc_date
+from .time import make_utc, utc_date
 
 #: A plain decimal number as JSON or a numeric string writes it: optional
 #: sign, digits with an optional fraction (or a bare fraction) and an optional
@@ -62,7 +62,8 @@ def whole_epoch_millis(text: Column | str) -> Column:
 def compact_seconds_time(text: Column | str) -> Column:
     """Parse yyyyMMdd'T'HHmmss (exactly fifteen characters) in UTC, or null."""
     t = _c(text)
-    return F.when(t.rlike(COMPACT_SECONDS_PATTERN), parse_utc(t, COMPACT_SECONDS_FORMAT))
+    parts = [F.substring(t, start, length) for start, length in ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2))]
+    return F.when(t.rlike(COMPACT_SECONDS_PATTERN), make_utc(*parts))
 
 
 def digits_long(text: Column | str) -> Column:
@@ -74,4 +75,6 @@ def digits_long(text: Column | str) -> Column:
 def iso_date(text: Column | str) -> Column:
     """Parse yyyy-MM-dd to a date, or null."""
     t = _c(text)
-    return F.when(t.rlike(DATE_PATTERN), utc_date(parse_utc(t, "yyyy-MM-dd")))
+    parts = [F.substring(t, 1, 4), F.substring(t, 6, 2), F.substring(t, 9, 2)]
+    zero = F.lit(0)
+    return F.when(t.rlike(DATE_PATTERN), utc_date(make_utc(*parts, zero, zero, zero)))

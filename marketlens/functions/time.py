@@ -1,37 +1,52 @@
 """UTC-explicit time expressions.
 
-Spark parses, formats, truncates and takes dates of timestamps in the
-session time zone. The stored tables and payloads are defined in UTC, so
-these helpers make every such step UTC whatever the session says; with a UTC
-session they are the identity.
+Spark parses, formats and takes dates of timestamps in the session time zone.
+The payloads and stored tables are defined in UTC, so these helpers work on
+epoch values and explicit ``UTC`` zones instead, which is exact in every
+session zone, daylight-saving changes included.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UNIT_MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}
+_DAY_MICROS = 86_400_000_000
 
 
-def parse_utc(text: Column, fmt: str) -> Column:
-    """Parse text written as UTC wall-clock time; null when it does not parse."""
-    return F.from_utc_timestamp(F.try_to_timestamp(text, F.lit(fmt)), F.current_timezone())
-
-
-def utc_wall(ts: Column) -> Column:
-    """A timestamp whose rendering in the session zone is ``ts``'s UTC wall clock."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
+def make_utc(year: Column, month: Column, day: Column, hour: Column, minute: Column,
+             second: Column) -> Column:
+    """A timestamp from UTC calendar fields; null when they name no valid time."""
+    return F.try_make_timestamp(year.cast("int"), month.cast("int"), day.cast("int"), hour.cast("int"),
+                                minute.cast("int"), second.cast("decimal(8,6)"), F.lit("UTC"))
 
 
-def format_utc(ts: Column, fmt: str) -> Column:
-    """Format a timestamp as UTC wall-clock text."""
-    return F.date_format(utc_wall(ts), fmt)
+def _epoch_day(ts: Column) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("long")
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.to_date(utc_wall(ts))
+    return F.date_from_unix_date(_epoch_day(ts).cast("int"))
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """The UTC wall-clock time of a timestamp, as a zone-free TIMESTAMP_NTZ."""
+    day = utc_date(ts)
+    of_day = F.unix_micros(ts) - _epoch_day(ts) * F.lit(_DAY_MICROS)
+    hour = F.floor(of_day / F.lit(3_600_000_000))
+    minute = F.floor((of_day % F.lit(3_600_000_000)) / F.lit(60_000_000))
+    second = ((of_day % F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour.cast("int"),
+                                minute.cast("int"), second)
+
+
+def format_utc(ts: Column, fmt: str) -> Column:
+    """Format a timestamp as UTC wall-clock text."""
+    return F.date_format(utc_wall_clock(ts), fmt)
 
 
 def truncate_utc(ts: Column, unit: str) -> Column:
@@ -41,5 +56,8 @@ def truncate_utc(ts: Column, unit: str) -> Column:
 
 
 def utc_literal(value: str) -> Column:
-    """A timestamp constant written as UTC wall-clock text."""
-    return F.from_utc_timestamp(F.lit(value).cast("timestamp"), F.current_timezone())
+    """A timestamp constant; text without a zone is read as UTC."""
+    text = str(value).strip()
+    if not re.search(r"(Z|[+-]\d{2}:?\d{2}|UTC)$", text):
+        text = text + "Z"
+    return F.lit(text).cast("timestamp")

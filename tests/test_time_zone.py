@@ -1,5 +1,6 @@
 """Results do not depend on the session time zone: payload times and stored
-times are UTC, so a session in a zone with a 5:45 offset gives the same rows."""
+times are UTC, so sessions in a 5:45-offset zone and in a zone with a
+daylight-saving change inside the data's span give the same rows."""
 
 from __future__ import annotations
 
@@ -18,10 +19,10 @@ ZONE_SENSITIVE = [
 ]
 
 
-@pytest.fixture()
-def far_zone(spark):
+@pytest.fixture(params=["Asia/Kathmandu", "America/New_York"])
+def far_zone(spark, request):
     before = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
     yield spark
     spark.conf.set("spark.sql.session.timeZone", before)
 
