@@ -73,15 +73,16 @@ def feed_rejects(responses: DataFrame) -> DataFrame:
     """``response_id, position, reason``: ``bad_json`` bodies (position null),
     then elements lacking a title (``missing_title``) or a url (``missing_url``)."""
     parsed = parse_responses(responses)
-    bad = parsed.where(~F.col("usable")).select(
-        "response_id", F.lit(None).cast("int").alias("position"), F.lit("bad_json").alias("reason"))
-    elems = parsed.where(F.col("usable") & F.col("feed").isNotNull()).select(
-        "response_id", F.posexplode("feed").alias("position", "e"))
+    # One pass: unusable bodies give one row without a position, usable ones a
+    # row per feed element.
+    rows = parsed.select("response_id", "usable",
+                         F.posexplode_outer(F.when(F.col("usable"), F.col("feed"))).alias("position", "e"))
+    rows = rows.where(~F.col("usable") | F.col("position").isNotNull())
     title, url = _s(F.col("e"), "title"), _s(F.col("e"), "url")
-    reason = F.when(title.isNull(), "missing_title").when(url.isNull(), "missing_url")
-    missing = elems.select("response_id", F.col("position").cast("int").alias("position"),
-                           reason.alias("reason")).where(F.col("reason").isNotNull())
-    return bad.unionByName(missing)
+    reason = (F.when(~F.col("usable"), "bad_json")
+              .when(title.isNull(), "missing_title").when(url.isNull(), "missing_url"))
+    return (rows.select("response_id", F.col("position").cast("int").alias("position"), reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def publish_feed_messages(responses: DataFrame) -> DataFrame:

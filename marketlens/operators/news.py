@@ -54,22 +54,35 @@ def classify_news_messages(messages: DataFrame) -> DataFrame:
     return df.select("message_id", "publish_time", "elements", reason.alias("message_reason"))
 
 
+def _elements_and_rejected_messages(messages: DataFrame) -> DataFrame:
+    """One pass over the messages: a row per element of each usable message,
+    plus one row (position null) per rejected message."""
+    msgs = classify_news_messages(messages)
+    exploded = msgs.select("message_id", "publish_time", "message_reason",
+                           F.posexplode_outer(F.when(F.col("message_reason").isNull(), F.col("elements")))
+                           .alias("position", "_e"))
+    return exploded.where(F.col("message_reason").isNotNull() | F.col("position").isNotNull())
+
+
 def news_elements(messages: DataFrame) -> DataFrame:
     """One row per element of each usable message, with raw fields and the
     element-level reason (null for good records)."""
-    msgs = classify_news_messages(messages).where(F.col("message_reason").isNull())
-    exploded = msgs.select("message_id", "publish_time",
-                           F.posexplode("elements").alias("position", "_e"))
+    exploded = _elements_and_rejected_messages(messages).where(F.col("message_reason").isNull())
+    return _element_fields(exploded)
+
+
+def _element_fields(exploded: DataFrame) -> DataFrame:
     e = F.col("_e")
     is_object = F.schema_of_variant(e).startswith("OBJECT")
     raw = {name: F.when(is_object, _field(e, name)) for name in
            ("symbol", "headline", "url", "title", "summary", "source", "time_published",
             "sentiment", "sentiment_score", "fetched_at")}
-    df = materialize(exploded, ["message_id", "publish_time"],
+    df = materialize(exploded, ["message_id", "publish_time", "message_reason"],
                      position=F.col("position").cast("int"), _is_object=is_object, **raw)
     published = compact_seconds_time("time_published")
     score = finite_decimal("sentiment_score")
-    reason = (F.when(~F.col("_is_object"), "bad_record")
+    reason = (F.when(F.col("message_reason").isNotNull(), F.lit(None).cast("string"))
+              .when(~F.col("_is_object"), "bad_record")
               .when(published.isNull(), "bad_time")
               .when(F.col("sentiment_score").isNotNull() & score.isNull(), "bad_score"))
     return df.withColumn("element_reason", reason)
@@ -112,10 +125,7 @@ def news_rows(messages: DataFrame) -> DataFrame:
 def news_rejects(messages: DataFrame) -> DataFrame:
     """``message_id, publish_time, position, reason`` for every rejected
     message (position null) and element."""
-    msgs = classify_news_messages(messages)
-    message_level = msgs.where(F.col("message_reason").isNotNull()).select(
-        "message_id", "publish_time", F.lit(None).cast("int").alias("position"),
-        F.col("message_reason").alias("reason"))
-    element_level = news_elements(messages).where(F.col("element_reason").isNotNull()).select(
-        "message_id", "publish_time", "position", F.col("element_reason").alias("reason"))
-    return message_level.unionByName(element_level)
+    rows = _element_fields(_elements_and_rejected_messages(messages))
+    reason = F.coalesce(F.col("message_reason"), F.col("element_reason"))
+    return rows.select("message_id", "publish_time", "position", reason.alias("reason")) \
+        .where(F.col("reason").isNotNull())
