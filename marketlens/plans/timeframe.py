@@ -1,4 +1,4 @@
-"""Reference times and look-back windows.
+"""As-of times and look-back windows.
 
 Views take an explicit ``as_of`` rather than reading the wall clock, so the
 same query gives the same answer when replayed. ``as_of`` may be a timestamp
@@ -24,7 +24,7 @@ def latest_value(df: DataFrame, column: str) -> int | None:
 
 
 def as_of_column(as_of, df: DataFrame | None = None, column: str | None = None) -> Column:
-    """The reference time as a constant timestamp column."""
+    """The as-of time as a constant timestamp column."""
     if as_of is None:
         return F.current_timestamp()
     if isinstance(as_of, str) and as_of == "latest":

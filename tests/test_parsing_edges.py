@@ -23,6 +23,7 @@ def _kline(t=1704067200000, s="BTC", o="10", c="11", h="12", low="9", v="1", **e
 
 
 def test_kline_reasons(spark):
+    # Messages made up for the test, several deliberately corrupted.
     payloads = [
         _kline(),                                   # a tick
         _kline(o=10.5, c=11),                       # bare numbers are fine
@@ -63,6 +64,7 @@ def _news_messages(spark, docs):
 
 
 def test_news_message_reasons_and_defaults(spark):
+    # Articles and messages made up for the test, several deliberately malformed.
     good = {"symbol": "AAA", "url": "u", "title": "t", "time_published": "20250914T073637",
             "sentiment_score": "0.25", "fetched_at": "20250914T0800"}
     docs = [
@@ -106,6 +108,7 @@ def _responses(spark, bodies):
 
 
 def test_flatten_feed_defaults_rejects_and_messages(spark):
+    # Provider responses made up for the test, one cut off on purpose.
     art = {"title": "T", "url": "U", "time_published": "20240101T010203", "summary": "S", "source": "Src",
            "overall_sentiment_score": 0.2, "overall_sentiment_label": "Somewhat-Bullish",
            "ticker_sentiment": [{"ticker": "AAA", "relevance_score": "0.5"}]}
@@ -143,6 +146,7 @@ def test_quote_reasons(spark):
     def body(price="1.5", volume="10", day="2024-01-02"):
         q = {"01. symbol": "AAA", "05. price": price, "06. volume": volume, "07. latest trading day": day}
         return json.dumps({"Global Quote": {k: v for k, v in q.items() if v is not None}})
+    # Quote responses made up for the test, most of them deliberately unusable.
     bodies = [body(), "not json", json.dumps({"Information": "quota"}), json.dumps({"Global Quote": {}}),
               body(price="None"), body(volume="123.0"), body(volume=""), body(day="2024-13-01"), body(volume=None)]
     rows = [(i, "AAA", dt.datetime(2024, 1, 2), b) for i, b in enumerate(bodies)]

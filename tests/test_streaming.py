@@ -46,6 +46,7 @@ def _run_bars(spark, run, delay):
 
 
 def test_stream_bars_equal_batch_for_closed_windows(spark, scratch_dir):
+    # Messages made up for the test; the last one is cut off on purpose.
     rows = [(f"m{m}-{i}", _pub(m), _kline(i, m)) for m in range(0, 40) for i in range(3)]
     rows.append(("bad", _pub(1), b'{"k":{"t":1'))
     landing = os.path.join(scratch_dir, "landing")
