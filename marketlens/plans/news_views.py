@@ -159,7 +159,11 @@ def duplicate_articles(news: DataFrame) -> DataFrame:
     """Symbol and url pairs held by more than one row: rows, distinct ids,
     exact copies and the spread of the provider score."""
     keyed = news.where(F.col("url").isNotNull() & F.col("symbol").isNotNull())
-    versions = keyed.groupBy(*NEWS_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    # Distinct rows are told apart by a digest of the whole row, so the
+    # shuffle carries 32 bytes per version instead of the article text.
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in NEWS_COLUMNS])), 256)
+    versions = keyed.groupBy("symbol", "url", "news_id", "alphavantage_sentiment_score",
+                             digest.alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
     return (versions.groupBy("symbol", "url")
             .agg(F.sum("_copies").alias("n_rows"),
                  F.count_distinct("news_id").alias("n_ids"),
