@@ -31,9 +31,14 @@ def ohlcv_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return _bars(ticks, "5 minutes", STORED_SHIFT_HOURS)
 
 
-def _recent_bars(spark: SparkSession, base_dir: str, as_of, hours: int):
+def _recent_bars(spark: SparkSession, base_dir: str, as_of, hours: int, arrival_margin_hours):
     msgs = read_table(spark, base_dir, "kline_messages", cpu_bound=True)
     ref = as_of_column(as_of, msgs, "publish_time")
+    first_needed = cutoff(ref, hours + STORED_SHIFT_HOURS)
+    if arrival_margin_hours is not None:
+        # A kline is published after it opens; with that (less a clock-skew
+        # margin) the Parquet scan can skip row groups of older messages.
+        msgs = msgs.where(F.col("publish_time") >= cutoff(first_needed, arrival_margin_hours))
     ticks = ticks_from(classify_klines(msgs))
     # Only ticks whose (shifted) window can pass the look-back reach the shuffle.
     window_start = F.window("event_time", "5 minutes").start + F.make_dt_interval(
@@ -42,19 +47,24 @@ def _recent_bars(spark: SparkSession, base_dir: str, as_of, hours: int):
     return _bars(ticks, "5 minutes", STORED_SHIFT_HOURS), ref
 
 
-def kline_minute_rollup(spark: SparkSession, base_dir: str, as_of="latest", hours: int = 24) -> DataFrame:
+def kline_minute_rollup(spark: SparkSession, base_dir: str, as_of="latest", hours: int = 24,
+                        arrival_margin_hours: int | None = None) -> DataFrame:
     """Raw kline messages to bars to the per-minute rollup of the last ``hours``.
 
     ``as_of="latest"`` takes the arrival time of the newest message as the
-    clock, which is what "now" meant when the messages were live.
+    clock, which is what "now" meant when the messages were live. Setting
+    ``arrival_margin_hours`` asserts that no message is published more than
+    that many hours before its kline opens, and prunes older messages at the
+    scan.
     """
-    bars, ref = _recent_bars(spark, base_dir, as_of, hours)
+    bars, ref = _recent_bars(spark, base_dir, as_of, hours, arrival_margin_hours)
     return minute_rollup(bars, ref, "minute", hours)
 
 
-def kline_price_change(spark: SparkSession, base_dir: str, as_of="latest", hours: int = 24) -> DataFrame:
+def kline_price_change(spark: SparkSession, base_dir: str, as_of="latest", hours: int = 24,
+                       arrival_margin_hours: int | None = None) -> DataFrame:
     """Each symbol's latest rolled-up price from raw messages and its change."""
-    bars, ref = _recent_bars(spark, base_dir, as_of, hours)
+    bars, ref = _recent_bars(spark, base_dir, as_of, hours, arrival_margin_hours)
     return latest_price_change(minute_rollup(bars, ref, "minute", hours))
 
 
