@@ -71,3 +71,17 @@ def test_top_two_per_symbol_is_limited_before_the_shuffle(spark, sf_small):
 def test_parse_reads_only_needed_columns(spark, sf_small):
     df = kjobs.parse_klines(spark, sf_small).select("symbol", F.col("close"))
     assert "ReadSchema: struct<data:binary>" in _plan(df)
+
+
+def test_bars_need_one_shuffle(spark, sf_small):
+    plan = _plan(kjobs.ohlcv_bars(spark, sf_small))
+    # One exchange for the (symbol, window) aggregate; the spread of a small
+    # scan over the cores may add a round-robin one.
+    hash_exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(hash_exchanges) == 1
+
+
+def test_lexicon_match_is_a_broadcast_hash_join(spark, sf_small):
+    from marketlens.jobs import scoring
+    plan = _plan(scoring.lexicon_sentiment(spark, sf_small))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
