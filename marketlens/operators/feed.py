@@ -2,7 +2,8 @@
 and the watch-list relevance ranking.
 
 A response is usable when its body parses as a JSON object; a missing or
-non-array ``feed`` gives no rows. Each feed element with non-null ``title``
+non-array ``feed`` gives no rows. Bodies are read with an explicit nested
+schema (``schemas.FEED_BODY_DDL``). Each feed element with non-null ``title``
 and ``url`` becomes one record stamped with the requested symbol and the fetch
 minute, as the news producer publishes it. Flattening maps over the feed
 array inside each row, so it needs no shuffle.
@@ -16,24 +17,52 @@ from pyspark.sql import functions as F
 from ..functions.parsing import COMPACT_MINUTES_FORMAT, compact_seconds_time, finite_decimal
 from ..functions.plan import materialize
 from ..functions.time import format_utc
+from ..schemas import FEED_BODY_DDL
 from .news import STORED_SHIFT_HOURS, news_id
 
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "false",
+                 "allowSingleQuotes": "false"}
+_ARTICLE_FIELDS = ("title", "url", "time_published", "summary", "source",
+                   "overall_sentiment_score", "overall_sentiment_label")
+
 RECORD_COLUMNS = ["symbol", "headline", "url", "title", "summary", "source",
                   "time_published", "sentiment", "sentiment_score", "fetched_at"]
 
 
 def _s(element: Column, name: str) -> Column:
-    return F.try_variant_get(element, f"$.{name}", "string")
+    return element.getField(name)
+
+
+def _article_from_variant(e: Column) -> Column:
+    """A feed element of any shape as an article struct; fields that are not
+    there (or an element that is not an object) read as null."""
+    def text(v, path):
+        return F.try_variant_get(v, path, "string")
+    tickers = F.transform(F.try_variant_get(e, "$.ticker_sentiment", "array<variant>"),
+                          lambda t: F.struct(text(t, "$.ticker").alias("ticker"),
+                                             text(t, "$.relevance_score").alias("relevance_score")))
+    return F.struct(*[text(e, f"$.{name}").alias(name) for name in _ARTICLE_FIELDS],
+                    tickers.alias("ticker_sentiment"))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Responses with ``usable`` (body is a JSON object) and ``feed`` (array
-    of elements, null when missing or not an array)."""
+    """Responses with ``usable`` (body is a JSON object) and ``feed`` (its
+    articles, null when missing or not an array).
+
+    Bodies are read with the explicit nested schema. A body that is a valid
+    object but breaks the schema's shape (say, a feed element that is not an
+    object) is re-read as VARIANT and mapped onto the same article struct, so
+    it still yields its usable articles.
+    """
     keep = [c for c in responses.columns if c != "body"]
-    df = materialize(responses, keep, _v=F.try_parse_json("body"))
-    usable = F.try_variant_get("_v", "$", "map<string,variant>").isNotNull()
-    return materialize(df, keep, usable=usable,
-                       feed=F.when(usable, F.try_variant_get("_v", "$.feed", "array<variant>")))
+    df = materialize(responses, keep + ["body"], _j=F.from_json("body", FEED_BODY_DDL, _JSON_OPTIONS))
+    strict = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
+    variant = F.try_parse_json("body")
+    loose_usable = F.try_variant_get(variant, "$", "map<string,variant>").isNotNull()
+    loose_feed = F.transform(F.try_variant_get(variant, "$.feed", "array<variant>"), _article_from_variant)
+    usable = F.when(strict, F.lit(True)).otherwise(F.coalesce(loose_usable, F.lit(False)))
+    feed = F.when(strict, F.col("_j.feed")).otherwise(F.when(loose_usable, loose_feed))
+    return materialize(df, keep, usable=usable, feed=feed)
 
 
 def _record(e: Column, symbol: Column, fetched: Column) -> Column:
@@ -133,7 +162,7 @@ def watchlist_news(responses: DataFrame, tickers: list[str], start: Column | Non
     arts = parsed.select(F.explode("feed").alias("e"))
     arts = arts.select(_s(F.col("e"), "url").alias("url"),
                        compact_seconds_time(_s(F.col("e"), "time_published")).alias("ts"),
-                       F.try_variant_get("e", "$.ticker_sentiment", "array<variant>").alias("ts_list"))
+                       F.col("e.ticker_sentiment").alias("ts_list"))
     cond = F.col("url").isNotNull() & F.col("ts").isNotNull()
     if start is not None:
         cond = cond & (F.col("ts") >= start)

@@ -15,20 +15,34 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import digits_long, finite_decimal, iso_date
 from ..functions.plan import materialize
+from ..schemas import QUOTE_BODY_DDL
 
-_QUOTE = "$['Global Quote']"
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "false",
+                 "allowSingleQuotes": "false"}
 
 
 def classify_quotes(responses: DataFrame) -> DataFrame:
-    """Every response row with quote columns and ``reject_reason``."""
-    df = materialize(responses, ["response_id", "symbol", "fetched_at"], _v=F.try_parse_json("body"))
-    is_object = F.try_variant_get("_v", "$", "map<string,variant>").isNotNull()
-    quote = F.try_variant_get("_v", _QUOTE, "map<string,variant>")
-    price = finite_decimal(F.try_variant_get("_v", f"{_QUOTE}['05. price']", "string"))
-    volume = digits_long(F.try_variant_get("_v", f"{_QUOTE}['06. volume']", "string"))
-    day = iso_date(F.try_variant_get("_v", f"{_QUOTE}['07. latest trading day']", "string"))
+    """Every response row with quote columns and ``reject_reason``.
+
+    Bodies are read with an explicit schema (``schemas.QUOTE_BODY_DDL``).
+    Telling a malformed body from an object whose quote has the wrong shape,
+    and an empty quote from one missing its fields, needs a second look at
+    the text; only those rare rows take it.
+    """
+    df = materialize(responses, ["response_id", "symbol", "fetched_at", "body"],
+                     _j=F.from_json("body", QUOTE_BODY_DDL, _JSON_OPTIONS))
+    quote = F.col("_j").getField("Global Quote")
+    raw = {name: quote.getField(name) for name in ("05. price", "06. volume", "07. latest trading day")}
+    price = finite_decimal(raw["05. price"])
+    volume = digits_long(raw["06. volume"])
+    day = iso_date(raw["07. latest trading day"])
+    is_object = F.col("_j").isNotNull() & (
+        F.col("_j._corrupt").isNull() | F.json_object_keys("body").isNotNull())
+    all_absent = raw["05. price"].isNull() & raw["06. volume"].isNull() & raw["07. latest trading day"].isNull()
+    empty_quote = F.coalesce(F.size(F.json_object_keys(F.get_json_object("body", "$['Global Quote']"))),
+                             F.lit(0)) == 0
     reason = (F.when(~is_object, "bad_json")
-              .when(quote.isNull() | (F.size(quote) == 0), "no_quote")
+              .when(quote.isNull() | (all_absent & empty_quote), "no_quote")
               .when(price.isNull(), "bad_price")
               .when(volume.isNull(), "bad_volume")
               .when(day.isNull(), "bad_date"))

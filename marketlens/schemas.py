@@ -109,6 +109,21 @@ LEXICON = T.StructType([
     T.StructField("valence", T.DoubleType()),
 ])
 
+#: The part of a provider response body the jobs read. Scores and
+#: relevances are strings in the payload; a JSON number also parses, as its text.
+FEED_ARTICLE_DDL = (
+    "STRUCT<title: STRING, url: STRING, time_published: STRING, summary: STRING, source: STRING, "
+    "overall_sentiment_score: STRING, overall_sentiment_label: STRING, "
+    "ticker_sentiment: ARRAY<STRUCT<ticker: STRING, relevance_score: STRING>>>"
+)
+FEED_BODY_DDL = f"feed ARRAY<{FEED_ARTICLE_DDL}>, _corrupt STRING"
+
+#: The quote fields of a quote response body; names are quoted as written.
+QUOTE_BODY_DDL = (
+    "`Global Quote` STRUCT<`05. price`: STRING, `06. volume`: STRING, "
+    "`07. latest trading day`: STRING>, _corrupt STRING"
+)
+
 #: Feed article fields read from a provider response, in the producer's terms.
 FEED_ARTICLE_FIELDS = ("title", "url", "time_published", "summary", "source",
                        "overall_sentiment_label", "overall_sentiment_score")

@@ -179,3 +179,31 @@ def test_watchlist_ranks_by_best_relevance_then_url(spark):
     bounded = feed.watchlist_news(_responses(spark, bodies), ["AAA"],
                                   F.lit("2024-01-02").cast("timestamp"), None)
     assert bounded.count() == 0
+
+
+def test_feed_with_oddly_shaped_elements_still_flattens(spark):
+    # Responses made up for the test: a feed holding a number and a string
+    # among articles, and an article whose ticker list holds a bare string.
+    art = {"title": "T", "url": "U", "time_published": "20240101T010203",
+           "ticker_sentiment": [{"ticker": "AAA", "relevance_score": "0.4"}, "junk"]}
+    bodies = [json.dumps({"feed": [art, 5, "text", {"title": "t2", "url": "u2"}]}),
+              json.dumps({"feed": "not a list"})]
+    resp = _responses(spark, bodies)
+    flat = feed.flatten_feed(resp).orderBy("position").collect()
+    assert [(r["position"], r["title"]) for r in flat] == [(0, "T"), (3, "t2")]
+    rej = sorted((r["response_id"], r["position"], r["reason"]) for r in feed.feed_rejects(resp).collect())
+    assert rej == [(0, 1, "missing_title"), (0, 2, "missing_title")]
+    ranked = feed.watchlist_news(resp, ["AAA"]).collect()
+    assert [(r["url"], r["relevance"]) for r in ranked] == [("U", 0.4)]
+
+
+def test_quote_shapes(spark):
+    # Quote bodies made up for the test.
+    bodies = [json.dumps({"Global Quote": "x"}), json.dumps({"Global Quote": {"01. symbol": "A"}}),
+              json.dumps({"Global Quote": {"05. price": 12.5, "06. volume": "7",
+                                           "07. latest trading day": "2024-02-29"}}), "[1, 2]"]
+    rows = [(i, "AAA", dt.datetime(2024, 1, 2), b) for i, b in enumerate(bodies)]
+    out = {r["response_id"]: r for r in quotes.classify_quotes(spark.createDataFrame(rows, schemas.QUOTE_RESPONSE))
+           .collect()}
+    assert [out[i]["reject_reason"] for i in range(4)] == ["no_quote", "bad_price", None, "bad_json"]
+    assert out[2]["price"] == 12.5 and out[2]["timestamp"] == dt.date(2024, 2, 29)
