@@ -85,3 +85,11 @@ def test_lexicon_match_is_a_broadcast_hash_join(spark, sf_small):
     from marketlens.jobs import scoring
     plan = _plan(scoring.lexicon_sentiment(spark, sf_small))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_command_line_runner_writes_a_job_result(spark, sf_small, scratch_dir):
+    from marketlens import cli
+    out = os.path.join(scratch_dir, "rollup")
+    cli.main(["views.hourly_rollup", sf_small, out, "--param", "hours=48"])
+    expected = views.hourly_rollup(spark, sf_small, hours=48)
+    assert sorted(spark.read.parquet(out).collect()) == sorted(expected.collect())
