@@ -1,0 +1,116 @@
+"""The ONNX scorer path end to end, with a tiny made-up classifier.
+
+The model is written as ONNX protobuf by hand (no model library is needed):
+its logits are [number of tokens, 2, 0], so a text of more than two tokens is
+"positive", fewer is "negative", and exactly two ties to "positive". The
+tokenizer is a word-level vocabulary built for the test.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+import struct
+
+import pytest
+
+from marketlens.operators import enrich, scorers
+
+ort = pytest.importorskip("onnxruntime")
+tokenizers = pytest.importorskip("tokenizers")
+
+
+def _varint(n: int) -> bytes:
+    out = bytearray()
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        out.append(b | (0x80 if n else 0))
+        if not n:
+            return bytes(out)
+
+
+def _int(field: int, n: int) -> bytes:
+    return _varint(field << 3) + _varint(n)
+
+
+def _bytes(field: int, payload: bytes) -> bytes:
+    return _varint(field << 3 | 2) + _varint(len(payload)) + payload
+
+
+def _str(field: int, text: str) -> bytes:
+    return _bytes(field, text.encode())
+
+
+def _value_info(name: str, elem_type: int, dims: list) -> bytes:
+    shape = b"".join(_bytes(1, _str(2, d) if isinstance(d, str) else _int(1, d)) for d in dims)
+    tensor_type = _int(1, elem_type) + _bytes(2, shape)
+    return _str(1, name) + _bytes(2, _bytes(1, tensor_type))
+
+
+def _node(op: str, inputs: list[str], outputs: list[str], attrs: bytes = b"") -> bytes:
+    return b"".join(_str(1, i) for i in inputs) + b"".join(_str(2, o) for o in outputs) + _str(4, op) + attrs
+
+
+def _int_attr(name: str, value: int) -> bytes:
+    return _bytes(5, _str(1, name) + _int(3, value) + _int(20, 2))
+
+
+def _tensor(name: str, data_type: int, dims: list[int], floats=None, ints=None) -> bytes:
+    body = b"".join(_int(1, d) for d in dims) + _int(2, data_type) + _str(8, name)
+    if floats is not None:
+        body += _bytes(4, struct.pack(f"<{len(floats)}f", *floats))
+    if ints is not None:
+        body += _bytes(7, b"".join(_varint(i) for i in ints))
+    return body
+
+
+def _write_model(path: str) -> None:
+    float_t, int64_t = 1, 7
+    nodes = [
+        _node("Cast", ["attention_mask"], ["mask_f"], _int_attr("to", float_t)),
+        _node("ReduceSum", ["mask_f", "axes"], ["count"]),
+        _node("Mul", ["count", "zero"], ["zeros"]),
+        _node("Add", ["zeros", "two"], ["twos"]),
+        _node("Concat", ["count", "twos", "zeros"], ["logits"], _int_attr("axis", 1)),
+    ]
+    graph = (b"".join(_bytes(1, n) for n in nodes) + _str(2, "made_up_classifier")
+             + _bytes(5, _tensor("axes", int64_t, [1], ints=[1]))
+             + _bytes(5, _tensor("zero", float_t, [1], floats=[0.0]))
+             + _bytes(5, _tensor("two", float_t, [1], floats=[2.0]))
+             + _bytes(11, _value_info("input_ids", int64_t, ["N", "L"]))
+             + _bytes(11, _value_info("attention_mask", int64_t, ["N", "L"]))
+             + _bytes(12, _value_info("logits", float_t, ["N", 3])))
+    model = _int(1, 8) + _str(2, "marketlens-tests") + _bytes(7, graph) + _bytes(8, _int(2, 13))
+    with open(path, "wb") as fh:
+        fh.write(model)
+
+
+def _write_tokenizer(path: str):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+    tok = Tokenizer(models.WordLevel({"[UNK]": 0, "[PAD]": 1, "shares": 2, "rally": 3}, unk_token="[UNK]"))
+    tok.pre_tokenizer = pre_tokenizers.Whitespace()
+    tok.save(path)
+    return tok
+
+
+def _expected(tok, text, max_tokens):
+    n = min(len(tok.encode(text.lower()).ids), max_tokens)
+    logits = [float(n), 2.0, 0.0]
+    top = max(logits)
+    label = ("positive", "negative", "neutral")[logits.index(top)]
+    return label, 1.0 / sum(math.exp(x - top) for x in logits)
+
+
+def test_onnx_scorer_in_a_spark_job(spark, scratch_dir):
+    model, vocab = os.path.join(scratch_dir, "model.onnx"), os.path.join(scratch_dir, "tokenizer.json")
+    _write_model(model)
+    tok = _write_tokenizer(vocab)
+    texts = ["Shares rally", "Shares rally hard today!", "up", "", None, "one two three four five six seven"]
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, description string")
+    out = {r["id"]: r for r in enrich.classify_text(df, scorers.onnx_scorer(model, vocab, max_tokens=5),
+                                                    "description", batch_size=4).collect()}
+    for i, t in enumerate(texts):
+        label, score = _expected(tok, t or "", 5)
+        assert out[str(i)]["label"] == label, t
+        assert out[str(i)]["score"] == pytest.approx(score, rel=1e-6), t
