@@ -11,7 +11,8 @@ from ..operators.bars import ohlcv_bars
 from ..operators.enrich import enrich_sentiment
 from ..operators.klines import classify_klines, rejects_from, ticks_from
 from ..operators.news import news_rejects, news_rows
-from ..sources.sinks import append_bars, append_news, check_table
+from ..operators import feed, quotes
+from ..sources.sinks import append_bars, append_news, append_quotes, check_table
 from ..sources.tables import read_table
 
 
@@ -44,3 +45,33 @@ def backfill_news(spark: SparkSession, base_dir: str, news_table: str, rejects_p
     appended = spark.read.parquet(run_dir)
     append_news(appended, news_table)
     return appended
+
+
+def load_quotes(spark: SparkSession, base_dir: str, quotes_table: str, rejects_path: str) -> DataFrame:
+    """Parse archived quote responses, append the quotes to an existing quotes
+    table and the rejects (with reasons) to ``rejects_path``. Returns the
+    parsed quotes."""
+    check_table(spark, quotes_table, schemas.QUOTE)
+    responses = read_table(spark, base_dir, "quote_responses", cpu_bound=True)
+    parsed = quotes.parse_quotes(responses)
+    append_quotes(parsed, quotes_table)
+    quotes.quote_rejects(responses).write.mode("append").parquet(rejects_path)
+    return parsed
+
+
+def load_feed_news(spark: SparkSession, base_dir: str, news_table: str, rejects_path: str,
+                   run_dir: str, make_scorer: Callable | None = None, batch_size: int = 10) -> DataFrame:
+    """Archived provider responses straight into an existing news table,
+    optionally scored; unusable responses and articles (``bad_json``,
+    ``missing_title``, ``missing_url``, ``bad_time``) go to ``rejects_path``.
+    Returns the appended rows."""
+    check_table(spark, news_table, schemas.NEWS)
+    responses = read_table(spark, base_dir, "feed_responses", cpu_bound=True)
+    rows, time_rejects = feed.feed_news_rows(responses)
+    if make_scorer is not None:
+        rows = enrich_sentiment(rows, make_scorer, "description", batch_size)
+    rows.write.mode("errorifexists").parquet(run_dir)
+    feed.feed_rejects(responses).unionByName(time_rejects).write.mode("append").parquet(rejects_path)
+    appended = spark.read.parquet(run_dir)
+    append_news(appended, news_table)
+    return appended

@@ -104,6 +104,8 @@ QUOTE = T.StructType([
     T.StructField("timestamp", T.DateType()),
 ])
 
+QUOTE_REQUIRED = ("response_id", "symbol", "timestamp")
+
 LEXICON = T.StructType([
     T.StructField("word", T.StringType()),
     T.StructField("valence", T.DoubleType()),

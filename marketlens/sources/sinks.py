@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import BARS, BARS_REQUIRED, NEWS, NEWS_REQUIRED
+from ..schemas import BARS, BARS_REQUIRED, NEWS, NEWS_REQUIRED, QUOTE, QUOTE_REQUIRED
 
 
 class TableContractError(RuntimeError):
@@ -66,3 +66,8 @@ def append_bars(bars: DataFrame, path: str) -> None:
 def append_news(rows: DataFrame, path: str) -> None:
     """Append rows to the existing eleven-column news table."""
     append_checked(rows, path, NEWS, NEWS_REQUIRED)
+
+
+def append_quotes(quotes: DataFrame, path: str) -> None:
+    """Append typed quotes to the existing quotes table."""
+    append_checked(quotes, path, QUOTE, QUOTE_REQUIRED)

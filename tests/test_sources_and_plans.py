@@ -93,3 +93,18 @@ def test_command_line_runner_writes_a_job_result(spark, sf_small, scratch_dir):
     cli.main(["views.hourly_rollup", sf_small, out, "--param", "hours=48"])
     expected = views.hourly_rollup(spark, sf_small, hours=48)
     assert sorted(spark.read.parquet(out).collect()) == sorted(expected.collect())
+
+
+def test_quote_and_feed_loaders_append_and_keep_rejects(spark, sf_small, scratch_dir):
+    from marketlens.jobs import backfill, ingest
+    quotes_table, news_table = os.path.join(scratch_dir, "quotes"), os.path.join(scratch_dir, "news")
+    create_table(spark, quotes_table, schemas.QUOTE)
+    create_table(spark, news_table, schemas.NEWS)
+    backfill.load_quotes(spark, sf_small, quotes_table, os.path.join(scratch_dir, "quote_rejects"))
+    assert sorted(spark.read.parquet(quotes_table).collect()) == sorted(ingest.parse_quotes(spark, sf_small).collect())
+    n_rejects = spark.read.parquet(os.path.join(scratch_dir, "quote_rejects")).count()
+    assert n_rejects == ingest.quote_rejects(spark, sf_small).count()
+    appended = backfill.load_feed_news(spark, sf_small, news_table, os.path.join(scratch_dir, "feed_rejects"),
+                                       os.path.join(scratch_dir, "run"))
+    assert sorted(spark.read.parquet(news_table).collect()) == sorted(appended.collect())
+    assert sorted(appended.collect()) == sorted(ingest.feed_to_news_rows(spark, sf_small).collect())
