@@ -1,4 +1,4 @@
-"""One-off batch backfills into existing tables."""
+"""One-off batch loads into existing tables: bars, news and quotes, with rejects kept."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from ..operators import feed, quotes
 from ..operators.bars import ohlcv_bars
 from ..operators.enrich import enrich_sentiment
 from ..operators.klines import classify_klines, rejects_from, ticks_from
 from ..operators.news import news_rejects, news_rows
-from ..operators import feed, quotes
 from ..sources.sinks import append_bars, append_news, append_quotes, check_table
 from ..sources.tables import read_table
 
