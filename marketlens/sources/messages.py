@@ -69,3 +69,13 @@ def read_feed_files(spark, path: str, symbol: str | None = None) -> DataFrame:
         F.lit(symbol).cast("string").alias("symbol"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"))
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka source rows as landed messages: the message id is
+    ``topic/partition/offset`` (unique per record), the publish time the
+    broker timestamp and the data the record value. Works on batch and
+    streaming frames alike."""
+    message_id = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    return records.select(message_id.alias("message_id"), F.col("timestamp").alias("publish_time"),
+                          F.col("value").alias("data"))

@@ -108,3 +108,21 @@ def test_quote_and_feed_loaders_append_and_keep_rejects(spark, sf_small, scratch
                                        os.path.join(scratch_dir, "run"))
     assert sorted(spark.read.parquet(news_table).collect()) == sorted(appended.collect())
     assert sorted(appended.collect()) == sorted(ingest.feed_to_news_rows(spark, sf_small).collect())
+
+
+def test_kafka_records_become_messages_and_bars(spark):
+    import datetime as dt
+    from marketlens.operators.bars import ohlcv_bars
+    from marketlens.operators.klines import parse_klines
+    from marketlens.sources.messages import from_kafka
+    # Broker records made up for the test.
+    payload = json.dumps({"k": {"t": 1704067200000, "s": "AAA", "o": "1", "c": "2", "h": "3", "l": "0.5",
+                                "v": "4"}}).encode()
+    rows = [(None, payload, "klines", 0, i, dt.datetime(2024, 1, 1, 0, 0, 1), 0) for i in range(3)]
+    kafka = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
+                                        "timestamp timestamp, timestampType int")
+    msgs = from_kafka(kafka)
+    assert msgs.columns == ["message_id", "publish_time", "data"]
+    assert sorted(r["message_id"] for r in msgs.collect()) == ["klines/0/0", "klines/0/1", "klines/0/2"]
+    bar = ohlcv_bars(parse_klines(msgs)).first()
+    assert bar["total_volume"] == 12.0
