@@ -52,14 +52,21 @@ def _sink(df: DataFrame, path: str, checkpoint: str, name: str, available_now: b
     return writer.start()
 
 
-def start_bar_stream(spark: SparkSession, source: str, bars_table: str, rejects_path: str,
+def _messages(spark: SparkSession, source, table: str, max_files_per_trigger: int | None) -> DataFrame:
+    """A landing folder of Parquet messages, or any streaming frame of
+    ``message_id, publish_time, data`` (for example ``from_kafka(...)``)."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_stream_table(spark, source, table, max_files_per_trigger)
+
+
+def start_bar_stream(spark: SparkSession, source, bars_table: str, rejects_path: str,
                      checkpoint: str, delay: str = "7 hours", max_files_per_trigger: int | None = None,
                      available_now: bool = False) -> list[StreamingQuery]:
-    """Start the bar stream over a landing folder of kline messages.
-
-    The bars table must exist with the nine-column schema."""
+    """Start the bar stream over kline messages (a landing folder or a
+    streaming frame). The bars table must exist with the nine-column schema."""
     check_table(spark, bars_table, schemas.BARS)
-    messages = read_stream_table(spark, source, "kline_messages", max_files_per_trigger)
+    messages = _messages(spark, source, "kline_messages", max_files_per_trigger)
     bars, rejects = bar_stream(messages, delay)
     bars = enforce_required(bars, schemas.BARS_REQUIRED)
     return [_sink(bars, bars_table, os.path.join(checkpoint, "bars"), "bars", available_now),
@@ -67,15 +74,14 @@ def start_bar_stream(spark: SparkSession, source: str, bars_table: str, rejects_
                   available_now)]
 
 
-def start_news_stream(spark: SparkSession, source: str, news_table: str, rejects_path: str,
+def start_news_stream(spark: SparkSession, source, news_table: str, rejects_path: str,
                       checkpoint: str, make_scorer: Callable, batch_size: int = 10,
                       max_files_per_trigger: int | None = None,
                       available_now: bool = False) -> list[StreamingQuery]:
-    """Start the news stream over a landing folder of news messages.
-
-    The news table must exist with the eleven-column schema."""
+    """Start the news stream over news messages (a landing folder or a
+    streaming frame). The news table must exist with the eleven-column schema."""
     check_table(spark, news_table, schemas.NEWS)
-    messages = read_stream_table(spark, source, "news_messages", max_files_per_trigger)
+    messages = _messages(spark, source, "news_messages", max_files_per_trigger)
     rows, rejects = news_stream(messages, make_scorer, batch_size)
     rows = enforce_required(rows, schemas.NEWS_REQUIRED)
     return [_sink(rows, news_table, os.path.join(checkpoint, "news"), "news", available_now),
