@@ -55,9 +55,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     it still yields its usable articles.
     """
     keep = [c for c in responses.columns if c != "body"]
-    df = materialize(responses, keep + ["body"], _j=F.from_json("body", FEED_BODY_DDL, _JSON_OPTIONS))
+    df = materialize(responses, keep, _j=F.from_json("body", FEED_BODY_DDL, _JSON_OPTIONS))
     strict = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
-    variant = F.try_parse_json("body")
+    # The corrupt-record column holds the body of every row the schema rejects.
+    variant = F.try_parse_json(F.col("_j._corrupt"))
     loose_usable = F.try_variant_get(variant, "$", "map<string,variant>").isNotNull()
     loose_feed = F.transform(F.try_variant_get(variant, "$.feed", "array<variant>"), _article_from_variant)
     usable = F.when(strict, F.lit(True)).otherwise(F.coalesce(loose_usable, F.lit(False)))

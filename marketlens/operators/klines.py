@@ -43,11 +43,11 @@ def classify_klines(messages: DataFrame) -> DataFrame:
     """
     text = F.col("data").cast("string")
     parsed = materialize(messages, ["message_id", "publish_time"],
-                         _utf8=F.is_valid_utf8(text), _text=text,
+                         _utf8=F.is_valid_utf8(text),
                          _j=F.from_json(text, KLINE_PAYLOAD_DDL, _JSON_OPTIONS))
     k = F.col("_j.k")
     fields = {name: k.getField(name) for name in ("t", "s", "o", "c", "h", "l", "v")}
-    values = parsed.select("message_id", "publish_time", "_utf8", "_text", "_j",
+    values = parsed.select("message_id", "publish_time", "_utf8", "_j",
                            *[c.alias(f"_{n}") for n, c in fields.items()],
                            *[finite_decimal(fields[src]).alias(out) for src, out in PRICE_FIELDS.items()],
                            whole_epoch_millis(fields["t"]).alias("event_time"))
@@ -60,9 +60,10 @@ def classify_klines(messages: DataFrame) -> DataFrame:
         any_bad_number = any_bad_number | F.col(out).isNull()
 
     # A corrupt record is either malformed JSON or a valid object whose "k" is
-    # not an object; only those rare rows pay for the second check.
+    # not an object. The corrupt-record column holds the text of exactly those
+    # rare rows, so only they pay for the second check.
     not_object = F.col("_j").isNull() | (
-        F.col("_j._corrupt").isNotNull() & F.json_object_keys("_text").isNull())
+        F.col("_j._corrupt").isNotNull() & F.json_object_keys(F.col("_j._corrupt")).isNull())
     reason = (F.when(~F.col("_utf8"), "bad_utf8")
               .when(not_object, "bad_json")
               .when(k.isNull(), "not_kline")
