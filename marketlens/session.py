@@ -40,11 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint directory). Jobs that cut lineage or keep stream progress need
     it, so a missing setting is an error rather than a silent local folder.
     """
-    sc = spark.sparkContext
-    path = sc.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # Spark Connect: the server applies spark.checkpoint.dir itself
+    if sc is not None:
+        if sc.getCheckpointDir():
+            path = sc.getCheckpointDir()
+        elif path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir()
     if not path:

@@ -40,8 +40,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str, cpu_bound: bool =
         reader = reader.schema(schema)
     df = reader.parquet(table_path(base_dir, name))
     if cpu_bound:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            partitions = df.rdd.getNumPartitions()
+        except Exception:
+            # No SparkContext on this client (Spark Connect): keep the scan as is.
+            return df
+        if partitions < cores:
             df = df.repartition(cores)
     return df
 
