@@ -190,3 +190,112 @@ def test_news_reasons_follow_the_rules(spark, payloads):
             assert got.get(f"m{i}", {}) == expected, p
             expected_rows += sum(1 for reason in want if reason is None)
     assert n_rows == expected_rows
+
+
+def quote_reason(body: str):
+    try:
+        doc = json.loads(body, parse_constant=_no_constants)
+    except ValueError:
+        return "bad_json"
+    if not isinstance(doc, dict):
+        return "bad_json"
+    q = doc.get("Global Quote")
+    if not isinstance(q, dict) or not q:
+        return "no_quote"
+    price = q.get("05. price")
+    if _finite(price) is None or isinstance(price, bool):
+        return "bad_price"
+    vol = q.get("06. volume")
+    if not (isinstance(vol, str) and re.fullmatch(r"[0-9]+", vol)) or int(vol) >= 2**63:
+        return "bad_volume"
+    day = q.get("07. latest trading day")
+    try:
+        if not (isinstance(day, str) and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", day)):
+            return "bad_date"
+        dt.datetime.strptime(day, "%Y-%m-%d")
+    except ValueError:
+        return "bad_date"
+    return None
+
+
+@st.composite
+def quote_bodies(draw):
+    q = {"01. symbol": "AAA",
+         "05. price": draw(st.one_of(number_text, st.just(MISSING), st.just("None"))),
+         "06. volume": draw(st.sampled_from(["12", "", "123.0", "007", "-5", MISSING, "99999999999999999999"])),
+         "07. latest trading day": draw(st.sampled_from(["2024-01-02", "2024-02-30", "2024-1-2", "", MISSING]))}
+    q = {k: v for k, v in q.items() if v is not MISSING}
+    shape = draw(st.sampled_from(["ok", "ok", "ok", "empty", "scalar", "quota", "cut", "array"]))
+    doc = {"Global Quote": q} if shape == "ok" else {
+        "empty": {"Global Quote": {}}, "scalar": {"Global Quote": "x"},
+        "quota": {"Information": "note"}, "cut": {"Global Quote": q}, "array": [q]}[shape]
+    body = json.dumps(doc, indent=draw(st.sampled_from([None, 2])))
+    if shape == "cut":
+        body = body[:draw(st.integers(1, len(body) - 1))]
+    return body
+
+
+@SETTINGS
+@given(bodies=st.lists(quote_bodies(), min_size=1, max_size=25))
+def test_quote_reasons_follow_the_rules(spark, bodies):
+    from marketlens.operators import quotes
+    rows = [(i, "AAA", dt.datetime(2024, 1, 2), b) for i, b in enumerate(bodies)]
+    got = {r["response_id"]: r["reject_reason"]
+           for r in quotes.classify_quotes(spark.createDataFrame(rows, schemas.QUOTE_RESPONSE)).collect()}
+    for i, b in enumerate(bodies):
+        assert got[i] == quote_reason(b), b
+
+
+def flatten_brute_force(body: str):
+    try:
+        doc = json.loads(body, parse_constant=_no_constants)
+    except ValueError:
+        return None
+    if not isinstance(doc, dict) or not isinstance(doc.get("feed"), list):
+        return []
+    out = []
+    for pos, a in enumerate(doc["feed"]):
+        if isinstance(a, dict) and a.get("title") is not None and a.get("url") is not None:
+            score = a.get("overall_sentiment_score")
+            out.append((pos, a["title"], a.get("summary") or "" if a.get("summary") is not None else "",
+                        0.0 if score is None else _finite(score)))
+    return out
+
+
+@st.composite
+def feed_bodies(draw):
+    def article():
+        a = {"title": draw(st.sampled_from(["T1", "T2", None, MISSING])),
+             "url": draw(st.sampled_from(["u1", None, MISSING])),
+             "summary": draw(st.sampled_from(["s", "", None, MISSING])),
+             "overall_sentiment_score": draw(st.one_of(st.floats(-1, 1, allow_nan=False), st.none(),
+                                                       st.just(MISSING), st.just("0.25"), st.just("n/a")))}
+        return {k: v for k, v in a.items() if v is not MISSING}
+    shape = draw(st.sampled_from(["ok", "ok", "mixed", "no_feed", "feed_scalar", "cut"]))
+    feed_items = [article() for _ in range(draw(st.integers(0, 4)))]
+    if shape == "mixed":
+        feed_items = feed_items + [5, "x", article()]
+    doc = {"items": "1", "feed": feed_items} if shape in ("ok", "mixed", "cut") else (
+        {"Information": "quota"} if shape == "no_feed" else {"feed": "none"})
+    body = json.dumps(doc)
+    if shape == "cut":
+        body = body[:draw(st.integers(1, len(body) - 1))]
+    return body
+
+
+@SETTINGS
+@given(bodies=st.lists(feed_bodies(), min_size=1, max_size=15))
+def test_flatten_feed_follows_the_rules(spark, bodies):
+    from marketlens.operators import feed
+    rows = [(i, "AAA", "a", "b", dt.datetime(2024, 1, 2), 200, b) for i, b in enumerate(bodies)]
+    resp = spark.createDataFrame(rows, schemas.FEED_RESPONSE)
+    got = {}
+    for r in feed.flatten_feed(resp).collect():
+        got.setdefault(r["response_id"], []).append((r["position"], r["title"], r["summary"], r["sentiment_score"]))
+    bad = {r["response_id"] for r in feed.feed_rejects(resp).collect() if r["reason"] == "bad_json"}
+    for i, b in enumerate(bodies):
+        want = flatten_brute_force(b)
+        if want is None:
+            assert i in bad and i not in got, b
+        else:
+            assert sorted(got.get(i, [])) == sorted(want), b
