@@ -83,9 +83,18 @@ def sentiment_distribution(filtered: DataFrame, label_col: str) -> DataFrame:
             .orderBy(F.col("n_articles").desc(), F.col("label").asc()))
 
 
+#: Largest label vocabulary a symbol-by-label matrix is built for.
+MAX_LABELS = 1000
+
+
 def label_values(filtered: DataFrame, label_col: str) -> list[str]:
-    """The distinct non-null labels (a label vocabulary, not data rows)."""
-    rows = filtered.where(F.col(label_col).isNotNull()).select(label_col).distinct().collect()
+    """The distinct non-null labels. A label column holds a small vocabulary;
+    at most ``MAX_LABELS + 1`` values reach the driver, and a larger
+    vocabulary is refused rather than turned into a matrix."""
+    rows = (filtered.where(F.col(label_col).isNotNull()).select(label_col).distinct()
+            .limit(MAX_LABELS + 1).collect())
+    if len(rows) > MAX_LABELS:
+        raise ValueError(f"{label_col} has more than {MAX_LABELS} distinct values; it is not a label column")
     return sorted(r[0] for r in rows)
 
 
