@@ -17,7 +17,6 @@ DIGITS_PATTERN = r"^[0-9]+$"
 
 #: Publication times: yyyyMMdd'T'HHmmss, exactly fifteen characters.
 COMPACT_SECONDS_PATTERN = r"^[0-9]{8}T[0-9]{6}$"
-COMPACT_SECONDS_FORMAT = "yyyyMMdd'T'HHmmss"
 
 #: Fetch times are written to the minute.
 COMPACT_MINUTES_FORMAT = "yyyyMMdd'T'HHmm"
@@ -30,12 +29,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def decode_utf8(data: Column | str) -> Column:
-    """Bytes as text when they are valid UTF-8, else null. Never raises."""
-    text = _c(data).cast("string")
-    return F.when(F.is_valid_utf8(text), text)
-
-
 def finite_decimal(text: Column | str) -> Column:
     """The double value of a decimal written as text, or null.
 

@@ -16,10 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BAR_COLUMNS = ["symbol", "window_start", "window_end", "open_price", "close_price",
-               "avg_close", "max_high", "min_low", "total_volume"]
-
-
 def shift_hours(col, hours: int):
     """Move a timestamp by a whole number of hours (wall-clock shift of stored times)."""
     return col + F.make_dt_interval(F.lit(0), F.lit(int(hours))) if hours else col

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import COMPACT_MINUTES_FORMAT, compact_seconds_time, finite_decimal
 from ..functions.plan import materialize
 from ..functions.time import format_utc
-from ..schemas import FEED_BODY_DDL
+from ..schemas import FEED_BODY_DDL, NEWS_RECORD_FIELDS
 from .news import STORED_SHIFT_HOURS, news_id
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "false",
@@ -25,8 +25,7 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumber
 _ARTICLE_FIELDS = ("title", "url", "time_published", "summary", "source",
                    "overall_sentiment_score", "overall_sentiment_label")
 
-RECORD_COLUMNS = ["symbol", "headline", "url", "title", "summary", "source",
-                  "time_published", "sentiment", "sentiment_score", "fetched_at"]
+RECORD_COLUMNS = list(NEWS_RECORD_FIELDS)
 
 
 def _s(element: Column, name: str) -> Column:

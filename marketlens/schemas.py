@@ -125,7 +125,3 @@ QUOTE_BODY_DDL = (
     "`Global Quote` STRUCT<`05. price`: STRING, `06. volume`: STRING, "
     "`07. latest trading day`: STRING>, _corrupt STRING"
 )
-
-#: Feed article fields read from a provider response, in the producer's terms.
-FEED_ARTICLE_FIELDS = ("title", "url", "time_published", "summary", "source",
-                       "overall_sentiment_label", "overall_sentiment_score")
