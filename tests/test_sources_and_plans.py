@@ -126,3 +126,24 @@ def test_kafka_records_become_messages_and_bars(spark):
     assert sorted(r["message_id"] for r in msgs.collect()) == ["klines/0/0", "klines/0/1", "klines/0/2"]
     bar = ohlcv_bars(parse_klines(msgs)).first()
     assert bar["total_volume"] == 12.0
+
+
+def _hash_exchanges_have_partial_aggregates(plan: str) -> bool:
+    lines = plan.split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" not in line:
+            continue
+        child = next((x for x in lines[i + 1:] if "Sort [" not in x and x.strip()), "")
+        if "partial_" not in child and "Aggregate" in plan:
+            return False
+    return True
+
+
+def test_aggregations_reduce_before_every_shuffle(spark, sf_small):
+    from marketlens.jobs import quality, scoring
+    jobs = [kjobs.ohlcv_bars, views.minute_rollup, views.daily_sentiment_by_symbol, quality.reject_summary,
+            quality.late_ticks, scoring.lexicon_sentiment, views.bar_gaps]
+    for job in jobs:
+        plan = _plan(job(spark, sf_small))
+        assert "Exchange hashpartitioning" in plan, job.__name__
+        assert _hash_exchanges_have_partial_aggregates(plan), (job.__name__, plan)
