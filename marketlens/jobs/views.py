@@ -74,7 +74,7 @@ def price_metric_cards(spark: SparkSession, base_dir: str, as_of="latest", hours
     changes = pv.latest_price_change(roll)
     if symbols:
         return pv.price_metric_cards(changes, symbols)
-    defaults = pv.list_price_symbols(roll).where("is_default").select("symbol")
+    defaults = pv.default_symbols(roll)
     return pv.price_metric_cards(changes.join(defaults, "symbol", "left_semi"), [])
 
 

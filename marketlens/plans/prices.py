@@ -63,6 +63,13 @@ def list_price_symbols(rollup_rows: DataFrame, defaults: int = 2) -> DataFrame:
                          (F.col("rank") <= defaults).alias("is_default"))
 
 
+def default_symbols(rollup_rows: DataFrame, defaults: int = 2) -> DataFrame:
+    """The first ``defaults`` symbols in first-seen order, as a top-k (each
+    partition keeps its best ``defaults`` before the final merge)."""
+    firsts = rollup_rows.groupBy("symbol").agg(F.min("minute").alias("first_minute"))
+    return firsts.orderBy(F.col("first_minute").asc(), F.col("symbol").asc()).limit(defaults).select("symbol")
+
+
 def price_series(rollup_rows: DataFrame, symbols: list[str] | None = None) -> DataFrame:
     """Rollup rows of the selected symbols with the candle ``direction``
     (1 up, -1 down, 0 flat, null when open or close is null)."""
