@@ -114,3 +114,20 @@ def test_onnx_scorer_in_a_spark_job(spark, scratch_dir):
         label, score = _expected(tok, t or "", 5)
         assert out[str(i)]["label"] == label, t
         assert out[str(i)]["score"] == pytest.approx(score, rel=1e-6), t
+
+
+def test_classify_text_job_uses_the_configured_model(spark, scratch_dir, sf_small):
+    from marketlens.jobs import scoring
+    from marketlens.sources.tables import read_table
+    model, vocab = os.path.join(scratch_dir, "model.onnx"), os.path.join(scratch_dir, "tokenizer.json")
+    _write_model(model)
+    tok = _write_tokenizer(vocab)
+    spark.conf.set("marketlens.model.onnx", model)
+    spark.conf.set("marketlens.model.tokenizer", vocab)
+    try:
+        out = {r["news_id"]: r["label"] for r in scoring.classify_text(spark, sf_small).collect()}
+    finally:
+        spark.conf.unset("marketlens.model.onnx")
+        spark.conf.unset("marketlens.model.tokenizer")
+    for r in read_table(spark, sf_small, "news_articles").select("news_id", "description").collect():
+        assert out[r["news_id"]] == _expected(tok, r["description"] or "", 512)[0]
