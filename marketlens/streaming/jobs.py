@@ -62,31 +62,31 @@ def _messages(spark: SparkSession, source, table: str, max_files_per_trigger: in
 
 def start_bar_stream(spark: SparkSession, source, bars_table: str, rejects_path: str,
                      checkpoint: str, delay: str = "7 hours", max_files_per_trigger: int | None = None,
-                     available_now: bool = False) -> list[StreamingQuery]:
+                     available_now: bool = False, interval: str = "60 seconds") -> list[StreamingQuery]:
     """Start the bar stream over kline messages (a landing folder or a
     streaming frame). The bars table must exist with the nine-column schema."""
     check_table(spark, bars_table, schemas.BARS)
     messages = _messages(spark, source, "kline_messages", max_files_per_trigger)
     bars, rejects = bar_stream(messages, delay)
     bars = enforce_required(bars, schemas.BARS_REQUIRED)
-    return [_sink(bars, bars_table, os.path.join(checkpoint, "bars"), "bars", available_now),
+    return [_sink(bars, bars_table, os.path.join(checkpoint, "bars"), "bars", available_now, interval),
             _sink(rejects, rejects_path, os.path.join(checkpoint, "kline_rejects"), "kline_rejects",
-                  available_now)]
+                  available_now, interval)]
 
 
 def start_news_stream(spark: SparkSession, source, news_table: str, rejects_path: str,
                       checkpoint: str, make_scorer: Callable, batch_size: int = 10,
                       max_files_per_trigger: int | None = None,
-                      available_now: bool = False) -> list[StreamingQuery]:
+                      available_now: bool = False, interval: str = "60 seconds") -> list[StreamingQuery]:
     """Start the news stream over news messages (a landing folder or a
     streaming frame). The news table must exist with the eleven-column schema."""
     check_table(spark, news_table, schemas.NEWS)
     messages = _messages(spark, source, "news_messages", max_files_per_trigger)
     rows, rejects = news_stream(messages, make_scorer, batch_size)
     rows = enforce_required(rows, schemas.NEWS_REQUIRED)
-    return [_sink(rows, news_table, os.path.join(checkpoint, "news"), "news", available_now),
+    return [_sink(rows, news_table, os.path.join(checkpoint, "news"), "news", available_now, interval),
             _sink(rejects, rejects_path, os.path.join(checkpoint, "news_rejects"), "news_rejects",
-                  available_now)]
+                  available_now, interval)]
 
 
 def start_ingest(spark: SparkSession, config: dict) -> list[StreamingQuery]:
@@ -94,12 +94,13 @@ def start_ingest(spark: SparkSession, config: dict) -> list[StreamingQuery]:
 
     ``config`` keys: ``kline_source``, ``news_source``, ``bars_table``,
     ``news_table``, ``rejects_root``, ``checkpoint_root``, ``make_scorer`` and
-    optionally ``delay``, ``batch_size``, ``available_now``,
+    optionally ``delay``, ``batch_size``, ``available_now``, ``interval``,
     ``max_files_per_trigger``.
     """
     ckpt, rej = config["checkpoint_root"], config["rejects_root"]
     opts = {"max_files_per_trigger": config.get("max_files_per_trigger"),
-            "available_now": config.get("available_now", False)}
+            "available_now": config.get("available_now", False),
+            "interval": config.get("interval", "60 seconds")}
     return (start_bar_stream(spark, config["kline_source"], config["bars_table"],
                              os.path.join(rej, "kline"), os.path.join(ckpt, "klines"),
                              config.get("delay", "7 hours"), **opts)

@@ -120,3 +120,26 @@ def test_news_stream_equals_batch_enrichment(spark, scratch_dir):
     batch = enrich_sentiment(news_rows(spark.createDataFrame(rows, schemas.MESSAGE)), letter_count_scorer)
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert [r["reason"] for r in spark.read.parquet(os.path.join(scratch_dir, "rejects")).collect()] == ["not_array"]
+
+
+def test_news_stream_in_continuous_mode(spark, scratch_dir):
+    def msg(i):
+        arts = [{"symbol": "BBB", "url": f"c{i}", "title": "t", "summary": "one more note",
+                 "time_published": "20240101T010203", "sentiment_score": "0.2", "fetched_at": "20240101T0200"}]
+        return (f"c{i}", _pub(i), json.dumps(arts).encode())
+    rows = [msg(i) for i in range(5)]
+    landing = os.path.join(scratch_dir, "landing")
+    _write(spark, landing, rows)
+    create_table(spark, os.path.join(scratch_dir, "news"), schemas.NEWS)
+    queries = sj.start_news_stream(spark, landing, os.path.join(scratch_dir, "news"),
+                                   os.path.join(scratch_dir, "rejects"), os.path.join(scratch_dir, "ckpt"),
+                                   letter_count_scorer, 10, available_now=False, interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    streamed = spark.read.schema(schemas.NEWS).parquet(os.path.join(scratch_dir, "news"))
+    batch = enrich_sentiment(news_rows(spark.createDataFrame(rows, schemas.MESSAGE)), letter_count_scorer)
+    assert sorted(streamed.collect()) == sorted(batch.collect())
