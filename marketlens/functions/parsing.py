@@ -56,7 +56,8 @@ def compact_seconds_time(text: Column | str) -> Column:
     """Parse yyyyMMdd'T'HHmmss (exactly fifteen characters) in UTC, or null."""
     t = _c(text)
     parts = [F.substring(t, start, length) for start, length in ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2))]
-    return F.when(t.rlike(COMPACT_SECONDS_PATTERN), make_utc(*parts))
+    # Seconds run to 59; a field of 60 is not rolled over into the next minute.
+    return F.when(t.rlike(COMPACT_SECONDS_PATTERN) & (parts[5].cast("int") < 60), make_utc(*parts))
 
 
 def digits_long(text: Column | str) -> Column:

@@ -51,9 +51,10 @@ def test_bar_open_close_and_boundaries(spark):
 
 
 def test_compact_time(spark):
-    df = spark.createDataFrame([("20250914T073637",), ("",), ("20250914T0736",), ("20251314T073637",)], "t string")
+    df = spark.createDataFrame([("20250914T073637",), ("",), ("20250914T0736",), ("20251314T073637",),
+                                ("20240101T235960",), ("20240101T240000",)], "t string")
     got = [r[0] for r in df.select(compact_seconds_time("t")).collect()]
-    assert got == [dt.datetime(2025, 9, 14, 7, 36, 37), None, None, None]
+    assert got == [dt.datetime(2025, 9, 14, 7, 36, 37), None, None, None, None, None]
 
 
 def _rollup_rows(spark, rows):
