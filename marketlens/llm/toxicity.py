@@ -188,13 +188,12 @@ def fit(texts: list[str], labels: np.ndarray, landmarks: int = 400, rounds: int
         guilty += [w[:i] + mark + w[i:] for w in guilty if len(w) > 3 for i, mark in ((len(w) // 2, "*"), (len(w) // 3, "x"))]
         step = max(1, len(innocent) // (landmarks // 2))
         marks = dict.fromkeys([w for w, _ in often.most_common(landmarks // 2)] + list(innocent)[::step])
-        known = {w: word_features(w) for w in {*guilty, *innocent, *marks}}
-        column = {c: i for i, c in enumerate(sorted({c for m in marks for c in known[m]}))}
+        column = {c: i for i, c in enumerate(sorted({c for m in marks for c in word_features(m)}))}
 
         def spread(words: list[str]) -> np.ndarray:
             out = np.zeros((len(words), len(column)), np.float32)
             for i, word in enumerate(words):
-                for c, v in known[word].items():
+                for c, v in word_features(word).items():
                     if c in column:
                         out[i, column[c]] = v
             return out
@@ -205,7 +204,7 @@ def fit(texts: list[str], labels: np.ndarray, landmarks: int = 400, rounds: int
         good = values > 1e-5
         project = basis.T @ (vectors[:, good] / np.sqrt(values[good]))
         words = guilty + list(innocent)
-        z = np.concatenate([spread(words[i:i + 2000]) @ project for i in range(0, len(words), 2000)])
+        z = np.concatenate([spread(words[i:i + 500]) @ project for i in range(0, len(words), 500)])
         y = np.repeat([1.0, -1.0], [len(guilty), len(innocent)])
         w = _separate(z, y, np.where(y > 0, max(1.0, len(innocent) / len(guilty) / 4), 1.0), penalty)
         weights = np.zeros(SYMBOLS ** 4, np.float32)
