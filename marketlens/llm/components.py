@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +16,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns a and b; the root is the component's smallest node.
     Alternating star steps hang every neighbour under the smallest node seen, which
-    takes few rounds even on long chains. Each round is checkpointed, so lineage
-    stays short and a lost executor costs one round. An edge from a node to itself
+    takes few rounds even on long chains. Each round is written to the shared checkpoint
+    folder, so lineage stays short and a lost executor costs one round. An edge from a node to itself
     counts for nothing; no edges give an empty result.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = (edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .where("a > b").distinct().checkpoint())
+    folder = f"{checkpoint_root(edges.sparkSession)}/components-{uuid.uuid4().hex}"
+    number = count()
+
+    def saved(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(number)}"
+        df.where("a > b").distinct().write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    edges = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     state = _state(edges)
     while state[0]:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -28,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(lowest, "a").select(F.explode(F.array(
             F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("e"))
-        edges = small.select("e.a", "e.b").where("a > b").distinct().checkpoint()
+        edges = saved(small.select("e.a", "e.b"))
         before, state = state, _state(edges)
         if state == before:
             break
