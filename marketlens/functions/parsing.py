@@ -10,25 +10,39 @@ from .time import make_utc, utc_date
 #: A plain decimal number as JSON or a numeric string writes it: optional
 #: sign, digits with an optional fraction (or a bare fraction) and an optional
 #: exponent. Words such as NaN or Infinity and empty text do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 #: Digits only, as a share volume must be written.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 #: Publication times: yyyyMMdd'T'HHmmss, exactly fifteen characters.
-COMPACT_SECONDS_PATTERN = r"^[0-9]{8}T[0-9]{6}$"
+COMPACT_SECONDS_PATTERN = r"^[0-9]{8}T[0-9]{6}\z"
 
 #: Fetch times are written to the minute.
 COMPACT_MINUTES_FORMAT = "yyyyMMdd'T'HHmm"
 
 #: ISO dates of a trading day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def single_json(text: Column | str) -> Column:
+    """Whether a text is one JSON value with nothing after it.
+
+    JSON readers stop at the end of the first value. As the only element of an array, or
+    the only field of an object, a value with anything behind it is malformed or one of
+    several. An array goes into an object and all else into an array, so that a surplus
+    closing bracket can't end the outer value.
+    """
+    t = F.trim(F.translate(_c(text), "\r\n\t", "   "))
+    in_object = (F.size(F.json_object_keys(F.concat(F.lit('{"a":'), t, F.lit("}")))) == 1) & t.endswith("]")
+    in_array = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & ~t.endswith("]")
+    return F.coalesce(F.when(t.startswith("["), in_object).otherwise(in_array), F.lit(False))
+
+
 def finite_decimal(text: Column | str) -> Column:
     """The double value of a decimal written as text, or null.
 

@@ -1,9 +1,8 @@
 """Scoring jobs: model enrichment, logits, text cleaning, bands and lexicon scores.
 
-No model weights ship with the library. The enrichment jobs use the
-deterministic letter-count stand-in unless an ONNX export is configured
-through the session settings ``marketlens.model.onnx`` and
-``marketlens.model.tokenizer`` (see :func:`classify_text`).
+No model weights ship with the library. The enrichment jobs use a deterministic
+letter-count stand-in; pass a scorer of your own to
+:func:`marketlens.operators.enrich.enrich_sentiment`.
 """
 
 from __future__ import annotations
@@ -45,21 +44,6 @@ def label_from_logits(spark: SparkSession, base_dir: str) -> DataFrame:
     return news.select("news_id", logits.alias("logits"), label.alias("label"), score.alias("score"))
 
 
-def classify_text(spark: SparkSession, base_dir: str, batch_size: int = 32) -> DataFrame:
-    """Label every stored article's description with a three-class model.
-
-    The model is an ONNX export named by ``marketlens.model.onnx`` with its
-    tokenizer in ``marketlens.model.tokenizer``; without them the
-    letter-count stand-in is used.
-    """
-    news = read_table(spark, base_dir, "news_articles", cpu_bound=True)
-    model = spark.conf.get("marketlens.model.onnx", None)
-    tok = spark.conf.get("marketlens.model.tokenizer", None)
-    factory = scorers.onnx_scorer(model, tok) if model and tok else scorers.letter_count_scorer
-    out = enrich.classify_text(news.select("news_id", "description"), factory, "description", batch_size)
-    return out.select("news_id", "label", "score")
-
-
 def sanitize_text(spark: SparkSession, base_dir: str, escape_double: bool = False,
                   max_len: int | None = None) -> DataFrame:
     """Descriptions cleaned for a text model."""

@@ -58,8 +58,8 @@ def logits_udf(make_scorer: Callable, batch_size: int = 10):
                     rows = score(chunk)
                     if len(rows) != len(chunk):
                         raise ValueError(f"{len(rows)} results for {len(chunk)} texts")
-                    for i, row in enumerate(rows):
-                        out[start + i] = [float(x) for x in row]
+                    # The whole reply is converted before any of it counts.
+                    out[start:start + size] = [[float(x) for x in row] for row in rows]
                 except Exception as exc:
                     logging.getLogger("marketlens.enrich").warning("scoring call of %d texts failed: %s", len(chunk), exc)
             yield pd.Series(out, dtype=object)

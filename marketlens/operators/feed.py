@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import COMPACT_MINUTES_FORMAT, compact_seconds_time, finite_decimal
+from ..functions.parsing import COMPACT_MINUTES_FORMAT, compact_seconds_time, finite_decimal, single_json
 from ..functions.plan import materialize
 from ..functions.time import format_utc
 from ..schemas import FEED_BODY_DDL, NEWS_RECORD_FIELDS
@@ -54,7 +54,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     it still yields its usable articles.
     """
     keep = [c for c in responses.columns if c != "body"]
-    df = materialize(responses, keep, _j=F.from_json("body", FEED_BODY_DDL, _JSON_OPTIONS))
+    df = materialize(responses, keep, _j=F.when(single_json("body"), F.from_json("body", FEED_BODY_DDL, _JSON_OPTIONS)))
     strict = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
     # The corrupt-record column holds the body of every row the schema rejects.
     variant = F.try_parse_json(F.col("_j._corrupt"))

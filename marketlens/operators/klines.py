@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import finite_decimal, whole_epoch_millis
+from ..functions.parsing import finite_decimal, single_json, whole_epoch_millis
 from ..functions.plan import materialize
 from ..schemas import KLINE_PAYLOAD_DDL
 
@@ -44,7 +44,7 @@ def classify_klines(messages: DataFrame) -> DataFrame:
     text = F.col("data").cast("string")
     parsed = materialize(messages, ["message_id", "publish_time"],
                          _utf8=F.is_valid_utf8(text),
-                         _j=F.from_json(text, KLINE_PAYLOAD_DDL, _JSON_OPTIONS))
+                         _j=F.when(single_json(text), F.from_json(text, KLINE_PAYLOAD_DDL, _JSON_OPTIONS)))
     k = F.col("_j.k")
     fields = {name: k.getField(name) for name in ("t", "s", "o", "c", "h", "l", "v")}
     values = parsed.select("message_id", "publish_time", "_utf8", "_j",

@@ -7,9 +7,7 @@ are summed, every occurrence counted, and normalised to
 ``s / sqrt(s^2 + alpha)``; a document with no match scores 0.
 
 Plan: tokens are exploded next to a per-row id, matched against the lexicon
-with a hash join (broadcast when the lexicon's word count is within
-:data:`MAX_BROADCAST_WORDS`, a shuffled join with AQE skew handling beyond),
-and summed per row id. All tokens of a row sit in the same partition, so the
+with a join that Spark chooses by the lexicon's size, and summed per row id. All tokens of a row sit in the same partition, so the
 partial aggregate reduces each document to one row before the only shuffle.
 """
 
@@ -29,17 +27,12 @@ ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _PUNCT_CLASS = "[" + "".join("\\" + c if c in "\\[]^-" else c for c in ASCII_PUNCTUATION) + "]"
 EDGE_PUNCTUATION_PATTERN = f"^{_PUNCT_CLASS}+|{_PUNCT_CLASS}+$"
 
-#: Largest lexicon broadcast to every task; larger ones use a shuffled join.
-MAX_BROADCAST_WORDS = 2_000_000
-
-
 def lexicon_table(lexicon: DataFrame) -> DataFrame:
-    """``w, v``: lower-cased words with the mean valence of their entries,
-    broadcast-hinted when the word count is within the bound."""
-    words = lexicon.groupBy(F.lower("word").alias("w")).agg(F.avg("valence").alias("v"))
-    if words.count() <= MAX_BROADCAST_WORDS:
-        return F.broadcast(words)
-    return words
+    """``w, v``: lower-cased words with the mean valence of their entries.
+
+    Spark chooses the join by the lexicon's size.
+    """
+    return lexicon.groupBy(F.lower("word").alias("w")).agg(F.avg("valence").alias("v"))
 
 
 def tokens(text: Column) -> Column:

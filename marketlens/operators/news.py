@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import compact_seconds_time, finite_decimal
+from ..functions.parsing import compact_seconds_time, finite_decimal, single_json
 from ..functions.plan import materialize
 from ..schemas import NEWS_COLUMNS
 
@@ -45,7 +45,7 @@ def classify_news_messages(messages: DataFrame) -> DataFrame:
     text = F.col("data").cast("string")
     utf8 = F.is_valid_utf8(text)
     df = materialize(messages, ["message_id", "publish_time"],
-                     _v=F.try_parse_json(F.when(utf8, text)), _utf8=utf8)
+                     _v=F.try_parse_json(F.when(utf8 & single_json(text), text)), _utf8=utf8)
     df = materialize(df, ["message_id", "publish_time", "_v", "_utf8"],
                      elements=F.try_variant_get("_v", "$", "array<variant>"))
     reason = (F.when(~F.col("_utf8"), "bad_utf8")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import digits_long, finite_decimal, iso_date
+from ..functions.parsing import digits_long, finite_decimal, iso_date, single_json
 from ..functions.plan import materialize
 from ..schemas import QUOTE_BODY_DDL
 
@@ -30,7 +30,7 @@ def classify_quotes(responses: DataFrame) -> DataFrame:
     the text; only those rare rows take it.
     """
     df = materialize(responses, ["response_id", "symbol", "fetched_at", "body"],
-                     _j=F.from_json("body", QUOTE_BODY_DDL, _JSON_OPTIONS))
+                     _j=F.when(single_json("body"), F.from_json("body", QUOTE_BODY_DDL, _JSON_OPTIONS)))
     quote = F.col("_j").getField("Global Quote")
     raw = {name: quote.getField(name) for name in ("05. price", "06. volume", "07. latest trading day")}
     price = finite_decimal(raw["05. price"])

@@ -48,27 +48,3 @@ def fussy_letter_count_scorer():
                 raise ValueError("text refused by the scoring service")
         return inner(texts)
     return score
-
-
-def onnx_scorer(model_path: str, tokenizer_path: str, max_tokens: int = 512):
-    """Factory for a three-class sequence classifier exported to ONNX with a
-    Hugging Face ``tokenizer.json``. Texts are lower-cased and cut to
-    ``max_tokens`` tokens, as the classifier was trained."""
-    def factory():
-        import onnxruntime as ort
-        from tokenizers import Tokenizer
-        tok = Tokenizer.from_file(tokenizer_path)
-        tok.enable_truncation(max_tokens)
-        tok.enable_padding()
-        session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-        wanted = {i.name for i in session.get_inputs()}
-
-        def score(texts):
-            enc = tok.encode_batch([t.lower() for t in texts])
-            feeds = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64),
-                     "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64),
-                     "token_type_ids": np.array([e.type_ids for e in enc], dtype=np.int64)}
-            return session.run(None, {k: v for k, v in feeds.items() if k in wanted})[0]
-        return score
-    factory.cache_key = ("onnx", model_path, tokenizer_path, max_tokens)
-    return factory

@@ -83,38 +83,19 @@ def sentiment_distribution(filtered: DataFrame, label_col: str) -> DataFrame:
             .orderBy(F.col("n_articles").desc(), F.col("label").asc()))
 
 
-#: Largest label vocabulary a symbol-by-label matrix is built for.
-MAX_LABELS = 1000
-
-
-def label_values(filtered: DataFrame, label_col: str) -> list[str]:
-    """The distinct non-null labels. A label column holds a small vocabulary;
-    at most ``MAX_LABELS + 1`` values reach the driver, and a larger
-    vocabulary is refused rather than turned into a matrix."""
-    rows = (filtered.where(F.col(label_col).isNotNull()).select(label_col).distinct()
-            .limit(MAX_LABELS + 1).collect())
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"{label_col} has more than {MAX_LABELS} distinct values; it is not a label column")
-    return sorted(r[0] for r in rows)
-
-
-def sentiment_by_symbol(filtered: DataFrame, label_col: str, labels: list[str] | None = None) -> DataFrame:
+def sentiment_by_symbol(filtered: DataFrame, label_col: str) -> DataFrame:
     """Zero-filled symbol-by-label article counts in long form.
 
-    One aggregation pass counts every label per symbol (a pivot with explicit
-    values); the counts are then unpivoted. Symbols whose labels are all null
+    The pairs of all symbols with all labels are the result's rows; the counts are
+    taken first, so no article row is repeated. Symbols whose labels are all null
     give no rows.
     """
-    kept = filtered.where(F.col(label_col).isNotNull())
-    values = labels if labels is not None else label_values(filtered, label_col)
-    if not values:
-        return kept.select("symbol", F.col(label_col).alias("label"),
-                           F.lit(0).cast("long").alias("n_articles")).limit(0)
-    counts = kept.groupBy("symbol").agg(*[
-        F.count(F.when(F.col(label_col) == v, 1)).alias(f"_c{i}") for i, v in enumerate(values)])
-    cells = F.array(*[F.struct(F.lit(v).alias("label"), F.col(f"_c{i}").alias("n_articles"))
-                      for i, v in enumerate(values)])
-    return counts.select("symbol", F.inline(cells))
+    kept = filtered.where(F.col(label_col).isNotNull()).select("symbol", F.col(label_col).alias("label"))
+    counts = kept.groupBy("symbol", "label").agg(F.count(F.lit(1)).alias("n"))
+    pairs = kept.select("symbol").distinct().crossJoin(kept.select("label").distinct()).alias("p")
+    same = F.col("p.symbol").eqNullSafe(F.col("c.symbol")) & (F.col("p.label") == F.col("c.label"))
+    return pairs.join(counts.alias("c"), same, "left").select(
+        "p.symbol", "p.label", F.coalesce("c.n", F.lit(0)).alias("n_articles"))
 
 
 def sentiment_timeline(filtered: DataFrame, label_col: str, score_col: str) -> DataFrame:
@@ -170,7 +151,8 @@ def duplicate_articles(news: DataFrame) -> DataFrame:
     keyed = news.where(F.col("url").isNotNull() & F.col("symbol").isNotNull())
     # Distinct rows are told apart by a digest of the whole row, so the
     # shuffle carries 32 bytes per version instead of the article text.
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in NEWS_COLUMNS])), 256)
+    # JSON keeps only milliseconds of a time, so the exact time is added.
+    digest = F.sha2(F.to_json(F.struct(*NEWS_COLUMNS, F.unix_micros("published_at").alias("_micros"))), 256)
     versions = keyed.groupBy("symbol", "url", "news_id", "alphavantage_sentiment_score",
                              digest.alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
     return (versions.groupBy("symbol", "url")

@@ -24,9 +24,25 @@ def _plain(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def live_path(path: str) -> str:
+    """Where streams write the rows of the table at ``path``.
+
+    Spark's file sink keeps a log of its files, and readers of a folder with such a log
+    ignore all others. Streams therefore have a folder of their own within the table.
+    """
+    return f"{path.rstrip('/')}/live"
+
+
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty Parquet table with ``schema`` at ``path``."""
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([], schema).write.parquet(live_path(path))
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a stored table, those appended in batch and those that streams wrote."""
+    reader = spark.read.schema(T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields]))
+    return reader.parquet(path).unionByName(reader.parquet(live_path(path)))
 
 
 def check_table(spark: SparkSession, path: str, schema: T.StructType) -> None:

@@ -29,26 +29,18 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str, cpu_bound: bool = False) -> DataFrame:
     """Read one table as Parquet with its declared schema.
 
-    ``cpu_bound`` marks scans that feed per-row parsing or scoring: when the
-    files give fewer input partitions than the cluster has cores (a small
-    table in few row groups), the rows are spread round-robin over all cores
-    first. Large inputs already have more partitions and are left alone.
+    ``cpu_bound`` marks scans that feed per-row parsing or scoring. Where a table's
+    files give too few input partitions for that, set ``marketlens.input.partitions``
+    on the session: these scans are then spread over so many partitions. It is unset
+    by default, and scans keep the partitions of their files.
     """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(base_dir, name))
-    if cpu_bound:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            partitions = df.rdd.getNumPartitions()
-        except Exception:
-            # No SparkContext on this client (Spark Connect): keep the scan as is.
-            return df
-        if partitions < cores:
-            df = df.repartition(cores)
-    return df
+    partitions = spark.conf.get("marketlens.input.partitions", None) if cpu_bound else None
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_stream_table(spark: SparkSession, path: str, name: str,

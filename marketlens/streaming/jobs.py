@@ -21,7 +21,7 @@ from ..operators.bars import ohlcv_bars
 from ..operators.enrich import enrich_sentiment
 from ..operators.klines import classify_klines, rejects_from, ticks_from
 from ..operators.news import news_rejects, news_rows
-from ..sources.sinks import check_table, enforce_required
+from ..sources.sinks import check_table, enforce_required, live_path
 from ..sources.tables import read_stream_table
 
 
@@ -69,7 +69,7 @@ def start_bar_stream(spark: SparkSession, source, bars_table: str, rejects_path:
     messages = _messages(spark, source, "kline_messages", max_files_per_trigger)
     bars, rejects = bar_stream(messages, delay)
     bars = enforce_required(bars, schemas.BARS_REQUIRED)
-    return [_sink(bars, bars_table, os.path.join(checkpoint, "bars"), "bars", available_now, interval),
+    return [_sink(bars, live_path(bars_table), os.path.join(checkpoint, "bars"), "bars", available_now, interval),
             _sink(rejects, rejects_path, os.path.join(checkpoint, "kline_rejects"), "kline_rejects",
                   available_now, interval)]
 
@@ -84,7 +84,7 @@ def start_news_stream(spark: SparkSession, source, news_table: str, rejects_path
     messages = _messages(spark, source, "news_messages", max_files_per_trigger)
     rows, rejects = news_stream(messages, make_scorer, batch_size)
     rows = enforce_required(rows, schemas.NEWS_REQUIRED)
-    return [_sink(rows, news_table, os.path.join(checkpoint, "news"), "news", available_now, interval),
+    return [_sink(rows, live_path(news_table), os.path.join(checkpoint, "news"), "news", available_now, interval),
             _sink(rejects, rejects_path, os.path.join(checkpoint, "news_rejects"), "news_rejects",
                   available_now, interval)]
 

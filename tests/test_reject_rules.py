@@ -9,6 +9,7 @@ import json
 import math
 import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -299,3 +300,30 @@ def test_flatten_feed_follows_the_rules(spark, bodies):
             assert i in bad and i not in got, b
         else:
             assert sorted(got.get(i, [])) == sorted(want), b
+
+
+@pytest.mark.parametrize("tail", [" x", "{}", "]", "\n x", ",1"])
+def test_text_after_the_json_value_is_rejected(spark, tail):
+    """Payloads made up for the test: each is valid but for what follows it."""
+    import datetime as dt
+
+    from marketlens import schemas
+    from marketlens.operators import feed, klines, news, quotes
+    at = dt.datetime(2024, 1, 1)
+    kline = '{"k":{"t":1704067200000,"s":"A","o":"1","c":"1","h":"1","l":"1","v":"1"}}'
+    quote = '{"Global Quote":{"05. price":"1.5","06. volume":"10","07. latest trading day":"2024-01-02"}}'
+    messages = spark.createDataFrame([("good", at, bytearray(kline.encode())), ("bad", at, bytearray((kline + tail).encode()))], schemas.MESSAGE)
+    assert [tuple(r)[::2] for r in klines.kline_rejects(messages).collect()] == [("bad", "bad_json")]
+    messages = spark.createDataFrame([("good", at, bytearray(b"[]")), ("bad", at, bytearray(("[]" + tail).encode()))], schemas.MESSAGE)
+    assert [r.message_id for r in news.news_rejects(messages).collect()] == ["bad"]
+    responses = spark.createDataFrame([(1, "A", at, quote), (2, "A", at, quote + tail)], schemas.QUOTE_RESPONSE)
+    assert [r.response_id for r in quotes.parse_quotes(responses).collect()] == [1]
+    bodies = spark.createDataFrame([(1, '{"feed":[]}'), (2, '{"feed":[]}' + tail)], "response_id long, body string")
+    assert {r.response_id: r.usable for r in feed.parse_responses(bodies).collect()} == {1: True, 2: False}
+
+
+def test_a_final_line_feed_is_not_part_of_a_value(spark):
+    from marketlens.functions import parsing
+    df = spark.createDataFrame([("1.5\n", "12\n", "2024-01-02\n", "20240102T030405\n")], "a string, b string, c string, d string")
+    row = df.select(parsing.finite_decimal("a"), parsing.digits_long("b"), parsing.iso_date("c"), parsing.compact_seconds_time("d")).first()
+    assert list(row) == [None] * 4

@@ -16,7 +16,7 @@ from marketlens.operators.enrich import enrich_sentiment
 from marketlens.operators.klines import parse_klines
 from marketlens.operators.news import news_rows
 from marketlens.operators.scorers import letter_count_scorer
-from marketlens.sources.sinks import TableContractError, create_table
+from marketlens.sources.sinks import TableContractError, append_bars, create_table, read_stored
 from marketlens.streaming import jobs as sj
 
 BASE_MS = 1704067200000  # 2024-01-01 00:00:00 UTC
@@ -54,7 +54,7 @@ def test_stream_bars_equal_batch_for_closed_windows(spark, scratch_dir):
         _write(spark, landing, [r for r in rows if int(r[1].minute) // 10 == part])
     create_table(spark, os.path.join(scratch_dir, "bars"), schemas.BARS)
     _run_bars(spark, scratch_dir, "10 minutes")
-    streamed = spark.read.schema(schemas.BARS).parquet(os.path.join(scratch_dir, "bars"))
+    streamed = read_stored(spark, os.path.join(scratch_dir, "bars"), schemas.BARS)
     batch = ohlcv_bars(parse_klines(spark.createDataFrame(rows, schemas.MESSAGE)))
     # The newest tick is at minute 39; windows ending by minute 29 are closed.
     closed = batch.where(F.col("window_end") <= F.lit("2024-01-01 08:29:00").cast("timestamp"))
@@ -73,7 +73,7 @@ def test_late_tick_is_dropped_and_bar_unchanged(spark, scratch_dir):
     _write(spark, landing, [(f"c{m}", _pub(m), _kline(0, m, price=10.0)) for m in range(35, 40)])
     create_table(spark, os.path.join(scratch_dir, "bars"), schemas.BARS)
     _run_bars(spark, scratch_dir, "1 minute")
-    bars = spark.read.schema(schemas.BARS).parquet(os.path.join(scratch_dir, "bars"))
+    bars = read_stored(spark, os.path.join(scratch_dir, "bars"), schemas.BARS)
     first = bars.where(F.col("window_start") == F.lit("2024-01-01 08:00:00").cast("timestamp")).collect()
     assert len(first) == 1 and first[0]["max_high"] == 12.0 and first[0]["total_volume"] == 7.5
 
@@ -84,10 +84,10 @@ def test_restart_from_checkpoint_appends_each_bar_once(spark, scratch_dir):
     create_table(spark, os.path.join(scratch_dir, "bars"), schemas.BARS)
     _write(spark, landing, rows[:25])
     _run_bars(spark, scratch_dir, "5 minutes")
-    first_run = spark.read.schema(schemas.BARS).parquet(os.path.join(scratch_dir, "bars")).count()
+    first_run = read_stored(spark, os.path.join(scratch_dir, "bars"), schemas.BARS).count()
     _write(spark, landing, rows[25:])
     _run_bars(spark, scratch_dir, "5 minutes")
-    bars = spark.read.schema(schemas.BARS).parquet(os.path.join(scratch_dir, "bars"))
+    bars = read_stored(spark, os.path.join(scratch_dir, "bars"), schemas.BARS)
     assert 0 < first_run < bars.count()
     assert bars.groupBy("symbol", "window_start").count().where("count > 1").count() == 0
     batch = ohlcv_bars(parse_klines(spark.createDataFrame(rows, schemas.MESSAGE)))
@@ -116,7 +116,7 @@ def test_news_stream_equals_batch_enrichment(spark, scratch_dir):
                                   os.path.join(scratch_dir, "rejects"), os.path.join(scratch_dir, "ckpt"),
                                   letter_count_scorer, 10, max_files_per_trigger=1, available_now=True):
         q.awaitTermination()
-    streamed = spark.read.schema(schemas.NEWS).parquet(os.path.join(scratch_dir, "news"))
+    streamed = read_stored(spark, os.path.join(scratch_dir, "news"), schemas.NEWS)
     batch = enrich_sentiment(news_rows(spark.createDataFrame(rows, schemas.MESSAGE)), letter_count_scorer)
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert [r["reason"] for r in spark.read.parquet(os.path.join(scratch_dir, "rejects")).collect()] == ["not_array"]
@@ -140,6 +140,32 @@ def test_news_stream_in_continuous_mode(spark, scratch_dir):
     finally:
         for q in queries:
             q.stop()
-    streamed = spark.read.schema(schemas.NEWS).parquet(os.path.join(scratch_dir, "news"))
+    streamed = read_stored(spark, os.path.join(scratch_dir, "news"), schemas.NEWS)
     batch = enrich_sentiment(news_rows(spark.createDataFrame(rows, schemas.MESSAGE)), letter_count_scorer)
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_batch_and_stream_share_a_table(spark, scratch_dir):
+    """Rows appended before, between and after stream runs are all seen, each once."""
+    table, source, ckpt = (os.path.join(scratch_dir, n) for n in ("shared_bars", "shared_in", "shared_ckpt"))
+    create_table(spark, table, schemas.BARS)
+
+    def bar(symbol):
+        at = dt.datetime(2024, 1, 1)
+        return spark.createDataFrame([(symbol, at, at + dt.timedelta(minutes=5), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)], schemas.BARS)
+
+    def tick(symbol, ms):
+        numbers = {k: "1.00000000" for k in "ochlv"}
+        data = json.dumps({"k": {"t": ms, "s": symbol, **numbers}}).encode()
+        return (f"{symbol}{ms}", dt.datetime(2024, 1, 2), data)
+
+    for run, first in enumerate(("A", "B")):
+        append_bars(bar(first), table)
+        base = 1_704_153_600_000 + run * 3_600_000
+        spark.createDataFrame([tick(f"S{run}", base), tick("late", base + 1_800_000)], schemas.MESSAGE).write.mode("append").parquet(source)
+        for query in sj.start_bar_stream(spark, source, table, os.path.join(scratch_dir, "shared_rejects"), ckpt,
+                                         "1 minute", available_now=True):
+            query.awaitTermination()
+    append_bars(bar("C"), table)
+    seen = sorted(r.symbol for r in read_stored(spark, table, schemas.BARS).collect())
+    assert [s for s in seen if s != "late"] == ["A", "B", "C", "S0", "S1"]

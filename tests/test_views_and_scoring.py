@@ -252,3 +252,20 @@ def test_bar_gaps_counts_missing_windows(spark):
     out = {r["symbol"]: r for r in pv.bar_gaps(bars).collect()}
     assert (out["A"]["n_windows"], out["A"]["n_expected"], out["A"]["n_missing"]) == (3, 5, 2)
     assert (out["B"]["n_windows"], out["B"]["n_expected"], out["B"]["n_missing"]) == (1, 1, 0)
+
+
+def test_symbol_by_label_has_no_limit_of_labels(spark):
+    from marketlens.plans import news_views as nv
+    rows = spark.range(1001).selectExpr("if(id % 2 = 0, 'A', 'B') as symbol", "concat('label', id) as finbert_sentiment")
+    out = nv.sentiment_by_symbol(rows, "finbert_sentiment")
+    assert out.count() == 2002 and out.selectExpr("sum(n_articles)").first()[0] == 1001
+
+
+def test_a_malformed_reply_leaves_its_whole_batch_unscored(spark):
+    from marketlens.operators import enrich
+
+    def scorer():
+        return lambda texts: [[1.0, 0.0, 0.0] if t != "bad" else ["x"] for t in texts]
+
+    df = spark.createDataFrame([("a",), ("b",), ("bad",), ("c",)], "description string").coalesce(1)
+    assert [r.logits for r in enrich.classify_text(df, scorer, batch_size=4).collect()] == [None] * 4
