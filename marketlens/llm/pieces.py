@@ -181,7 +181,7 @@ def decode(ids: list[int], vocabulary: Vocabulary) -> str:
 
 
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
-                     memory: int = 200_000) -> DataFrame:
+                     memory: int = 400_000) -> DataFrame:
     """Encode every whole text, one row per input row.
 
     Returns doc_id, ids (array of piece ids), n_pieces and restored: whether decoding the ids
