@@ -43,6 +43,11 @@ def single_json(text: Column | str) -> Column:
     return F.coalesce(F.when(t.startswith("["), in_object).otherwise(in_array), F.lit(False))
 
 
+def json_string(value: Column) -> Column:
+    """The text of a VARIANT that holds a JSON string; null for every other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def finite_decimal(text: Column | str) -> Column:
     """The double value of a decimal written as text, or null.
 

@@ -12,7 +12,8 @@ from ..operators.bars import ohlcv_bars
 from ..operators.enrich import enrich_sentiment
 from ..operators.klines import classify_klines, rejects_from, ticks_from
 from ..operators.news import news_rejects, news_rows
-from ..sources.sinks import append_bars, append_news, append_quotes, check_table
+from ..session import run_folder
+from ..sources.sinks import append_bars, append_news, append_quotes, check_table, read_stored, stored
 from ..sources.tables import read_table
 
 
@@ -25,11 +26,10 @@ def backfill_bars(spark: SparkSession, base_dir: str, bars_table: str, rejects_p
     appended ones and the parse runs once. Rejects go to ``rejects_path``.
     """
     check_table(spark, bars_table, schemas.BARS)
-    classified = classify_klines(read_table(spark, base_dir, "kline_messages", cpu_bound=True))
-    bars = ohlcv_bars(ticks_from(classified), "5 minutes", 8)
-    bars.write.mode("errorifexists").parquet(run_dir)
+    classified = stored(classify_klines(read_table(spark, base_dir, "kline_messages", cpu_bound=True)),
+                        run_folder(spark, "backfill-bars"))
+    appended = stored(ohlcv_bars(ticks_from(classified), "5 minutes", 8), run_dir)
     rejects_from(classified).write.mode("append").parquet(rejects_path)
-    appended = spark.read.parquet(run_dir)
     append_bars(appended, bars_table)
     return appended
 
@@ -48,14 +48,15 @@ def backfill_news(spark: SparkSession, base_dir: str, news_table: str, rejects_p
 
 
 def load_quotes(spark: SparkSession, base_dir: str, quotes_table: str, rejects_path: str) -> DataFrame:
-    """Parse archived quote responses, append the quotes to an existing quotes
+    """Parse archived quote responses once, append the quotes to an existing quotes
     table and the rejects (with reasons) to ``rejects_path``. Returns the
     parsed quotes."""
     check_table(spark, quotes_table, schemas.QUOTE)
     responses = read_table(spark, base_dir, "quote_responses", cpu_bound=True)
-    parsed = quotes.parse_quotes(responses)
+    classified = stored(quotes.classify_quotes(responses), run_folder(spark, "load-quotes"))
+    parsed = quotes.quotes_from(classified)
     append_quotes(parsed, quotes_table)
-    quotes.quote_rejects(responses).write.mode("append").parquet(rejects_path)
+    quotes.rejects_from(classified).write.mode("append").parquet(rejects_path)
     return parsed
 
 
@@ -75,3 +76,13 @@ def load_feed_news(spark: SparkSession, base_dir: str, news_table: str, rejects_
     appended = spark.read.parquet(run_dir)
     append_news(appended, news_table)
     return appended
+
+
+def append_history(ticks: DataFrame, bars_table: str, run_dir: str) -> None:
+    """Append the bars of ``ticks`` to an existing bars table, except those it already holds.
+
+    Before a stream starts this loads its history; after the stream has ended, the windows
+    that it left open.
+    """
+    known = read_stored(ticks.sparkSession, bars_table, schemas.BARS).select("symbol", "window_start")
+    append_bars(stored(ohlcv_bars(ticks, "5 minutes", 8).join(known, ["symbol", "window_start"], "left_anti"), run_dir), bars_table)

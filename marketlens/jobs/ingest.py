@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import schemas
 from ..functions.time import utc_literal
 from ..operators import feed, news, quotes
-from ..sources.messages import decode_topics
+from ..session import run_folder
+from ..sources.messages import decode_topics, write_messages
+from ..sources.sinks import create_table, stored
 from ..sources.tables import read_table
+from . import backfill
 
 #: The watch list the news producer polls.
 WATCHLIST = ["QNTX", "VALO", "BRKZ", "MIRA", "TOLV"]
@@ -34,9 +38,15 @@ def news_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return news.news_rejects(read_table(spark, base_dir, "news_messages", cpu_bound=True))
 
 
-def flatten_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archived responses flattened to producer records."""
-    return feed.flatten_feed(read_table(spark, base_dir, "feed_responses", cpu_bound=True))
+def flatten_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archived responses flattened to producer records.
+
+    What can't be flattened goes to the folder ``rejects`` of ``out_dir`` (by default a new
+    folder of the run), with its reason.
+    """
+    responses = read_table(spark, base_dir, "feed_responses", cpu_bound=True)
+    feed.feed_rejects(responses).write.parquet(f"{out_dir or run_folder(spark, 'flatten-feed')}/rejects")
+    return feed.flatten_feed(responses)
 
 
 def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,15 +54,23 @@ def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.feed_rejects(read_table(spark, base_dir, "feed_responses", cpu_bound=True))
 
 
-def publish_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One JSON-array news message per usable response."""
-    return feed.publish_feed_messages(read_table(spark, base_dir, "feed_responses", cpu_bound=True))
+def publish_feed_messages(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
+    """One JSON-array news message per usable response, appended to the text topic ``topic``
+    (by default in a new folder of the run)."""
+    out = run_folder(spark, "publish-feed")
+    messages = stored(feed.publish_feed_messages(read_table(spark, base_dir, "feed_responses", cpu_bound=True)), f"{out}/messages")
+    write_messages(messages, topic or f"{out}/topic")
+    return messages
 
 
-def feed_to_news_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archived responses straight to news-table rows."""
-    rows, _ = feed.feed_news_rows(read_table(spark, base_dir, "feed_responses", cpu_bound=True))
-    return rows
+def feed_to_news_rows(spark: SparkSession, base_dir: str, news_table: str | None = None) -> DataFrame:
+    """Archived responses straight to rows of the existing table ``news_table`` (by default a
+    new one in a folder of the run); rejects are kept in the run's folder."""
+    out = run_folder(spark, "feed-to-news")
+    if news_table is None:
+        news_table = f"{out}/news"
+        create_table(spark, news_table, schemas.NEWS)
+    return backfill.load_feed_news(spark, base_dir, news_table, f"{out}/rejects", f"{out}/rows")
 
 
 def watchlist_news(spark: SparkSession, base_dir: str, tickers=None, start=None, end=None,
@@ -65,9 +83,20 @@ def watchlist_news(spark: SparkSession, base_dir: str, tickers=None, start=None,
                                tickers or WATCHLIST, s, e, n)
 
 
-def parse_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed quotes from archived quote responses."""
-    return quotes.parse_quotes(read_table(spark, base_dir, "quote_responses", cpu_bound=True))
+def parse_quotes(spark: SparkSession, base_dir: str, quotes_table: str | None = None) -> DataFrame:
+    """Typed quotes from archived quote responses, appended to the existing table
+    ``quotes_table`` (by default a new one in a folder of the run); rejects are kept in the
+    run's folder."""
+    out = run_folder(spark, "parse-quotes")
+    if quotes_table is None:
+        quotes_table = f"{out}/quotes"
+        create_table(spark, quotes_table, schemas.QUOTE)
+    return backfill.load_quotes(spark, base_dir, quotes_table, f"{out}/rejects")
+
+
+def ticker_sentiment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily sentiment per ticker from the provider's ticker-specific scores."""
+    return feed.ticker_sentiment_daily(read_table(spark, base_dir, "feed_responses", cpu_bound=True))
 
 
 def quote_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -243,6 +272,33 @@ WITH r AS (
 SELECT ticker, url, relevance, rank FROM ranked WHERE rank <= 50
 """
 
+TICKER_SENTIMENT_DAILY_SQL = r"""
+WITH r AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS doc FROM feed_responses
+), f AS (
+  SELECT response_id, fetched_at, CASE WHEN json_type(doc, '$.feed') = 'ARRAY' THEN json_extract(doc, '$.feed') END AS feed FROM r
+), el AS (
+  SELECT response_id, fetched_at, unnest(range(json_array_length(feed)::BIGINT)) AS place, unnest(json_extract(feed, '$[*]')) AS e
+  FROM f WHERE feed IS NOT NULL
+), t AS (
+  SELECT response_id, fetched_at, place, json_extract_string(e, '$.url') AS url, json_extract_string(e, '$.time_published') AS tp,
+    unnest(range(json_array_length(e, '$.ticker_sentiment')::BIGINT)) AS nth, unnest(json_extract(e, '$.ticker_sentiment[*]')) AS t
+  FROM el WHERE json_type(e, '$.ticker_sentiment') = 'ARRAY'
+), v AS (
+  SELECT *, json_extract_string(t, '$.ticker') AS ticker, json_extract_string(t, '$.relevance_score') AS rs,
+    json_extract_string(t, '$.ticker_sentiment_score') AS ss FROM t
+), n AS (
+  SELECT *, CASE WHEN regexp_full_match(rs, """ + _DECIMAL + r""") THEN TRY_CAST(rs AS DOUBLE) END AS weight,
+    CASE WHEN regexp_full_match(ss, """ + _DECIMAL + r""") THEN TRY_CAST(ss AS DOUBLE) END AS score,
+    CASE WHEN regexp_full_match(tp, '[0-9]{8}T[0-9]{6}') THEN try_strptime(tp, '%Y%m%dT%H%M%S') END AS ts FROM v
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, url ORDER BY fetched_at DESC, response_id DESC, place, nth) AS pick
+  FROM n WHERE ticker <> '' AND url <> '' AND ts IS NOT NULL AND weight > 0 AND isfinite(weight) AND isfinite(score)
+)
+SELECT ticker, ts::DATE AS day, count(*) AS n_articles, sum(weight * score) / sum(weight) AS avg_score
+FROM k WHERE pick = 1 GROUP BY ALL
+"""
+
 QUOTES_SQL = r"""
 WITH r AS (
   SELECT *, CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS doc
@@ -252,8 +308,10 @@ WITH r AS (
   FROM r
 ), v AS (
   SELECT *,
-    json_extract_string(gq, '$."05. price"') AS p, json_extract_string(gq, '$."06. volume"') AS vol,
-    json_extract_string(gq, '$."07. latest trading day"') AS d
+    CASE WHEN json_type(gq, '$."05. price"') = 'VARCHAR' THEN json_extract_string(gq, '$."05. price"') END AS p,
+    CASE WHEN json_type(gq, '$."06. volume"') = 'VARCHAR' THEN json_extract_string(gq, '$."06. volume"') END AS vol,
+    CASE WHEN json_type(gq, '$."07. latest trading day"') = 'VARCHAR'
+         THEN json_extract_string(gq, '$."07. latest trading day"') END AS d
   FROM q
 ), c AS (
   SELECT *,

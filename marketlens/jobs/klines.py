@@ -5,19 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.bars import ohlcv_bars as _bars
+from ..operators.bars import ohlcv_bars as _bars, vwap_bars
 from ..operators.klines import classify_klines, parse_klines as _parse, rejects_from, ticks_from
 from ..plans.prices import latest_price_change, minute_rollup
 from ..plans.timeframe import as_of_column, cutoff
+from ..session import run_folder
+from ..sources.sinks import stored
 from ..sources.tables import read_table
 
 #: Stored bar times carry this wall-clock shift, in hours.
 STORED_SHIFT_HOURS = 8
 
 
-def parse_klines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed ticks, one per valid kline message row."""
-    return _parse(read_table(spark, base_dir, "kline_messages", cpu_bound=True))
+def parse_klines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed ticks, one per valid kline message row.
+
+    Messages are parsed once into ``out_dir`` (by default a new folder of the run), which
+    also gets the ``rejects`` with their reasons.
+    """
+    out = out_dir or run_folder(spark, "parse-klines")
+    parsed = stored(classify_klines(read_table(spark, base_dir, "kline_messages", cpu_bound=True)), f"{out}/parsed")
+    rejects_from(parsed).write.parquet(f"{out}/rejects")
+    return ticks_from(parsed)
 
 
 def kline_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,6 +40,12 @@ def ohlcv_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return _bars(ticks, "5 minutes", STORED_SHIFT_HOURS)
 
 
+def kline_vwap_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume-weighted price of every five-minute window, beside its mean close."""
+    ticks = ticks_from(classify_klines(read_table(spark, base_dir, "kline_messages", cpu_bound=True)), "quote_volume")
+    return vwap_bars(ticks, "5 minutes", STORED_SHIFT_HOURS)
+
+
 def _recent_bars(spark: SparkSession, base_dir: str, as_of, hours: int, arrival_margin_hours):
     msgs = read_table(spark, base_dir, "kline_messages", cpu_bound=True)
     ref = as_of_column(as_of, msgs, "publish_time")
@@ -80,10 +95,10 @@ WITH m AS (
   SELECT *, CASE WHEN json_type(doc, '$.k') = 'OBJECT' THEN json_extract(doc, '$.k') END AS k FROM j
 ), f AS (
   SELECT *,
-    json_extract_string(k, '$.t') AS t, json_extract_string(k, '$.s') AS s,
+    json_extract_string(k, '$.t') AS t, CASE WHEN json_type(k, '$.s') = 'VARCHAR' THEN json_extract_string(k, '$.s') END AS s,
     json_extract_string(k, '$.o') AS o, json_extract_string(k, '$.c') AS c,
     json_extract_string(k, '$.h') AS h, json_extract_string(k, '$.l') AS l,
-    json_extract_string(k, '$.v') AS v
+    json_extract_string(k, '$.v') AS v, json_extract_string(k, '$.q') AS q
   FROM k
 ), n AS (
   SELECT *,
@@ -92,7 +107,9 @@ WITH m AS (
     CASE WHEN regexp_full_match(c, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(c AS DOUBLE) END AS cd,
     CASE WHEN regexp_full_match(h, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(h AS DOUBLE) END AS hd,
     CASE WHEN regexp_full_match(l, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(l AS DOUBLE) END AS ld,
-    CASE WHEN regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(v AS DOUBLE) END AS vd
+    CASE WHEN regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(v AS DOUBLE) END AS vd,
+    CASE WHEN regexp_full_match(q, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(q AS DOUBLE))
+         THEN TRY_CAST(q AS DOUBLE) END AS qd
   FROM f
 ), r AS (
   SELECT *, CASE
@@ -136,6 +153,13 @@ _BARS_FROM_TICKS = r"""
 
 OHLCV_BARS_SQL = KLINE_TICKS_SQL + _BARS_FROM_TICKS + "SELECT * FROM bars"
 
+KLINE_VWAP_BARS_SQL = KLINE_TICKS_SQL + r"""
+, w AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, epoch_ms(td::BIGINT)) + INTERVAL 8 HOUR AS start FROM r WHERE reason IS NULL)
+SELECT s AS symbol, timezone('UTC', start) AS window_start, timezone('UTC', start + INTERVAL 5 MINUTE) AS window_end,
+  sum(qd) / nullif(sum(vd) FILTER (qd IS NOT NULL), 0) AS vwap, avg(cd) AS avg_close, sum(vd) AS total_volume, sum(qd) AS quote_volume
+FROM w GROUP BY s, start
+"""
+
 _ROLLUP_OF_KLINE_BARS = r"""
 , recent AS (
   SELECT * FROM bars

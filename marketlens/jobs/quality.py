@@ -30,7 +30,7 @@ def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_ticks(spark: SparkSession, base_dir: str, grace_seconds: int = 10) -> DataFrame:
     """Per symbol, ticks that arrive after their bar closed plus a grace period."""
-    ticks = ticks_from(classify_klines(read_table(spark, base_dir, "kline_messages", cpu_bound=True)), keep_publish_time=True)
+    ticks = ticks_from(classify_klines(read_table(spark, base_dir, "kline_messages", cpu_bound=True)), "publish_time")
     return quality.late_ticks(ticks, grace_seconds)
 
 

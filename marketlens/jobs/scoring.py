@@ -7,6 +7,8 @@ letter-count stand-in; pass a scorer of your own to
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from ..functions.sentiment import label_from_logits as _label, letter_count_logi
 from ..functions.text import sanitize_text as _sanitize
 from ..operators import enrich, lexicon, scorers
 from ..operators.news import news_rows as _news_rows
+from ..session import run_folder
+from ..sources.sinks import stored
 from ..sources.tables import read_table
 from .ingest import NEWS_ROWS_SQL
 
@@ -36,6 +40,14 @@ def enrich_with_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.enrich_sentiment(rows, scorers.fussy_letter_count_scorer, "description", 1)
 
 
+def rescore_failed_news(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        make_scorer: Callable = scorers.letter_count_scorer, batch_size: int = 10) -> DataFrame:
+    """The stored news with the articles scored whose scoring had failed, written to
+    ``out_dir`` (by default a new folder of the run). All other rows stay as they are."""
+    rows = enrich.rescore_failed(read_table(spark, base_dir, "news_articles"), make_scorer, "description", batch_size)
+    return stored(rows, out_dir or f"{run_folder(spark, 'rescore-news')}/news")
+
+
 def label_from_logits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stand-in logits of every stored article's description, with label and confidence."""
     news = read_table(spark, base_dir, "news_articles", cpu_bound=True)
@@ -71,7 +83,7 @@ def lexicon_sentiment_full(spark: SparkSession, base_dir: str) -> DataFrame:
                                         read_table(spark, base_dir, "sentiment_lexicon"))
 
 
-_LOGITS = """
+STAND_IN_LABELS = """
 , lg AS (
   SELECT *, lower(coalesce(description, '')) AS low FROM scored_input
 ), cnt AS (
@@ -84,21 +96,27 @@ _LOGITS = """
 )
 """
 
-_NEWS_COLUMNS = ("news_id, symbol, title, description, url, source, published_at, alphavantage_sentiment, "
+UNSCORED_COLUMNS = ("news_id, symbol, title, description, url, source, published_at, alphavantage_sentiment, "
                  "alphavantage_sentiment_score")
 
-ENRICH_SENTIMENT_SQL = (f"WITH scored_input AS ({NEWS_ROWS_SQL})" + _LOGITS
-                        + f"SELECT {_NEWS_COLUMNS}, label AS finbert_sentiment, score AS finbert_score FROM lab")
+ENRICH_SENTIMENT_SQL = (f"WITH scored_input AS ({NEWS_ROWS_SQL})" + STAND_IN_LABELS
+                        + f"SELECT {UNSCORED_COLUMNS}, label AS finbert_sentiment, score AS finbert_score FROM lab")
 
 ENRICH_ON_FAILURE_SQL = NEWS_ROWS_SQL
 
-ENRICH_WITH_FAILURES_SQL = (f"WITH scored_input AS ({NEWS_ROWS_SQL})" + _LOGITS + f"""
-SELECT {_NEWS_COLUMNS},
+ENRICH_WITH_FAILURES_SQL = (f"WITH scored_input AS ({NEWS_ROWS_SQL})" + STAND_IN_LABELS + f"""
+SELECT {UNSCORED_COLUMNS},
   CASE WHEN description = '' OR contains(description, '!') THEN NULL ELSE label END AS finbert_sentiment,
   CASE WHEN description = '' OR contains(description, '!') THEN NULL ELSE score END AS finbert_score
 FROM lab""")
 
-LABEL_FROM_LOGITS_SQL = "WITH scored_input AS (SELECT * FROM news_articles)" + _LOGITS + """
+RESCORE_FAILED_NEWS_SQL = "WITH scored_input AS (SELECT * FROM news_articles)" + STAND_IN_LABELS + f"""
+SELECT {UNSCORED_COLUMNS},
+  CASE WHEN finbert_sentiment IS NULL OR finbert_score IS NULL THEN label ELSE finbert_sentiment END AS finbert_sentiment,
+  CASE WHEN finbert_sentiment IS NULL OR finbert_score IS NULL THEN score ELSE finbert_score END AS finbert_score
+FROM lab"""
+
+LABEL_FROM_LOGITS_SQL = "WITH scored_input AS (SELECT * FROM news_articles)" + STAND_IN_LABELS + """
 SELECT news_id, [la, le, lo]::BIGINT[] AS logits, label, score FROM lab
 """
 

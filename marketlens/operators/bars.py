@@ -45,3 +45,19 @@ def ohlcv_bars(ticks: DataFrame, duration: str = "5 minutes", shift: int = 8) ->
         shift_hours(F.col("w.end"), shift).alias("window_end"),
         "open_price", "close_price", "avg_close", "max_high", "min_low", "total_volume",
     )
+
+
+def vwap_bars(ticks: DataFrame, duration: str = "5 minutes", shift: int = 8) -> DataFrame:
+    """Per symbol and window, the volume-weighted price beside the mean close.
+
+    ``ticks`` also hold ``quote_volume``. Ticks without one count in ``avg_close`` and
+    ``total_volume`` only; ``vwap`` is null where no priced volume is left.
+    """
+    priced = F.when(F.col("quote_volume").isNotNull(), F.col("volume"))
+    grouped = ticks.groupBy("symbol", F.window("event_time", duration).alias("w")).agg(
+        F.avg("close").alias("avg_close"), F.sum("volume").alias("total_volume"),
+        F.sum("quote_volume").alias("quote_volume"), F.sum(priced).alias("priced"))
+    return grouped.select(
+        "symbol", shift_hours(F.col("w.start"), shift).alias("window_start"),
+        shift_hours(F.col("w.end"), shift).alias("window_end"),
+        F.try_divide("quote_volume", "priced").alias("vwap"), "avg_close", "total_volume", "quote_volume")

@@ -82,3 +82,16 @@ def enrich_sentiment(news: DataFrame, make_scorer: Callable, text_col: str = "de
     return (scored.withColumn("finbert_sentiment", F.col("label"))
             .withColumn("finbert_score", F.col("score"))
             .select(*NEWS_COLUMNS))
+
+
+def rescore_failed(news: DataFrame, make_scorer: Callable, text_col: str = "description", batch_size: int = 10) -> DataFrame:
+    """Score the rows that lack a model label or score; every other row stays as it is.
+
+    Rows whose call fails again keep what they had. Only the rows to score reach Python.
+    """
+    failed = F.col("finbert_sentiment").isNull() | F.col("finbert_score").isNull()
+    scored = classify_text(news.where(failed), make_scorer, text_col, batch_size)
+    done = F.col("label").isNotNull()
+    scored = (scored.withColumn("finbert_sentiment", F.when(done, F.col("label")).otherwise(F.col("finbert_sentiment")))
+              .withColumn("finbert_score", F.when(done, F.col("score")).otherwise(F.col("finbert_score"))))
+    return news.where(~failed).unionByName(scored.select(*news.columns))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import COMPACT_MINUTES_FORMAT, compact_seconds_time, finite_decimal, single_json
 from ..functions.plan import materialize
-from ..functions.time import format_utc
+from ..functions.time import format_utc, utc_date
 from ..schemas import FEED_BODY_DDL, NEWS_RECORD_FIELDS
 from .news import STORED_SHIFT_HOURS, news_id
 
@@ -25,6 +25,8 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumber
 _ARTICLE_FIELDS = ("title", "url", "time_published", "summary", "source",
                    "overall_sentiment_score", "overall_sentiment_label")
 
+_TICKER_FIELDS = ("ticker", "relevance_score", "ticker_sentiment_score")
+
 RECORD_COLUMNS = list(NEWS_RECORD_FIELDS)
 
 
@@ -38,8 +40,7 @@ def _article_from_variant(e: Column) -> Column:
     def text(v, path):
         return F.try_variant_get(v, path, "string")
     tickers = F.transform(F.try_variant_get(e, "$.ticker_sentiment", "array<variant>"),
-                          lambda t: F.struct(text(t, "$.ticker").alias("ticker"),
-                                             text(t, "$.relevance_score").alias("relevance_score")))
+                          lambda t: F.struct(*[text(t, f"$.{name}").alias(name) for name in _TICKER_FIELDS]))
     return F.struct(*[text(e, f"$.{name}").alias(name) for name in _ARTICLE_FIELDS],
                     tickers.alias("ticker_sentiment"))
 
@@ -177,3 +178,30 @@ def watchlist_news(responses: DataFrame, tickers: list[str], start: Column | Non
     w = Window.partitionBy("ticker").orderBy(F.col("relevance").desc(), F.col("url").asc())
     return (best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("ticker", "url", "relevance", F.col("rank").cast("int").alias("rank")))
+
+
+def ticker_sentiment_daily(responses: DataFrame) -> DataFrame:
+    """Per ticker and day, the articles about it and their mean ticker-specific
+    score, weighted by relevance: ``ticker, day, n_articles, avg_score``.
+
+    An article counts once per ticker, as the latest response gives it (ties: the
+    largest response id, then the first place in the body). It needs a url, a
+    valid publication time, a relevance above 0 and a score.
+    """
+    parsed = parse_responses(responses).where(F.col("usable") & F.col("feed").isNotNull())
+    articles = parsed.select("fetched_at", "response_id", F.posexplode("feed").alias("at", "e"))
+    articles = articles.select("fetched_at", "response_id", "at", F.col("e.url").alias("url"),
+                               compact_seconds_time(F.col("e.time_published")).alias("published"),
+                               F.col("e.ticker_sentiment").alias("tickers"))
+    entries = (articles.where((F.col("url") != "") & F.col("published").isNotNull())
+               .select("*", F.posexplode("tickers").alias("nth", "t")))
+    entries = entries.select("url", "published", "fetched_at", "response_id", "at", "nth", F.col("t.ticker").alias("ticker"),
+                             finite_decimal(F.col("t.relevance_score")).alias("weight"),
+                             finite_decimal(F.col("t.ticker_sentiment_score")).alias("score"))
+    entries = entries.where((F.col("ticker") != "") & (F.col("weight") > 0) & F.col("score").isNotNull())
+    newest = F.max(F.struct("fetched_at", "response_id", (-F.col("at")).alias("at"), (-F.col("nth")).alias("nth"),
+                            "published", "weight", "score"))
+    used = entries.groupBy("ticker", "url").agg(newest.alias("e")).select("ticker", "e.*")
+    return used.groupBy("ticker", utc_date(F.col("published")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_articles"),
+        (F.sum(F.col("weight") * F.col("score")) / F.sum("weight")).alias("avg_score"))

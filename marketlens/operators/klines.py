@@ -12,6 +12,8 @@ applies:
 ``missing_field``  one of the seven fields is absent or null, or ``s`` is empty
 ``bad_number``     ``t`` is not whole, or a price or volume is not a finite decimal
 
+A symbol that is not a JSON string counts as missing.
+
 The classification is one pass of built-in expressions (one ``from_json`` with
 a pruned schema), so it runs inside whole-stage code generation and works the
 same on a stream.
@@ -22,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import finite_decimal, single_json, whole_epoch_millis
+from ..functions.parsing import finite_decimal, json_string, single_json, whole_epoch_millis
 from ..functions.plan import materialize
 from ..schemas import KLINE_PAYLOAD_DDL
 
@@ -39,7 +41,8 @@ def classify_klines(messages: DataFrame) -> DataFrame:
     """Every message with its tick columns and a ``reject_reason`` (null for ticks).
 
     Output: ``message_id, publish_time, symbol, open, close, high, low,
-    volume, event_time, reject_reason``. Tick columns are null on rejects.
+    volume, event_time, quote_volume, reject_reason``. Tick columns are null on
+    rejects; ``quote_volume`` is also null on ticks without a usable ``q``.
     """
     text = F.col("data").cast("string")
     parsed = materialize(messages, ["message_id", "publish_time"],
@@ -47,10 +50,12 @@ def classify_klines(messages: DataFrame) -> DataFrame:
                          _j=F.when(single_json(text), F.from_json(text, KLINE_PAYLOAD_DDL, _JSON_OPTIONS)))
     k = F.col("_j.k")
     fields = {name: k.getField(name) for name in ("t", "s", "o", "c", "h", "l", "v")}
+    fields["s"] = json_string(fields["s"])
     values = parsed.select("message_id", "publish_time", "_utf8", "_j",
                            *[c.alias(f"_{n}") for n, c in fields.items()],
                            *[finite_decimal(fields[src]).alias(out) for src, out in PRICE_FIELDS.items()],
-                           whole_epoch_millis(fields["t"]).alias("event_time"))
+                           whole_epoch_millis(fields["t"]).alias("event_time"),
+                           finite_decimal(k.getField("q")).alias("quote_volume"))
 
     any_missing = F.col("_s") == ""
     for name in fields:
@@ -70,7 +75,7 @@ def classify_klines(messages: DataFrame) -> DataFrame:
               .when(any_missing, "missing_field")
               .when(any_bad_number, "bad_number"))
     tick_cols = {"symbol": F.col("_s"), **{c: F.col(c) for c in PRICE_FIELDS.values()},
-                 "event_time": F.col("event_time")}
+                 "event_time": F.col("event_time"), "quote_volume": F.col("quote_volume")}
     ok = reason.isNull()
     classified = values.select("message_id", "publish_time", reason.alias("reject_reason"),
                                *[F.when(ok, c).alias(n) for n, c in tick_cols.items()])
@@ -83,10 +88,9 @@ def classify_klines(messages: DataFrame) -> DataFrame:
 TICK_COLUMNS = ["message_id", "symbol", "open", "close", "high", "low", "volume", "event_time"]
 
 
-def ticks_from(classified: DataFrame, keep_publish_time: bool = False) -> DataFrame:
-    """The tick rows of :func:`classify_klines`."""
-    cols = TICK_COLUMNS + (["publish_time"] if keep_publish_time else [])
-    return classified.where(F.col("reject_reason").isNull()).select(*cols)
+def ticks_from(classified: DataFrame, *extra: str) -> DataFrame:
+    """The tick rows of :func:`classify_klines`, with ``extra`` columns of it."""
+    return classified.where(F.col("reject_reason").isNull()).select(*TICK_COLUMNS, *extra)
 
 
 def rejects_from(classified: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ object or empty, as in quota notes), ``bad_price``, ``bad_volume``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import digits_long, finite_decimal, iso_date, single_json
+from ..functions.parsing import digits_long, finite_decimal, iso_date, json_string, single_json
 from ..functions.plan import materialize
 from ..schemas import QUOTE_BODY_DDL
 
@@ -32,13 +34,14 @@ def classify_quotes(responses: DataFrame) -> DataFrame:
     df = materialize(responses, ["response_id", "symbol", "fetched_at", "body"],
                      _j=F.when(single_json("body"), F.from_json("body", QUOTE_BODY_DDL, _JSON_OPTIONS)))
     quote = F.col("_j").getField("Global Quote")
-    raw = {name: quote.getField(name) for name in ("05. price", "06. volume", "07. latest trading day")}
+    found = {name: quote.getField(name) for name in ("05. price", "06. volume", "07. latest trading day")}
+    raw = {name: json_string(value) for name, value in found.items()}
     price = finite_decimal(raw["05. price"])
     volume = digits_long(raw["06. volume"])
     day = iso_date(raw["07. latest trading day"])
     is_object = F.col("_j").isNotNull() & (
         F.col("_j._corrupt").isNull() | F.json_object_keys("body").isNotNull())
-    all_absent = raw["05. price"].isNull() & raw["06. volume"].isNull() & raw["07. latest trading day"].isNull()
+    all_absent = reduce(Column.__and__, [value.isNull() for value in found.values()])
     empty_quote = F.coalesce(F.size(F.json_object_keys(F.get_json_object("body", "$['Global Quote']"))),
                              F.lit(0)) == 0
     reason = (F.when(~is_object, "bad_json")
@@ -52,18 +55,28 @@ def classify_quotes(responses: DataFrame) -> DataFrame:
     return materialize(out, ["response_id", "symbol", "fetched_at"], **{c: F.col(c) for c in cols})
 
 
-def parse_quotes(responses: DataFrame) -> DataFrame:
-    """``response_id, symbol, price, volume, timestamp`` per accepted response row."""
-    return (classify_quotes(responses).where(F.col("reject_reason").isNull())
+def quotes_from(classified: DataFrame) -> DataFrame:
+    """The quotes of :func:`classify_quotes`: response_id, symbol, price, volume, timestamp."""
+    return (classified.where(F.col("reject_reason").isNull())
             .select("response_id", "symbol", "price", "volume", "timestamp"))
 
 
-def quote_rejects(responses: DataFrame) -> DataFrame:
-    """``response_id, symbol, reason`` per rejected response row."""
-    return (classify_quotes(responses).where(F.col("reject_reason").isNotNull())
+def rejects_from(classified: DataFrame) -> DataFrame:
+    """The rejects of :func:`classify_quotes`: response_id, symbol, reason."""
+    return (classified.where(F.col("reject_reason").isNotNull())
             .select("response_id", "symbol", F.col("reject_reason").alias("reason")))
 
 
+def parse_quotes(responses: DataFrame) -> DataFrame:
+    """One quote per accepted response row."""
+    return quotes_from(classify_quotes(responses))
+
+
+def quote_rejects(responses: DataFrame) -> DataFrame:
+    """One row per rejected response row, with its reason."""
+    return rejects_from(classify_quotes(responses))
+
+
 def daily_quotes(responses: DataFrame) -> DataFrame:
     """Per symbol and trading day: the number of quotes fetched, and the price
     and volume of the latest fetch (ties to the largest response id)."""

@@ -158,3 +158,34 @@ def bar_gaps(bars: DataFrame, bar_minutes: int = 5) -> DataFrame:
     expected = (F.floor(span / step) + 1).cast("long")
     return agg.select("symbol", "first_window", "last_window", "n_windows",
                       expected.alias("n_expected"), (expected - F.col("n_windows")).alias("n_missing"))
+
+
+def price_indicators(bars: DataFrame, average: int = 20, strength: int = 14) -> DataFrame:
+    """Moving average, price bands and relative strength at every stored window.
+
+    A symbol's copies of a window are one point, with their mean close as its price;
+    points without a price are left out and gaps in time are ignored. The bands lie two
+    standard deviations from the average. Relative strength is the share of rises in the
+    last ``strength`` changes, in percent, and 50 when the price stood still. Columns are
+    null until enough points exist.
+
+    Copies merge before the shuffle, so a window partition holds one small row per
+    symbol and five minutes.
+    """
+    points = (bars.groupBy("symbol", "window_start").agg(F.avg("close_price").alias("price"))
+              .where(F.col("price").isNotNull()))
+    by_time = Window.partitionBy("symbol").orderBy("window_start")
+    recent, changes = by_time.rowsBetween(1 - average, 0), by_time.rowsBetween(1 - strength, 0)
+    points = points.withColumn("n", F.row_number().over(by_time)) \
+        .withColumn("change", F.col("price") - F.lag("price").over(by_time))
+    rises = F.sum(F.greatest("change", F.lit(0.0))).over(changes)
+    falls = F.sum(F.greatest(-F.col("change"), F.lit(0.0))).over(changes)
+    points = points.select("*", F.avg("price").over(recent).alias("mean"), F.stddev_pop("price").over(recent).alias("spread"),
+                           rises.alias("rises"), falls.alias("falls"))
+    full = F.col("n") >= average
+    moved = F.col("rises") + F.col("falls")
+    return points.select(
+        "symbol", "window_start", "price", F.when(full, F.col("mean")).alias("sma_20"),
+        F.when(full, F.col("mean") + 2 * F.col("spread")).alias("upper_band"),
+        F.when(full, F.col("mean") - 2 * F.col("spread")).alias("lower_band"),
+        F.when(F.col("n") > strength, F.when(moved == 0, 50.0).otherwise(F.try_divide(100 * F.col("rises"), moved))).alias("rsi_14"))

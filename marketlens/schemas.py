@@ -14,12 +14,13 @@ MESSAGE = T.StructType([
     T.StructField("data", T.BinaryType()),
 ])
 
-#: The seven kline keys the tick parser reads. Only lower-case names are
-#: declared because the payload also carries upper-case keys (``T`` is the
-#: close time) and field matching is case-sensitive.
+#: The kline keys the tick parser reads: seven that a tick needs and the quote
+#: volume ``q``. Only lower-case names are declared because the payload also
+#: carries upper-case keys (``T`` is the close time) and field matching is
+#: case-sensitive. ``s`` is a VARIANT, which tells text from other JSON types.
 KLINE_PAYLOAD_DDL = (
-    "k STRUCT<t: STRING, s: STRING, o: STRING, c: STRING, h: STRING, "
-    "l: STRING, v: STRING>, _corrupt STRING"
+    "k STRUCT<t: STRING, s: VARIANT, o: STRING, c: STRING, h: STRING, "
+    "l: STRING, v: STRING, q: STRING>, _corrupt STRING"
 )
 
 TICK = T.StructType([
@@ -47,6 +48,15 @@ BARS = T.StructType([
 ])
 BARS_REQUIRED = ("symbol", "window_start", "window_end")
 
+#: Bars that closed far from the symbol's previous one.
+ALERTS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("close_price", T.DoubleType()),
+    T.StructField("previous_close", T.DoubleType()),
+    T.StructField("change_pct", T.DoubleType()),
+])
+
 ROLLUP = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("minute", T.TimestampType()),
@@ -104,6 +114,15 @@ QUOTE = T.StructType([
     T.StructField("timestamp", T.DateType()),
 ])
 
+#: The fields of a message on the stock topic, and the columns of the table it fills.
+STOCK = T.StructType(QUOTE.fields[1:])
+
+#: When each stored article was fetched.
+NEWS_FETCH = T.StructType([
+    T.StructField("news_id", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
 QUOTE_REQUIRED = ("response_id", "symbol", "timestamp")
 
 LEXICON = T.StructType([
@@ -116,12 +135,13 @@ LEXICON = T.StructType([
 FEED_ARTICLE_DDL = (
     "STRUCT<title: STRING, url: STRING, time_published: STRING, summary: STRING, source: STRING, "
     "overall_sentiment_score: STRING, overall_sentiment_label: STRING, "
-    "ticker_sentiment: ARRAY<STRUCT<ticker: STRING, relevance_score: STRING>>>"
+    "ticker_sentiment: ARRAY<STRUCT<ticker: STRING, relevance_score: STRING, ticker_sentiment_score: STRING>>>"
 )
 FEED_BODY_DDL = f"feed ARRAY<{FEED_ARTICLE_DDL}>, _corrupt STRING"
 
-#: The quote fields of a quote response body; names are quoted as written.
+#: The quote fields of a quote response body; names are quoted as written. They must
+#: be JSON strings, and VARIANT tells those from bare numbers.
 QUOTE_BODY_DDL = (
-    "`Global Quote` STRUCT<`05. price`: STRING, `06. volume`: STRING, "
-    "`07. latest trading day`: STRING>, _corrupt STRING"
+    "`Global Quote` STRUCT<`05. price`: VARIANT, `06. volume`: VARIANT, "
+    "`07. latest trading day`: VARIANT>, _corrupt STRING"
 )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on. UTC makes timestamp parsing and formatting
@@ -56,3 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every "
             "executor can reach")
     return path
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder's path for one run of ``job``, under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"

@@ -44,6 +44,19 @@ def read_messages(spark, path: str, fmt: str = "text", streaming: bool = True,
     return reader.load(path)
 
 
+def read_topic(spark, path: str, streaming: bool = True) -> DataFrame:
+    """A text topic (see :func:`write_messages`) as landed messages: one per line.
+
+    The message id is made of the file's name and the line, so it is the same whenever the
+    line is read again; equal lines of one file share it, as redelivered messages do. The
+    publish time is the file's.
+    """
+    lines = read_messages(spark, path, streaming=streaming)
+    return lines.select(F.sha2(F.concat_ws("/", "_metadata.file_name", "value"), 256).alias("message_id"),
+                        F.col("_metadata.file_modification_time").alias("publish_time"),
+                        F.col("value").cast("binary").alias("data"))
+
+
 def write_messages(messages: DataFrame, path: str, column: str = "message") -> None:
     """Append messages to a topic folder as text, one message per line.
 

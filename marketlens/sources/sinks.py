@@ -45,6 +45,12 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return reader.parquet(path).unionByName(reader.parquet(live_path(path)))
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, so that several outputs share one computation."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def check_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Raise :class:`TableContractError` unless ``path`` holds a table with
     exactly ``schema``'s column names and types."""

@@ -11,10 +11,13 @@ file sink's commit log makes every micro-batch land exactly once.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import schemas
 from ..operators.bars import ohlcv_bars
@@ -25,13 +28,24 @@ from ..sources.sinks import check_table, enforce_required, live_path
 from ..sources.tables import read_stream_table
 
 
+def on_time(ticks: DataFrame, lateness: str, duration: str = "5 minutes") -> DataFrame:
+    """The ticks published by ``lateness`` after their window's end.
+
+    Unlike a watermark, which moves between micro-batches only, this doesn't depend on how
+    the input is divided. ``ticks`` also hold ``publish_time``.
+    """
+    return ticks.where(F.col("publish_time") <= F.window("event_time", duration).end + F.expr(f"interval {lateness}"))
+
+
 def bar_stream(messages: DataFrame, delay: str = "7 hours", duration: str = "5 minutes",
-               shift: int = 8) -> tuple[DataFrame, DataFrame]:
+               shift: int = 8, lateness: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Bars (append mode: each window once, after the watermark passes its
     end) and kline rejects from a message stream. Ticks later than ``delay``
-    behind the newest tick are dropped."""
+    behind the newest tick are dropped, and with ``lateness`` all that were published
+    later than this after their window's end."""
     classified = classify_klines(messages)
-    ticks = ticks_from(classified).withWatermark("event_time", delay)
+    ticks = ticks_from(classified, "publish_time")
+    ticks = (on_time(ticks, lateness, duration) if lateness else ticks).withWatermark("event_time", delay)
     return ohlcv_bars(ticks, duration, shift), rejects_from(classified)
 
 
@@ -62,12 +76,13 @@ def _messages(spark: SparkSession, source, table: str, max_files_per_trigger: in
 
 def start_bar_stream(spark: SparkSession, source, bars_table: str, rejects_path: str,
                      checkpoint: str, delay: str = "7 hours", max_files_per_trigger: int | None = None,
-                     available_now: bool = False, interval: str = "60 seconds") -> list[StreamingQuery]:
+                     available_now: bool = False, interval: str = "60 seconds",
+                     lateness: str | None = None) -> list[StreamingQuery]:
     """Start the bar stream over kline messages (a landing folder or a
     streaming frame). The bars table must exist with the nine-column schema."""
     check_table(spark, bars_table, schemas.BARS)
     messages = _messages(spark, source, "kline_messages", max_files_per_trigger)
-    bars, rejects = bar_stream(messages, delay)
+    bars, rejects = bar_stream(messages, delay, lateness=lateness)
     bars = enforce_required(bars, schemas.BARS_REQUIRED)
     return [_sink(bars, live_path(bars_table), os.path.join(checkpoint, "bars"), "bars", available_now, interval),
             _sink(rejects, rejects_path, os.path.join(checkpoint, "kline_rejects"), "kline_rejects",
@@ -89,6 +104,57 @@ def start_news_stream(spark: SparkSession, source, news_table: str, rejects_path
                   available_now, interval)]
 
 
+def start_quote_stream(spark: SparkSession, messages: DataFrame, quotes_table: str, rejects_path: str, checkpoint: str,
+                       available_now: bool = False, interval: str = "60 seconds") -> list[StreamingQuery]:
+    """Append the quotes of the stock topic (``schemas.STOCK`` as JSON objects) to an existing table.
+
+    Messages of any other form go to ``rejects_path``.
+    """
+    check_table(spark, quotes_table, schemas.STOCK)
+    text = F.col("data").cast("string")
+    parsed = messages.select("message_id", "publish_time", F.from_json(text, schemas.STOCK).alias("q"))
+    whole = F.col("q").isNotNull()
+    for name in schemas.STOCK.names:
+        whole = whole & F.col(f"q.{name}").isNotNull()
+    return [_sink(parsed.where(whole).select("q.*"), live_path(quotes_table), os.path.join(checkpoint, "quotes"), "quotes",
+                  available_now, interval),
+            _sink(parsed.where(~whole).select("message_id", "publish_time", F.lit("not_quote").alias("reason")), rejects_path,
+                  os.path.join(checkpoint, "quote_rejects"), "quote_rejects", available_now, interval)]
+
+
+def price_alerts(bars: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Bars that close more than ``threshold`` percent from their symbol's previous bar.
+
+    ``bars`` is a stream in which a symbol's windows never go back in time from one micro-batch
+    to the next, as the bar stream writes them. The state is one closing price per symbol.
+    """
+    def compare(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(batches).sort_values("window_start")
+        rows["previous_close"] = rows["close_price"].shift()
+        if state.exists:
+            rows.iloc[0, rows.columns.get_loc("previous_close")] = state.get[0]
+        state.update((float(rows["close_price"].iloc[-1]),))
+        rows = rows[rows["previous_close"].notna() & (rows["previous_close"] != 0)]
+        change = 100 * (rows["close_price"] - rows["previous_close"]) / rows["previous_close"]
+        far = rows.assign(change_pct=change)[change.abs() > threshold]
+        if len(far):
+            yield far
+
+    return bars.select("symbol", "window_start", "close_price").groupBy("symbol").applyInPandasWithState(
+        compare, schemas.ALERTS, "close double", "append", GroupStateTimeout.NoTimeout)
+
+
+def start_alert_stream(spark: SparkSession, bars_table: str, alerts_table: str, checkpoint: str, threshold: float = 0.5,
+                       available_now: bool = False, interval: str = "60 seconds") -> list[StreamingQuery]:
+    """Append alerts on the bars that a bar stream writes to ``bars_table`` to an existing alerts table.
+
+    Every micro-batch takes all bars written since the last one, so none overtakes another.
+    """
+    check_table(spark, alerts_table, schemas.ALERTS)
+    bars = spark.readStream.schema(schemas.BARS).parquet(live_path(bars_table))
+    return [_sink(price_alerts(bars, threshold), live_path(alerts_table), checkpoint, "alerts", available_now, interval)]
+
+
 def start_ingest(spark: SparkSession, config: dict) -> list[StreamingQuery]:
     """Start both branches as one ingest application.
 
