@@ -13,6 +13,8 @@ partial aggregate reduces each document to one row before the only shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,6 +106,9 @@ BOOSTERS_DOWN = (
     "slight", "slightly", "somewhat", "sort of", "sorta", "sortof", "sort-of",
 )
 
+#: After "never", these words praise more ("never so good"), and "without doubt" denies nothing.
+NEVER_SO, NEVER_SO_SCALAR = ("so", "this"), 1.25
+
 #: Constants of the method: degree-word step, capitals step, negation scale,
 #: per-mark emphasis of "!" (at most four) and of "?" (two or three; 0.96 above).
 BOOSTER_STEP = 0.293
@@ -121,8 +126,9 @@ def _sign(x: Column) -> Column:
 def rule_based_sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "news_id",
                          text_col: str = "description", alpha: float = 15.0) -> DataFrame:
     """``id, compound, label`` with the rule-based heuristics: capitals,
-    degree words and negation within three preceding tokens, contrast around
-    "but", and "!"/"?" emphasis.
+    degree words (also of two words, as "kind of") and negation within three
+    preceding tokens, contrast around "but", and "!"/"?" emphasis. Each negation
+    counts, so two of them mostly cancel out.
 
     The context of each token (capitals, degree steps, negation, contrast)
     needs only the document's own token array and the small fixed word lists
@@ -145,14 +151,26 @@ def rule_based_sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "new
     rows = rows.select("_row", "_id", "_text", "_raw", "_w", cap_diff.alias("_capdiff"),
                        F.transform("_w", F.lower).alias("_low"))
     capdiff = F.col("_capdiff")
-    step = F.transform("_low", lambda w: F.coalesce(F.try_element_at(boost, w), F.lit(0.0)))
+    step = F.transform("_low", lambda w, i: F.coalesce(
+        F.try_element_at(boost, w), F.try_element_at(boost, F.concat(F.coalesce(F.get("_low", i - 1), F.lit("")), F.lit(" "), w)),
+        F.lit(0.0)))
     loud = F.transform("_w", is_caps)
     # A degree word written in capitals (in mixed-case text) pushes harder.
     step = F.zip_with(step, loud, lambda st, c: F.when((st != 0) & capdiff & c, st + _sign(st) * CAPS_STEP)
                       .otherwise(st))
-    neg = F.transform("_low", lambda w: F.array_contains(negs, w))
+
+    def negation(distance: int) -> Column:
+        """By what each token multiplies the valence of the word ``distance`` tokens on."""
+        def factor(w, i):
+            between = [F.coalesce(F.get("_low", i + k), F.lit("")) for k in range(1, distance)]
+            so = reduce(Column.__or__, [b.isin(*NEVER_SO) for b in between], F.lit(False))
+            doubt = reduce(Column.__or__, [b == "doubt" for b in between], F.lit(False))
+            return (F.when((w == "never") & so, F.lit(NEVER_SO_SCALAR)).when((w == "without") & doubt, F.lit(1.0))
+                    .when(F.array_contains(negs, w), F.lit(NEGATION_SCALAR)).otherwise(F.lit(1.0)))
+        return F.transform("_low", factor)
+
     rows = rows.select("_row", "_id", "_text", "_raw", "_low", capdiff.alias("_capdiff"),
-                       step.alias("_step"), loud.alias("_loud"), neg.alias("_neg"))
+                       step.alias("_step"), loud.alias("_loud"), *[negation(k).alias(f"_neg{k}") for k in (1, 2, 3)])
     n = F.size("_low")
 
     def shifted(col, k, fill):
@@ -160,10 +178,13 @@ def rule_based_sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "new
         return F.slice(F.concat(F.array_repeat(fill, k), F.col(col)), 1, n)
 
     zipped = F.arrays_zip(
-        F.transform("_raw", F.lower).alias("tok"), F.col("_low").alias("stripped"),
+        F.transform("_raw", F.lower).alias("tok"),
+        # In "kind of" the first word is no praise.
+        F.transform("_low", lambda w, i: F.when((w == "kind") & (F.get("_low", i + 1) == "of"), F.lit("kind of")).otherwise(w))
+        .alias("stripped"),
         F.col("_loud").alias("loud"),
         *[shifted("_step", k, F.lit(0.0)).alias(f"s{k}") for k in (1, 2, 3)],
-        *[shifted("_neg", k, F.lit(False)).alias(f"n{k}") for k in (1, 2, 3)])
+        *[shifted(f"_neg{k}", k, F.lit(1.0)).alias(f"n{k}") for k in (1, 2, 3)])
     bangs = F.least(F.char_length("_text") - F.char_length(F.replace("_text", F.lit("!"), F.lit(""))), F.lit(4))
     qs = F.char_length("_text") - F.char_length(F.replace("_text", F.lit("?"), F.lit("")))
     q_emph = F.when(qs > 3, F.lit(QUESTION_MAX)).when(qs > 1, qs * QUESTION_STEP).otherwise(F.lit(0.0))
@@ -172,17 +193,18 @@ def rule_based_sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "new
                            F.posexplode_outer(zipped).alias("_pos", "c"))
     caps = F.when(F.col("_capdiff") & F.col("c.loud"), F.lit(CAPS_STEP)).otherwise(F.lit(0.0))
     adj = caps + F.col("c.s1") + F.col("c.s2") * 0.95 + F.col("c.s3") * 0.9
-    negated = F.col("c.n1") | F.col("c.n2") | F.col("c.n3")
+    negated = F.col("c.n1") * F.col("c.n2") * F.col("c.n3")
     pos = F.col("_pos") + 1
     contrast = (F.when(F.col("_but") == 0, 1.0).when(pos < F.col("_but"), 0.5)
                 .when(pos > F.col("_but"), 1.5).otherwise(1.0))
-    exploded = exploded.select("_row", "_id", "_emph", F.col("c.tok").alias("tok"),
+    tok = F.when(F.col("c.stripped") != "kind of", F.col("c.tok"))
+    exploded = exploded.select("_row", "_id", "_emph", tok.alias("tok"),
                                F.col("c.stripped").alias("stripped"), adj.alias("adj"),
-                               F.coalesce(negated, F.lit(False)).alias("neg"), contrast.alias("contrast"))
+                               negated.alias("neg"), contrast.alias("contrast"))
     matched = _match(exploded, lexicon_table(lexicon))
     base = F.col("v")
     v = (base + _sign(base) * F.col("adj"))
-    v = F.when(F.col("neg"), v * NEGATION_SCALAR).otherwise(v) * F.col("contrast")
+    v = v * F.col("neg") * F.col("contrast")
     per_row = matched.groupBy("_row", "_id").agg(F.sum(F.when(base.isNotNull(), v)).alias("s"),
                                                  F.count("v").alias("n"), F.first("_emph").alias("emph"))
     s_ = F.col("s")

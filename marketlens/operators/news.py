@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import compact_seconds_time, finite_decimal, single_json
 from ..functions.plan import materialize
-from ..schemas import NEWS_COLUMNS
+from ..schemas import NEWS_COLUMNS, NEWS_RECORD_FIELDS
 
 #: Stored publication times carry this wall-clock shift, in hours.
 STORED_SHIFT_HOURS = 8
@@ -40,16 +40,28 @@ def news_id(symbol: Column, url: Column, time_published: Column, fetched_at: Col
     return F.sha2(F.concat_ws("|", *parts), 256)
 
 
+def _repeated_keys(text: Column) -> Column:
+    """The elements of an array in which an object repeats a key, which VARIANT refuses.
+
+    Such an object is read by its record fields, the last value of each.
+    """
+    fields = ", ".join(f"{name} STRING" for name in NEWS_RECORD_FIELDS)
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.transform(F.from_json(text, "array<string>", options), lambda e: F.coalesce(
+        F.try_parse_json(e), F.try_parse_json(F.to_json(F.from_json(e, fields, options))), F.parse_json(F.lit("null"))))
+
+
 def classify_news_messages(messages: DataFrame) -> DataFrame:
     """Message rows with the parsed array and a message-level reason."""
     text = F.col("data").cast("string")
     utf8 = F.is_valid_utf8(text)
-    df = materialize(messages, ["message_id", "publish_time"],
+    df = materialize(messages, ["message_id", "publish_time", "data"],
                      _v=F.try_parse_json(F.when(utf8 & single_json(text), text)), _utf8=utf8)
     df = materialize(df, ["message_id", "publish_time", "_v", "_utf8"],
-                     elements=F.try_variant_get("_v", "$", "array<variant>"))
+                     elements=F.when(F.col("_v").isNotNull(), F.try_variant_get("_v", "$", "array<variant>"))
+                     .when(F.col("_utf8") & single_json(text), _repeated_keys(text)))
     reason = (F.when(~F.col("_utf8"), "bad_utf8")
-              .when(F.col("_v").isNull(), "bad_json")
+              .when(F.col("_v").isNull() & F.col("elements").isNull(), "bad_json")
               .when(F.col("elements").isNull(), "not_array"))
     return df.select("message_id", "publish_time", "elements", reason.alias("message_reason"))
 

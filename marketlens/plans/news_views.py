@@ -108,17 +108,20 @@ def sentiment_timeline(filtered: DataFrame, label_col: str, score_col: str) -> D
 def news_summary(filtered: DataFrame) -> DataFrame:
     """One row: count, mean provider score (0.0 with no rows), the most
     frequent provider and model labels (ties to the smallest, ``N/A`` when
-    none) and the latest publication time."""
+    none) and the latest publication time. Labels are counted as groups, so no
+    task holds all of them."""
+    def most_common(column: str) -> Column:
+        counts = filtered.where(F.col(column).isNotNull()).groupBy(column).agg((-F.count("*")).alias("n"))
+        return F.coalesce(counts.agg(F.min(F.struct("n", column)).getField(column)).scalar(), F.lit("N/A"))
+
     n = F.count(F.lit(1))
-    return filtered.agg(
+    totals = filtered.agg(
         n.alias("total_articles"),
-        F.when(n == 0, F.lit(0.0)).otherwise(F.avg("alphavantage_sentiment_score"))
-        .alias("avg_alphavantage_score"),
-        F.coalesce(F.mode("alphavantage_sentiment", deterministic=True), F.lit("N/A"))
-        .alias("most_common_alphavantage_sentiment"),
-        F.coalesce(F.mode("finbert_sentiment", deterministic=True), F.lit("N/A"))
-        .alias("most_common_finbert_sentiment"),
+        F.when(n == 0, F.lit(0.0)).otherwise(F.avg("alphavantage_sentiment_score")).alias("avg_alphavantage_score"),
         F.max("published_at").alias("latest_article_time"))
+    return totals.select("total_articles", "avg_alphavantage_score",
+                         most_common("alphavantage_sentiment").alias("most_common_alphavantage_sentiment"),
+                         most_common("finbert_sentiment").alias("most_common_finbert_sentiment"), "latest_article_time")
 
 
 def model_provider_agreement(news: DataFrame) -> DataFrame:
