@@ -12,7 +12,7 @@ from ..plans.timeframe import as_of_column
 from ..session import run_folder
 from ..sources.sinks import stored
 from ..sources.tables import read_table
-from .studies import FIRST_FETCHED_SQL
+from .studies import FIRST_FETCHED_CTE
 
 MODEL, PROVIDER = "finbert_sentiment", "alphavantage_sentiment"
 
@@ -84,4 +84,4 @@ def news_dedup_view(spark: SparkSession, base_dir: str, hours: int = 24, out_dir
 
 # DuckDB statement of the same result ---------------------------------------
 
-NEWS_DEDUP_VIEW_SQL = FIRST_FETCHED_SQL + "SELECT * FROM kept"
+NEWS_DEDUP_VIEW_SQL = FIRST_FETCHED_CTE + "SELECT * FROM kept"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.quotes import daily_quotes
+from ..operators.quotes import daily_quotes as _daily_quotes
 from ..plans import news_and_quotes as nq
 from ..plans.prices import price_indicators as _indicators
 from ..sources.tables import read_table
@@ -12,7 +12,7 @@ from .ingest import DAILY_QUOTES_SQL
 
 
 def _daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_quotes(read_table(spark, base_dir, "quote_responses", cpu_bound=True))
+    return _daily_quotes(read_table(spark, base_dir, "quote_responses", cpu_bound=True))
 
 
 def price_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ FROM j WHERE n = 1 AND abs(change_pct) > 2
 """
 
 #: Every article once per symbol, as first fetched, as a common table ``kept``.
-FIRST_FETCHED_SQL = """
+FIRST_FETCHED_CTE = """
 WITH fetched AS (
   SELECT news_id, min(fetched_at) AS f FROM news_fetches GROUP BY ALL
 ), once AS (
@@ -77,7 +77,7 @@ WITH fetched AS (
 )
 """
 
-SENTIMENT_BACKTEST_SQL = FIRST_FETCHED_SQL + ", daily AS (" + DAILY_QUOTES_SQL + """
+SENTIMENT_BACKTEST_SQL = FIRST_FETCHED_CTE + ", daily AS (" + DAILY_QUOTES_SQL + """
 ), a AS (
   SELECT symbol, (timezone('UTC', published_at) - INTERVAL 8 HOUR)::DATE AS day, finbert_sentiment AS m, alphavantage_sentiment AS p
   FROM kept WHERE published_at IS NOT NULL

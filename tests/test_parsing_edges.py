@@ -200,10 +200,11 @@ def test_feed_with_oddly_shaped_elements_still_flattens(spark):
 def test_quote_shapes(spark):
     # Quote bodies made up for the test.
     bodies = [json.dumps({"Global Quote": "x"}), json.dumps({"Global Quote": {"01. symbol": "A"}}),
-              json.dumps({"Global Quote": {"05. price": 12.5, "06. volume": "7",
-                                           "07. latest trading day": "2024-02-29"}}), "[1, 2]"]
+              json.dumps({"Global Quote": {"05. price": "12.5", "06. volume": "7",
+                                           "07. latest trading day": "2024-02-29"}}), "[1, 2]",
+              json.dumps({"Global Quote": {"05. price": 12.5, "06. volume": "7", "07. latest trading day": "2024-02-29"}})]
     rows = [(i, "AAA", dt.datetime(2024, 1, 2), b) for i, b in enumerate(bodies)]
     out = {r["response_id"]: r for r in quotes.classify_quotes(spark.createDataFrame(rows, schemas.QUOTE_RESPONSE))
            .collect()}
-    assert [out[i]["reject_reason"] for i in range(4)] == ["no_quote", "bad_price", None, "bad_json"]
+    assert [out[i]["reject_reason"] for i in range(5)] == ["no_quote", "bad_price", None, "bad_json", "bad_price"]
     assert out[2]["price"] == 12.5 and out[2]["timestamp"] == dt.date(2024, 2, 29)

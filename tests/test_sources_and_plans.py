@@ -11,6 +11,7 @@ from marketlens import schemas
 from marketlens.jobs import klines as kjobs
 from marketlens.jobs import views
 from marketlens.operators import feed
+from marketlens.operators.klines import parse_klines
 from marketlens.sources.messages import read_feed_files, read_messages, write_messages
 from marketlens.sources.sinks import append_bars, create_table
 from marketlens.sources.tables import read_table
@@ -69,7 +70,7 @@ def test_top_two_per_symbol_is_limited_before_the_shuffle(spark, sf_small):
 
 
 def test_parse_reads_only_needed_columns(spark, sf_small):
-    df = kjobs.parse_klines(spark, sf_small).select("symbol", F.col("close"))
+    df = parse_klines(read_table(spark, sf_small, "kline_messages")).select("symbol", F.col("close"))
     assert "ReadSchema: struct<data:binary>" in _plan(df)
 
 
