@@ -1,9 +1,10 @@
-"""Document fingerprints that keep a fixed fraction of all shingle hashes.
+"""Document fingerprints made of shingle hashes.
 
 A sketch holds every hash of a text's word shingles that lies in the lowest
-``1 / scale`` of the hash range. Its size follows the text's length, so the overlap
-of two sketches estimates how much of a short text a long one contains, and the
-union of two sketches is the sketch of both texts.
+``1 / scale`` of the hash range. With a scale of 1 it holds them all, and the overlap
+of two sketches says how much of a short text a long one contains. Larger scales save
+space and give estimates, which are poor for texts of few shingles. The union of two
+sketches is the sketch of both texts.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 from .text import filled
 
 
-def with_sketch(df: DataFrame, text: str, name: str, shingle: int = 5, scale: int = 8) -> DataFrame:
+def with_sketch(df: DataFrame, text: str, name: str, shingle: int = 5, scale: int = 1) -> DataFrame:
     """Add ``name``: the sorted hashes that a text keeps, as an array of longs.
 
     Words are split at each space, tab and line break; fewer words than a shingle holds
     make one shingle. A text none of whose hashes is low enough keeps its lowest one, so
-    short texts stay comparable; an empty text has an empty sketch.
+    copies of short texts stay comparable; an empty text has an empty sketch.
     """
     limit = -(1 << 63) + (1 << 64) // scale - 1
     after = ", ".join(f"get({name}, i + {n})" for n in range(1, shingle))
@@ -76,7 +77,7 @@ def with_next(df: DataFrame, id_col: str, columns: list[str], ranges: int) -> Da
 
 
 def edit_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      shingle: int = 5, scale: int = 8, ranges: int | None = None) -> DataFrame:
+                      shingle: int = 5, scale: int = 1, ranges: int | None = None) -> DataFrame:
     """Fingerprints of each text, of an edited version of it, and their likeness.
 
     The edited text has its last half (rounded down, in code points) replaced by as many
@@ -88,13 +89,14 @@ def edit_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text's shingles found in the other one).
     """
     ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = with_sketch(docs.select(F.col(id_col).cast("long").alias("doc_id"), filled(text_col).alias("text")),
-                       "text", "sketch", shingle, scale)
-    rows = (with_next(rows, "doc_id", ["text", "sketch"], ranges)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), filled(text_col).alias("text"))
+    # Sketches are larger than their texts, so they are made after the rows have moved.
+    rows = (with_next(rows, "doc_id", ["text"], ranges)
             .withColumn("n_chars", F.char_length("text").cast("long"))
             .withColumn("edited", F.expr(
                 "concat(left(text, cast(n_chars - n_chars div 2 as int)), left(next_text, cast(n_chars div 2 as int)))")))
-    rows = with_sketch(rows, "edited", "edited_sketch", shingle, scale)
+    for text, sketch in (("text", "sketch"), ("next_text", "next_sketch"), ("edited", "edited_sketch")):
+        rows = with_sketch(rows, text, sketch, shingle, scale)
     return rows.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         as_text("sketch").alias("fingerprint"), as_text("edited_sketch").alias("edited_fingerprint"),
