@@ -59,9 +59,12 @@ def with_next(df: DataFrame, id_col: str, columns: list[str], ranges: int) -> Da
     identifier follow each other in an arbitrary order; null counts as the lowest.
     """
     key = F.coalesce(F.col(id_col), F.lit(-(1 << 63)))
-    shares = [i / ranges for i in range(1, ranges)] + [1.0]
-    ends = df.agg(F.percentile_approx(key, shares, 10 * ranges)).first()[0]
-    ends = sorted(set(ends or []))
+    shares = [i / ranges for i in range(1, ranges)] or [1.0]
+    cuts = df.agg(F.percentile_approx(key, shares, 10 * ranges)).first()[0]
+    # Percentiles are rounded to doubles, so they only say where to cut; each range ends at its largest identifier.
+    cuts = F.array(*map(F.lit, sorted(set(cuts or [0]))))
+    part = F.size(F.filter(cuts, lambda cut: cut < key))
+    ends = sorted(row.end for row in df.groupBy(part.alias("part")).agg(F.max(key).alias("end")).collect())
     if not ends:
         return df.select("*", *(F.col(c).alias(f"next_{c}") for c in columns))
     bounds = F.array(*map(F.lit, ends))
