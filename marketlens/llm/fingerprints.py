@@ -18,16 +18,16 @@ from .text import filled
 def with_sketch(df: DataFrame, text: str, name: str, shingle: int = 5, scale: int = 1) -> DataFrame:
     """Add ``name``: the sorted hashes that a text keeps, as an array of longs.
 
-    Words are split at each space, tab and line break; fewer words than a shingle holds
-    make one shingle. A text none of whose hashes is low enough keeps its lowest one, so
-    copies of short texts stay comparable; an empty text has an empty sketch.
+    Words are what stands between spaces, tabs and line breaks, however many; fewer words
+    than a shingle holds make one shingle. A text none of whose hashes is low enough keeps its lowest one, so
+    copies of short texts stay comparable; a text without words has an empty sketch.
     """
     limit = -(1 << 63) + (1 << 64) // scale - 1
     after = ", ".join(f"get({name}, i + {n})" for n in range(1, shingle))
-    return (df.withColumn(name, F.split(F.replace(F.replace(F.replace(
-                text, F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " "))
+    return (df.withColumn(name, F.array_remove(F.split(F.replace(F.replace(F.replace(
+                text, F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " "), ""))
             .withColumn(name, F.expr(
-                f"if({text} = '', array(), transform(if(size({name}) < {shingle}, array(array_join({name}, ' ')), {name}), "
+                f"if(size({name}) = 0, array(), transform(if(size({name}) < {shingle}, array(array_join({name}, ' ')), {name}), "
                 f"(w, i) -> if(i = 0 or i <= size({name}) - {shingle}, xxhash64({', '.join(filter(None, ['w', after]))}), null)))"))
             .withColumn(name, F.expr(f"struct(filter({name}, h -> h <= {limit}) as low, array_min({name}) as lowest)"))
             .withColumn(name, F.expr(
