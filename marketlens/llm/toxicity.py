@@ -27,8 +27,15 @@ from pyspark.sql import functions as F
 from .labelled import fold, training_texts
 from .text import filled
 
-#: Symbols: 0 ends a word, 1 to 26 are letters without accents, then digits, other letters and other marks.
+#: Symbols: 0 ends a word, 1 to 26 are letters without accents, then digits, other letters of Latin-1 and other marks.
+#: Letters of other scripts are spread over the symbols 1 to 26.
 DIGIT, LETTER, MARK, SYMBOLS = 27, 28, 29, 32
+#: Characters that are left out (accents written apart, invisible ones), and those not looked up yet.
+NOTHING, UNKNOWN = 254, 255
+#: Small letters that pass for a letter from a to z, and that letter.
+LOOKALIKES = dict(zip("авекмнорстухѕіјһԁԛԝαβεικνορτυχγωıłøđħŧɡɑ", "abekmhopctyxsijhdqwabeikvoptuxywilodhtga"))
+#: Between these code points, and from the third on, scripts have so many letters that one takes two symbols.
+WIDE = 0x2E80, 0xFB00, 0x20000
 ENDS = " \t\r\n\f\v.,;:!?()[]{}\"|/"
 #: Subsequences: the places of the second to fourth symbol after the first, and the weight of each gap.
 PLACES = list(combinations(range(1, 6), 3))
@@ -39,13 +46,27 @@ BLOCK = 1 << 20
 
 def _symbol(code: int) -> int:
     char = chr(code)
-    base = unicodedata.normalize("NFD", char.lower())[0]
-    if char in ENDS or char == "\xa0":
+    kind = unicodedata.category(char)
+    if char in ENDS or char.isspace():
         return 0
-    return ord(base) - 96 if "a" <= base <= "z" else DIGIT if char.isdigit() else LETTER if char.isalpha() else MARK
-
-
-TABLE = np.array([_symbol(i) for i in range(256)], np.uint8)
+    if unicodedata.combining(char) or kind == "Cf":
+        return NOTHING
+    parts = unicodedata.normalize("NFKD", char.lower())
+    base = parts[0] if len(parts) == 1 or parts[0] < "\u1100" else char
+    base = LOOKALIKES.get(base, base)
+    if "a" <= base <= "z":
+        return ord(base) - 96
+    if char.isdigit():
+        return DIGIT
+    if code < 256:
+        return LETTER if char.isalpha() else MARK
+    if kind[0] in "LM":
+        return 1 + ord(base) % 26
+    return MARK if char in "‘’‐‑" else 0
+
+
+#: The symbol of every code point, filled in as characters occur.
+TABLE = np.full(0x110000, UNKNOWN, np.uint8)
 
 
 def symbols(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -54,12 +75,25 @@ def symbols(text: str) -> tuple[np.ndarray, np.ndarray]:
     Ends between single letters are left out, so a word that is spelt with spaces or dots
     between its letters reads as one word.
     """
-    s = np.concatenate(([0], TABLE[np.frombuffer(text.encode("latin-1", "replace"), np.uint8)], [0, 0, 0, 0, 0, 0])).astype(np.uint8)
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    s = TABLE[codes]
+    if (s == UNKNOWN).any():
+        for code in np.unique(codes[s == UNKNOWN]).tolist():
+            TABLE[code] = _symbol(code)
+        s = TABLE[codes]
+    place = np.arange(-1, len(s) + 6)
+    s = np.concatenate(([0], s, [0, 0, 0, 0, 0, 0])).astype(np.uint8)
+    wide = np.flatnonzero(((codes >= WIDE[0]) & (codes < WIDE[1]) | (codes >= WIDE[2])) & (s[1:-6] > 0) & (s[1:-6] <= 26)) + 1
+    if len(wide):
+        s = np.insert(s, wide + 1, 1 + codes[wide - 1] // 26 % 26)
+        place = np.insert(place, wide + 1, place[wide])
+    if (s == NOTHING).any():
+        s, place = s[s != NOTHING], place[s != NOTHING]
     end = s == 0
     spread = np.zeros(len(s), bool)
     spread[2:-2] = end[2:-2] & end[:-4] & end[4:] & ~end[1:-3] & ~end[3:-1]
     kept = np.flatnonzero(~spread)
-    return s[kept], kept - 1
+    return s[kept], place[kept]
 
 
 def subsequences(s: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
