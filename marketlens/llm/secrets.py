@@ -27,9 +27,9 @@ MIN_VALUE = 6
 #: Parts of a credential that are weak alone: whose it is, where it opens, and the random-looking token itself.
 PARTS = {
     "access": KINDS["access"],
-    "user": r"""(?i:user(?:name)?|client_?id|account|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""",
-    "endpoint": r"""(?i:https?|ftp|jdbc:\w+|mongodb|redis|amqps?)://[^\s"'<>]+|(?i:host|endpoint|bucket)["']?\x20*[:=]\x20*["']?[^\s"'<>]{3,}""",
-    "linked": r"(?<![A-Za-z0-9+/_-])(?!AKIA)(?=[A-Za-z+/_-]{0,63}[0-9])(?=[a-z0-9+/_-]{0,63}[A-Z])[A-Za-z0-9+/_-]{16,64}(?![A-Za-z0-9+/_-])",
+    "user": r"""(?i:user(?:name)?|client_?id|account(?:_?name)?|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""",
+    "endpoint": r"""(?i:https?|ftp|jdbc:\w+|mongodb|redis|amqps?)://[^\s"'<>]+|(?i:host|endpoint(?:_?suffix)?|bucket)["']?\x20*[:=]\x20*["']?[^\s"'<>]{3,}""",
+    "linked": r"(?<![A-Za-z0-9+/_-])(?!AKIA)(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?",
 }
 SPAN = "struct<kind:string,rank:int,start:long,end:long,found:string>"
 
