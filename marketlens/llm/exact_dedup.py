@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import ascii_lower, filled
+from .text import ascii_lower, filled, keep_decided
 
 #: What must agree for two texts to be equal: the SHA-256 digest, verified by the
 #: length and a second hash of another family.
@@ -60,6 +60,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       keep: str = "largest") -> DataFrame:
-    """``docs`` without the rows that :func:`exact_groups` drops; all columns stay as they are."""
-    gone = exact_groups(docs, id_col, text_col, keep).where("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(gone.distinct(), id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts; all columns stay as they are.
+
+    It is a row that :func:`exact_groups` keeps. Identifiers may be null or repeat.
+    """
+    groups = exact_groups(docs, id_col, text_col, keep).select("doc_id", F.col("text_sha256").alias("digest"), "kept")
+    return keep_decided(docs, id_col, F.sha2(ascii_lower(filled(text_col)), 256), groups)

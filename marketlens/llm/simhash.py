@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from .components import connected_components
-from .text import LOWER_BYTES, filled
+from .text import LOWER_BYTES, filled, keep_decided
 
 SEED = 42
 SEGMENTS, WIDTH = 16, 4
@@ -51,15 +51,16 @@ def fingerprint(text: str, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """(doc_id, bits): every document's fingerprint as a signed 64-bit number."""
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), filled(text_col).alias("text"))
+    """(doc_id, digest, bits): the SHA-256 digest of every text, and its fingerprint as a signed 64-bit number."""
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), filled(text_col).alias("text"),
+                       F.sha2(filled(text_col), 256).alias("digest"))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column("text")), np.uint64, batch.num_rows)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("digest"), pa.array(bits.view(np.int64))], ["doc_id", "digest", "bits"])
 
-    return rows.mapInArrow(of, "doc_id long, bits long")
+    return rows.mapInArrow(of, "doc_id long, digest string, bits long")
 
 
 def segment_counts(bits: Column) -> Column:
@@ -99,23 +100,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     empty result. Equal fingerprints are joined as one node, and the answer returns to
     the documents by (fingerprint, run), so no group of copies meets in one task.
     """
+    return _components(docs, id_col, text_col, shingle, max_bits, runs).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
+
+
+def _components(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int, runs: int = 256) -> DataFrame:
+    """(doc_id, digest, bits, first): ``first`` has the doc_id and digest of the component's first row, null ids last."""
     checkpoint_root(docs.sparkSession)
     rows = (fingerprints(docs, id_col, text_col, shingle)
             .withColumn("run", F.pmod(F.hash("doc_id"), F.lit(runs))).checkpoint())
-    entries = rows.groupBy("bits", "run").agg(F.min("doc_id").alias("first_id"))
-    nodes = entries.groupBy("bits").agg(F.min("first_id").alias("first_id")).checkpoint()
+    entries = rows.groupBy("bits", "run").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")).alias("first"))
+    nodes = entries.groupBy("bits").agg(F.min("first").alias("first")).checkpoint()
     joined = connected_components(links(nodes, max_bits)).withColumnRenamed("node", "bits")
-    roots = joined.join(nodes, "bits").groupBy("root").agg(F.min("first_id").alias("component_id"))
+    roots = joined.join(nodes, "bits").groupBy("root").agg(F.min("first").alias("of_all"))
     named = (nodes.join(joined.join(roots, "root"), "bits", "left")
-             .select("bits", F.coalesce("component_id", "first_id").alias("component_id")))
+             .select("bits", F.coalesce("of_all", "first").alias("first")))
     back = entries.select("bits", "run").join(named, "bits")
-    return rows.join(back, ["bits", "run"]).select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return rows.join(back, ["bits", "run"]).select("doc_id", "digest", "bits", "first")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document, the one of smallest id, of each component; all columns stay as they are."""
-    groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    gone = groups.where("doc_id > component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(gone.distinct(), id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row, of the smallest id, of each component; all columns stay as they are.
+
+    Identifiers may be null or repeat; null comes last.
+    """
+    groups = _components(docs, id_col, text_col, shingle, max_bits).select(
+        "doc_id", "digest", F.expr("doc_id <=> first.doc_id and digest = first.digest").alias("kept"))
+    return keep_decided(docs, id_col, F.sha2(filled(text_col), 256), groups)

@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from ..sources.tables import table_path
 
 #: Maps the bytes A-Z to a-z and leaves every other byte as it is.
@@ -31,3 +32,21 @@ def ascii_lower(text: Column) -> Column:
     """
     return (F.when(F.octet_length(text) == F.char_length(text), F.lower(text))
             .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))
+
+
+def keep_decided(docs: DataFrame, id_col: str, digest: Column, decided: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``decided`` drops; all columns stay as they are.
+
+    ``decided`` has doc_id, digest and kept for every row of ``docs``. Rows are matched by
+    identifier and ``digest`` of their text, since identifiers may be null or repeat. Of kept
+    rows that agree in both, one stays.
+    """
+    checkpoint_root(docs.sparkSession)
+    marked = (decided.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_of"))
+              .agg(F.bool_and("kept").alias("_kept"), F.count("*").alias("_n")).where("not _kept or _n > 1").checkpoint())
+    rows = docs.withColumn("_digest", digest)
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_of"))
+    result, repeated = rows.join(marked, same, "left_anti"), marked.where("_kept")
+    if not repeated.isEmpty():
+        result = result.union(rows.join(repeated, same, "left_semi").dropDuplicates([id_col, "_digest"]))
+    return result.select(*docs.columns)
