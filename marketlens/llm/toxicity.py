@@ -97,11 +97,15 @@ def symbols(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def subsequences(s: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-    """For each way of placing gaps: the subsequence that starts at every symbol, as a number, and its weight."""
+    """For each way of placing gaps: the subsequence that starts at every symbol, as a number, and its weight.
+
+    The number is 0, which never has a weight, where a word ends between the first and the last symbol.
+    """
     n = len(s) - PLACES[-1][-1]
     at = [s[i:n + i].astype(np.int32) for i in range(PLACES[-1][-1] + 1)]
+    within = {c: np.logical_and.reduce([at[i] > 0 for i in range(1, c)]) for c in range(3, len(at))}
     for a, b, c in PLACES:
-        yield ((at[0] * SYMBOLS + at[a]) * SYMBOLS + at[b]) * SYMBOLS + at[c], GAP ** (c - 3)
+        yield (((at[0] * SYMBOLS + at[a]) * SYMBOLS + at[b]) * SYMBOLS + at[c]) * within[c], GAP ** (c - 3)
 
 
 def word_features(word: str) -> dict[int, float]:
