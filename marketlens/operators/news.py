@@ -129,6 +129,22 @@ def to_news_rows(elements: DataFrame, shift: int = STORED_SHIFT_HOURS) -> DataFr
     ).select(*NEWS_COLUMNS)
 
 
+def parse_news(messages: DataFrame) -> DataFrame:
+    """Every element of the messages and every rejected message, for :func:`rows_from` and :func:`rejects_from`."""
+    return _element_fields(_elements_and_rejected_messages(messages))
+
+
+def rows_from(parsed: DataFrame) -> DataFrame:
+    """Unscored news-table rows of :func:`parse_news`."""
+    return to_news_rows(parsed.where(F.col("message_reason").isNull()))
+
+
+def rejects_from(parsed: DataFrame) -> DataFrame:
+    """``message_id, publish_time, position, reason`` of everything that gives no row."""
+    reason = F.coalesce("message_reason", "element_reason").alias("reason")
+    return parsed.select("message_id", "publish_time", "position", reason).where(F.col("reason").isNotNull())
+
+
 def news_rows(messages: DataFrame) -> DataFrame:
     """News messages to unscored news-table rows."""
     return to_news_rows(news_elements(messages))
@@ -137,7 +153,4 @@ def news_rows(messages: DataFrame) -> DataFrame:
 def news_rejects(messages: DataFrame) -> DataFrame:
     """``message_id, publish_time, position, reason`` for every rejected
     message (position null) and element."""
-    rows = _element_fields(_elements_and_rejected_messages(messages))
-    reason = F.coalesce(F.col("message_reason"), F.col("element_reason"))
-    return rows.select("message_id", "publish_time", "position", reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
+    return rejects_from(parse_news(messages))

@@ -123,6 +123,16 @@ NEWS_FETCH = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+#: What each micro-batch of an ingest branch read and rejected, and how old its newest message was.
+BATCH_LOG = T.StructType([
+    T.StructField("branch", T.StringType()),
+    T.StructField("batch", T.StringType()),
+    T.StructField("n_messages", T.LongType()),
+    T.StructField("n_rejects", T.LongType()),
+    T.StructField("newest_message", T.TimestampType()),
+    T.StructField("stored_at", T.TimestampType()),
+])
+
 QUOTE_REQUIRED = ("response_id", "symbol", "timestamp")
 
 LEXICON = T.StructType([

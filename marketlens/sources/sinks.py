@@ -5,10 +5,14 @@ as nullable, so the table contract is enforced here: a target must already
 exist with exactly the expected column names and types, and rows with a null
 in a required column fail the write before anything is committed. Creating a
 table is a separate, explicit call.
+
+Batch jobs and streams append to the same folder, so any Parquet reader sees the rows of both.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,25 +28,47 @@ def _plain(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def live_path(path: str) -> str:
-    """Where streams write the rows of the table at ``path``.
-
-    Spark's file sink keeps a log of its files, and readers of a folder with such a log
-    ignore all others. Streams therefore have a folder of their own within the table.
-    """
-    return f"{path.rstrip('/')}/live"
-
-
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty Parquet table with ``schema`` at ``path``."""
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([], schema).write.parquet(live_path(path))
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows of a stored table, those appended in batch and those that streams wrote."""
-    reader = spark.read.schema(T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields]))
-    return reader.parquet(path).unionByName(reader.parquet(live_path(path)))
+    """All rows of a stored table with its declared columns, whoever wrote them."""
+    return spark.read.schema(T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])).parquet(path)
+
+
+def append_once(df: DataFrame, path: str, key: str, partition_by: str | None = None) -> None:
+    """Append ``df`` to the Parquet table at ``path``, once for each ``key``.
+
+    A job that is repeated after a failure calls this again with the same key: nothing is
+    added if its rows are there, and an append that was cut short is completed. Rows are
+    first written to a folder within the table that readers skip. When that folder is whole
+    it gets its final name, and its files then move into the table one by one, so a reader
+    sees each row at most once at any time. Appends by several jobs don't disturb each other.
+    """
+    spark, root = df.sparkSession, path.rstrip("/")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    whole = hadoop.Path(f"{root}/_appends/{key}")
+    fs = whole.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(whole):
+        attempt = f"{root}/_attempts/{key}-{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(attempt)
+        fs.mkdirs(whole.getParent())
+        if not fs.rename(hadoop.Path(attempt), whole):
+            raise OSError(f"cannot name the append {key} to {path}")
+    prefix = len(fs.makeQualified(whole).toUri().getPath()) + 1
+    files = fs.listFiles(whole, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        folder, _, name = file.toUri().getPath()[prefix:].rpartition("/")
+        if name.startswith(("_", ".")):
+            continue
+        target = hadoop.Path(f"{root}/{folder}/{key}-{name}" if folder else f"{root}/{key}-{name}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(file, target):
+            raise OSError(f"cannot move {file} into {path}")
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
@@ -73,23 +99,27 @@ def enforce_required(df: DataFrame, required: tuple[str, ...]) -> DataFrame:
     return df.select(*cols)
 
 
-def append_checked(df: DataFrame, path: str, schema: T.StructType, required: tuple[str, ...]) -> None:
-    """Append ``df`` to an existing table after the contract checks. A failed
-    check writes nothing: the write job aborts before its commit."""
+def append_checked(df: DataFrame, path: str, schema: T.StructType, required: tuple[str, ...] = (),
+                   key: str | None = None) -> None:
+    """Append ``df`` to an existing table after the contract checks.
+
+    A failed check writes nothing. With ``key``, a repeated call adds nothing (see
+    :func:`append_once`); without one, every call appends.
+    """
     check_table(df.sparkSession, path, schema)
-    enforce_required(df.select(*schema.fieldNames()), required).write.mode("append").parquet(path)
+    append_once(enforce_required(df.select(*schema.fieldNames()), required), path, key or uuid.uuid4().hex)
 
 
-def append_bars(bars: DataFrame, path: str) -> None:
+def append_bars(bars: DataFrame, path: str, key: str | None = None) -> None:
     """Append bars to the existing nine-column bars table."""
-    append_checked(bars, path, BARS, BARS_REQUIRED)
+    append_checked(bars, path, BARS, BARS_REQUIRED, key)
 
 
-def append_news(rows: DataFrame, path: str) -> None:
+def append_news(rows: DataFrame, path: str, key: str | None = None) -> None:
     """Append rows to the existing eleven-column news table."""
-    append_checked(rows, path, NEWS, NEWS_REQUIRED)
+    append_checked(rows, path, NEWS, NEWS_REQUIRED, key)
 
 
-def append_quotes(quotes: DataFrame, path: str) -> None:
+def append_quotes(quotes: DataFrame, path: str, key: str | None = None) -> None:
     """Append typed quotes to the existing quotes table."""
-    append_checked(quotes, path, QUOTE, QUOTE_REQUIRED)
+    append_checked(quotes, path, QUOTE, QUOTE_REQUIRED, key)

@@ -1,15 +1,15 @@
 """Continuous ingest jobs.
 
-``bar_stream`` and ``news_stream`` build the streaming plans from any stream
-of landed messages (``message_id, publish_time, data``); ``start_bar_stream``,
-``start_news_stream`` and ``start_ingest`` run them against Parquet landing
-folders with a checkpoint per query, append-only sinks and a rejects side
-output. Restarting a query from its checkpoint resumes where it stopped: the
-file sink's commit log makes every micro-batch land exactly once.
+``start_bar_stream``, ``start_news_stream`` and ``start_ingest`` read any stream of landed
+messages (``message_id, publish_time, data``) and append to the same tables as batch jobs,
+with a checkpoint per query and a rejects side output. Restarting a query from its
+checkpoint resumes where it stopped. A micro-batch that was written but not yet recorded
+then runs again and adds nothing, so its rows land exactly once.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 
@@ -22,9 +22,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from .. import schemas
 from ..operators.bars import ohlcv_bars
 from ..operators.enrich import enrich_sentiment
-from ..operators.klines import classify_klines, rejects_from, ticks_from
-from ..operators.news import news_rejects, news_rows
-from ..sources.sinks import check_table, enforce_required, live_path
+from ..operators.klines import classify_klines, kline_rejects, ticks_from
+from ..operators.news import parse_news, rejects_from, rows_from
+from ..sources.sinks import append_bars, append_news, append_once, check_table
 from ..sources.tables import read_stream_table
 
 
@@ -38,34 +38,40 @@ def on_time(ticks: DataFrame, lateness: str, duration: str = "5 minutes") -> Dat
 
 
 def bar_stream(messages: DataFrame, delay: str = "7 hours", duration: str = "5 minutes",
-               shift: int = 8, lateness: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Bars (append mode: each window once, after the watermark passes its
-    end) and kline rejects from a message stream. Ticks later than ``delay``
-    behind the newest tick are dropped, and with ``lateness`` all that were published
-    later than this after their window's end."""
-    classified = classify_klines(messages)
-    ticks = ticks_from(classified, "publish_time")
+               shift: int = 8, lateness: str | None = None) -> DataFrame:
+    """Bars from a message stream (append mode: each window once, after the watermark
+    passes its end). Ticks later than ``delay`` behind the newest tick are dropped, and
+    with ``lateness`` all that were published later than this after their window's end."""
+    ticks = ticks_from(classify_klines(messages), "publish_time")
     ticks = (on_time(ticks, lateness, duration) if lateness else ticks).withWatermark("event_time", delay)
-    return ohlcv_bars(ticks, duration, shift), rejects_from(classified)
+    return ohlcv_bars(ticks, duration, shift)
 
 
-def news_stream(messages: DataFrame, make_scorer: Callable, batch_size: int = 10
-                ) -> tuple[DataFrame, DataFrame]:
-    """Scored news rows and news rejects from a message stream (stateless)."""
-    rows = enrich_sentiment(news_rows(messages), make_scorer, "description", batch_size)
-    return rows, news_rejects(messages)
+def _start(df: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, name: str, available_now: bool,
+           interval: str = "60 seconds") -> StreamingQuery:
+    """Call ``write(rows, key)`` for each micro-batch.
 
+    A micro-batch that is repeated after a failure has the same key, made of the identity that
+    Spark keeps in the checkpoint and the batch's number. ``available_now`` drains what has
+    landed and stops (backfill), otherwise a micro-batch runs every ``interval``.
+    """
+    def run(rows: DataFrame, number: int) -> None:
+        stream = json.loads(rows.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        write(rows, f"{stream}-{number:09d}")
 
-def _sink(df: DataFrame, path: str, checkpoint: str, name: str, available_now: bool,
-          interval: str = "60 seconds") -> StreamingQuery:
-    """Append-only Parquet sink; ``available_now`` drains what has landed and
-    stops (backfill), otherwise a micro-batch runs every ``interval``."""
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", path).queryName(name))
+    writer = df.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
+def _log_batch(messages: DataFrame, rejects: DataFrame, branch: str, key: str, log_path: str) -> None:
+    read = messages.agg(F.count("*").alias("n_messages"), F.max("publish_time").alias("newest_message"))
+    rejected = rejects.agg(F.count("*").alias("n_rejects"))
+    append_once(read.crossJoin(rejected).select(
+        F.lit(branch).alias("branch"), F.lit(key).alias("batch"), "n_messages", "n_rejects", "newest_message",
+        F.current_timestamp().alias("stored_at")), log_path, key)
+
+
 def _messages(spark: SparkSession, source, table: str, max_files_per_trigger: int | None) -> DataFrame:
     """A landing folder of Parquet messages, or any streaming frame of
     ``message_id, publish_time, data`` (for example ``from_kafka(...)``)."""
@@ -77,31 +83,52 @@ def _messages(spark: SparkSession, source, table: str, max_files_per_trigger: in
 def start_bar_stream(spark: SparkSession, source, bars_table: str, rejects_path: str,
                      checkpoint: str, delay: str = "7 hours", max_files_per_trigger: int | None = None,
                      available_now: bool = False, interval: str = "60 seconds",
-                     lateness: str | None = None) -> list[StreamingQuery]:
+                     lateness: str | None = None, log_path: str | None = None) -> list[StreamingQuery]:
     """Start the bar stream over kline messages (a landing folder or a
-    streaming frame). The bars table must exist with the nine-column schema."""
+    streaming frame). The bars table must exist with the nine-column schema.
+    ``log_path`` gets a row for each micro-batch of messages (``schemas.BATCH_LOG``)."""
     check_table(spark, bars_table, schemas.BARS)
     messages = _messages(spark, source, "kline_messages", max_files_per_trigger)
-    bars, rejects = bar_stream(messages, delay, lateness=lateness)
-    bars = enforce_required(bars, schemas.BARS_REQUIRED)
-    return [_sink(bars, live_path(bars_table), os.path.join(checkpoint, "bars"), "bars", available_now, interval),
-            _sink(rejects, rejects_path, os.path.join(checkpoint, "kline_rejects"), "kline_rejects",
-                  available_now, interval)]
+
+    def keep_rejects(batch: DataFrame, key: str) -> None:
+        rejects = kline_rejects(batch).persist()
+        append_once(rejects, rejects_path, key)
+        if log_path:
+            _log_batch(batch, rejects, "bars", key, log_path)
+        rejects.unpersist()
+
+    return [_start(bar_stream(messages, delay, lateness=lateness), lambda bars, key: append_bars(bars, bars_table, key),
+                   os.path.join(checkpoint, "bars"), "bars", available_now, interval),
+            _start(messages, keep_rejects, os.path.join(checkpoint, "kline_rejects"), "kline_rejects", available_now, interval)]
 
 
 def start_news_stream(spark: SparkSession, source, news_table: str, rejects_path: str,
                       checkpoint: str, make_scorer: Callable, batch_size: int = 10,
                       max_files_per_trigger: int | None = None,
-                      available_now: bool = False, interval: str = "60 seconds") -> list[StreamingQuery]:
+                      available_now: bool = False, interval: str = "60 seconds", log_path: str | None = None,
+                      after_batch: Callable[[str], None] | None = None) -> list[StreamingQuery]:
     """Start the news stream over news messages (a landing folder or a
-    streaming frame). The news table must exist with the eleven-column schema."""
+    streaming frame). The news table must exist with the eleven-column schema.
+
+    Each micro-batch is parsed once for its rows and its rejects. ``log_path`` gets a row for
+    each (``schemas.BATCH_LOG``). ``after_batch`` is called with the micro-batch's key when all of
+    it is stored, before Spark records the progress; what it raises stops the stream.
+    """
     check_table(spark, news_table, schemas.NEWS)
+
+    def store(batch: DataFrame, key: str) -> None:
+        parsed = parse_news(batch).persist()
+        append_news(enrich_sentiment(rows_from(parsed), make_scorer, "description", batch_size), news_table, key)
+        rejects = rejects_from(parsed)
+        append_once(rejects, rejects_path, key)
+        if log_path:
+            _log_batch(batch, rejects, "news", key, log_path)
+        parsed.unpersist()
+        if after_batch:
+            after_batch(key)
+
     messages = _messages(spark, source, "news_messages", max_files_per_trigger)
-    rows, rejects = news_stream(messages, make_scorer, batch_size)
-    rows = enforce_required(rows, schemas.NEWS_REQUIRED)
-    return [_sink(rows, live_path(news_table), os.path.join(checkpoint, "news"), "news", available_now, interval),
-            _sink(rejects, rejects_path, os.path.join(checkpoint, "news_rejects"), "news_rejects",
-                  available_now, interval)]
+    return [_start(messages, store, os.path.join(checkpoint, "news"), "news", available_now, interval)]
 
 
 def start_quote_stream(spark: SparkSession, messages: DataFrame, quotes_table: str, rejects_path: str, checkpoint: str,
@@ -111,15 +138,19 @@ def start_quote_stream(spark: SparkSession, messages: DataFrame, quotes_table: s
     Messages of any other form go to ``rejects_path``.
     """
     check_table(spark, quotes_table, schemas.STOCK)
-    text = F.col("data").cast("string")
-    parsed = messages.select("message_id", "publish_time", F.from_json(text, schemas.STOCK).alias("q"))
-    whole = F.col("q").isNotNull()
-    for name in schemas.STOCK.names:
-        whole = whole & F.col(f"q.{name}").isNotNull()
-    return [_sink(parsed.where(whole).select("q.*"), live_path(quotes_table), os.path.join(checkpoint, "quotes"), "quotes",
-                  available_now, interval),
-            _sink(parsed.where(~whole).select("message_id", "publish_time", F.lit("not_quote").alias("reason")), rejects_path,
-                  os.path.join(checkpoint, "quote_rejects"), "quote_rejects", available_now, interval)]
+
+    def store(batch: DataFrame, key: str) -> None:
+        text = F.col("data").cast("string")
+        parsed = batch.select("message_id", "publish_time", F.from_json(text, schemas.STOCK).alias("q")).persist()
+        whole = F.col("q").isNotNull()
+        for name in schemas.STOCK.names:
+            whole = whole & F.col(f"q.{name}").isNotNull()
+        append_once(parsed.where(whole).select("q.*"), quotes_table, key)
+        append_once(parsed.where(~whole).select("message_id", "publish_time", F.lit("not_quote").alias("reason")),
+                    rejects_path, key)
+        parsed.unpersist()
+
+    return [_start(messages, store, os.path.join(checkpoint, "quotes"), "quotes", available_now, interval)]
 
 
 def price_alerts(bars: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -146,13 +177,14 @@ def price_alerts(bars: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def start_alert_stream(spark: SparkSession, bars_table: str, alerts_table: str, checkpoint: str, threshold: float = 0.5,
                        available_now: bool = False, interval: str = "60 seconds") -> list[StreamingQuery]:
-    """Append alerts on the bars that a bar stream writes to ``bars_table`` to an existing alerts table.
+    """Append alerts on the bars that arrive in ``bars_table`` to an existing alerts table.
 
     Every micro-batch takes all bars written since the last one, so none overtakes another.
     """
     check_table(spark, alerts_table, schemas.ALERTS)
-    bars = spark.readStream.schema(schemas.BARS).parquet(live_path(bars_table))
-    return [_sink(price_alerts(bars, threshold), live_path(alerts_table), checkpoint, "alerts", available_now, interval)]
+    bars = spark.readStream.schema(schemas.BARS).parquet(bars_table)
+    return [_start(price_alerts(bars, threshold), lambda alerts, key: append_once(alerts, alerts_table, key),
+                   checkpoint, "alerts", available_now, interval)]
 
 
 def start_ingest(spark: SparkSession, config: dict) -> list[StreamingQuery]:

@@ -17,7 +17,7 @@ from marketlens.operators.lexicon import rule_based_sentiment
 from marketlens.operators.news import explode_news, news_rejects
 from marketlens.operators.quotes import classify_quotes
 from marketlens.sources.messages import read_topic, write_messages
-from marketlens.sources.sinks import create_table, live_path, read_stored
+from marketlens.sources.sinks import append_once, create_table, read_stored
 from marketlens.streaming.jobs import on_time, start_alert_stream
 
 
@@ -70,7 +70,7 @@ def test_alerts_compare_across_restarts(spark, scratch_dir):
             F.lit("A").alias("symbol"), F.timestamp_seconds(F.col("n") * 300).alias("window_start"),
             F.timestamp_seconds(F.col("n") * 300 + 300).alias("window_end"), F.col("close").alias("close_price"))
         empty = spark.createDataFrame([], schemas.BARS)
-        empty.unionByName(rows, allowMissingColumns=True).write.mode("append").parquet(live_path(bars))
+        append_once(empty.unionByName(rows, allowMissingColumns=True), bars, f"load-{closes[0][0]}")
         for query in start_alert_stream(spark, bars, alerts, os.path.join(scratch_dir, "checkpoint"), available_now=True):
             query.awaitTermination()
     got = read_stored(spark, alerts, schemas.ALERTS).orderBy("window_start").collect()
