@@ -18,6 +18,9 @@ DIGITS_PATTERN = r"^[0-9]+\z"
 #: Publication times: yyyyMMdd'T'HHmmss, exactly fifteen characters.
 COMPACT_SECONDS_PATTERN = r"^[0-9]{8}T[0-9]{6}\z"
 
+#: Request windows: yyyyMMdd'T'HHmm, exactly thirteen characters.
+COMPACT_MINUTES_PATTERN = r"^[0-9]{8}T[0-9]{4}\z"
+
 #: Fetch times are written to the minute.
 COMPACT_MINUTES_FORMAT = "yyyyMMdd'T'HHmm"
 
@@ -63,11 +66,11 @@ def finite_decimal(text: Column | str) -> Column:
 def whole_epoch_millis(text: Column | str) -> Column:
     """A whole number of epoch milliseconds as a timestamp, or null.
 
-    The value must be a finite decimal with no fractional part and lie within
-    the years 0001 to 9999 (plus or minus 2.5e14 ms).
+    The value must be a finite decimal with no fractional part that a timestamp (64-bit
+    microseconds) can hold, with room for windows and shifts.
     """
     value = finite_decimal(text)
-    whole = value.isNotNull() & (value == F.floor(value)) & (F.abs(value) < F.lit(2.5e14))
+    whole = value.isNotNull() & (value == F.floor(value)) & (F.abs(value) < F.lit(9.2e15))
     return F.when(whole, F.timestamp_millis(value.cast("long")))
 
 
@@ -79,6 +82,13 @@ def compact_seconds_time(text: Column | str) -> Column:
     return F.when(t.rlike(COMPACT_SECONDS_PATTERN) & (parts[5].cast("int") < 60), make_utc(*parts))
 
 
+def compact_minutes_time(text: Column | str) -> Column:
+    """Parse yyyyMMdd'T'HHmm (exactly thirteen characters) in UTC, or null."""
+    t = _c(text)
+    parts = [F.substring(t, start, length) for start, length in ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2))]
+    return F.when(t.rlike(COMPACT_MINUTES_PATTERN), make_utc(*parts, F.lit(0)))
+
+
 def digits_long(text: Column | str) -> Column:
     """A string of ASCII digits as a long, or null (also on overflow)."""
     t = _c(text)

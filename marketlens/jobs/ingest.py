@@ -83,6 +83,11 @@ def watchlist_news(spark: SparkSession, base_dir: str, tickers=None, start=None,
                                tickers or WATCHLIST, s, e, n)
 
 
+def news_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods to request again: those that no response delivered, per ticker."""
+    return feed.news_coverage_gaps(read_table(spark, base_dir, "feed_responses", cpu_bound=True))
+
+
 def parse_quotes(spark: SparkSession, base_dir: str, quotes_table: str | None = None) -> DataFrame:
     """Typed quotes from archived quote responses, appended to the existing table
     ``quotes_table`` (by default a new one in a folder of the run); rejects are kept in the
@@ -345,3 +350,30 @@ SELECT symbol, day AS timestamp, count(*) AS n_quotes,
   max(fetched_at) AS last_fetched_at
 FROM ok GROUP BY symbol, day
 """
+
+NEWS_COVERAGE_GAPS_SQL = """
+WITH r AS (
+  SELECT symbol, CASE WHEN regexp_full_match(time_from, '[0-9]{8}T[0-9]{4}') THEN try_strptime(time_from, '%Y%m%dT%H%M') END AS f,
+    CASE WHEN regexp_full_match(time_to, '[0-9]{8}T[0-9]{4}') THEN try_strptime(time_to, '%Y%m%dT%H%M') END AS t,
+    CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN coalesce(json_type(body::JSON, '$.feed') = 'ARRAY', false)
+         ELSE false END AS covers
+  FROM feed_responses
+), ok AS (
+  SELECT * FROM r WHERE f < t
+), moments AS (
+  SELECT symbol, f AS m FROM ok UNION SELECT symbol, t FROM ok
+), pieces AS (
+  SELECT symbol, m AS f, lead(m) OVER (PARTITION BY symbol ORDER BY m) AS t FROM moments
+), bare AS (
+  SELECT * FROM pieces p WHERE t IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM ok WHERE covers AND ok.symbol = p.symbol AND ok.f < p.t AND ok.t > p.f)
+), runs AS (
+  SELECT *, sum(new) OVER (PARTITION BY symbol ORDER BY f) AS run FROM (
+    SELECT *, CASE WHEN lag(t) OVER (PARTITION BY symbol ORDER BY f) = f THEN 0 ELSE 1 END AS new FROM bare)
+), gaps AS (
+  SELECT symbol, min(f) AS gap_start, max(t) AS gap_end FROM runs GROUP BY symbol, run
+)
+SELECT g.symbol, g.gap_start, g.gap_end,
+  (SELECT count(*) FROM ok WHERE NOT covers AND ok.symbol = g.symbol AND ok.f < g.gap_end AND ok.t > g.gap_start) AS n_failed
+FROM gaps g
+"""

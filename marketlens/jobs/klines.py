@@ -117,7 +117,7 @@ WITH m AS (
     WHEN doc IS NULL THEN 'bad_json'
     WHEN k IS NULL THEN 'not_kline'
     WHEN t IS NULL OR s IS NULL OR o IS NULL OR c IS NULL OR h IS NULL OR l IS NULL OR v IS NULL OR s = '' THEN 'missing_field'
-    WHEN td IS NULL OR NOT isfinite(td) OR td <> floor(td) OR abs(td) >= 2.5e14
+    WHEN td IS NULL OR NOT isfinite(td) OR td <> floor(td) OR abs(td) >= 9.2e15
       OR od IS NULL OR NOT isfinite(od) OR cd IS NULL OR NOT isfinite(cd)
       OR hd IS NULL OR NOT isfinite(hd) OR ld IS NULL OR NOT isfinite(ld)
       OR vd IS NULL OR NOT isfinite(vd) THEN 'bad_number'

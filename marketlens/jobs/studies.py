@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.quotes import daily_quotes as _daily_quotes
 from ..plans import news_and_quotes as nq
 from ..plans.prices import price_indicators as _indicators
+from ..plans.prices import symbol_comparison as _comparison
 from ..sources.tables import read_table
 from .ingest import DAILY_QUOTES_SQL
 
@@ -31,6 +32,16 @@ def sentiment_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return nq.sentiment_backtest(articles, _daily(spark, base_dir))
 
 
+def news_price_reaction(spark: SparkSession, base_dir: str, hours: int = 1) -> DataFrame:
+    """How the ticker's price moved in the hours after each stored article."""
+    return nq.news_price_reaction(read_table(spark, base_dir, "news_articles"), read_table(spark, base_dir, "stock_bars"), hours)
+
+
+def symbol_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Return, volatility, deepest fall and market correlation of every symbol."""
+    return _comparison(read_table(spark, base_dir, "price_bars"))
+
+
 # DuckDB statements of the same results ------------------------------------
 
 PRICE_INDICATORS_SQL = """
@@ -91,3 +102,33 @@ SELECT source, label, count(*) AS n_articles, avg(100 * (next - base) / base) AS
   100.0 * count(*) FILTER (next > base) / count(*) AS pct_up
 FROM labelled WHERE label IS NOT NULL AND base <> 0 AND next IS NOT NULL GROUP BY ALL
 """
+
+NEWS_PRICE_REACTION_SQL = """
+WITH p AS (
+  SELECT symbol, window_start + INTERVAL 5 MINUTE AS at, avg(close_price) AS price FROM stock_bars GROUP BY ALL HAVING price IS NOT NULL
+), a AS (
+  SELECT DISTINCT news_id, symbol, published_at FROM news_articles WHERE published_at IS NOT NULL
+), b AS (
+  SELECT a.*, p.price AS base_price FROM a ASOF JOIN p ON a.symbol = p.symbol AND a.published_at >= p.at
+)
+SELECT b.*, p.price AS later_price, CASE WHEN base_price <> 0 THEN 100 * (p.price - base_price) / base_price END AS move_pct
+FROM b ASOF JOIN p ON b.symbol = p.symbol AND b.published_at + INTERVAL 1 HOUR <= p.at
+"""
+
+SYMBOL_COMPARISON_SQL = """
+WITH p AS (
+  SELECT symbol, window_start AS t, avg(close_price) AS price FROM price_bars GROUP BY ALL HAVING price > 0
+), c AS (
+  SELECT p.*, 100 * (p.price - q.price) / q.price AS change
+  FROM p LEFT JOIN p q ON p.symbol = q.symbol AND q.t = p.t - INTERVAL 5 MINUTE
+), m AS (
+  SELECT t, avg(change) AS market FROM c GROUP BY t
+), f AS (
+  SELECT c.*, CASE WHEN change IS NOT NULL THEN market END AS market,
+    max(price) OVER (PARTITION BY symbol ORDER BY t) AS peak FROM c JOIN m USING (t)
+)
+SELECT symbol, count(*) AS n_points, 100 * (arg_max(price, t) - arg_min(price, t)) / arg_min(price, t) AS return_pct,
+  stddev_pop(change) AS volatility, max(100 * (peak - price) / peak) AS max_fall_pct,
+  CASE WHEN min(change) < max(change) AND min(market) < max(market) THEN corr(change, market) END AS market_correlation
+FROM f GROUP BY symbol
+"""

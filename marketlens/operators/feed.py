@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import COMPACT_MINUTES_FORMAT, compact_seconds_time, finite_decimal, single_json
+from ..functions.parsing import COMPACT_MINUTES_FORMAT, compact_minutes_time, compact_seconds_time, finite_decimal, json_string, single_json
 from ..functions.plan import materialize
 from ..functions.time import format_utc, utc_date
 from ..schemas import FEED_BODY_DDL, NEWS_RECORD_FIELDS
@@ -25,7 +25,7 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumber
 _ARTICLE_FIELDS = ("title", "url", "time_published", "summary", "source",
                    "overall_sentiment_score", "overall_sentiment_label")
 
-_TICKER_FIELDS = ("ticker", "relevance_score", "ticker_sentiment_score")
+_TICKER_SCORES = ("relevance_score", "ticker_sentiment_score")
 
 RECORD_COLUMNS = list(NEWS_RECORD_FIELDS)
 
@@ -40,7 +40,8 @@ def _article_from_variant(e: Column) -> Column:
     def text(v, path):
         return F.try_variant_get(v, path, "string")
     tickers = F.transform(F.try_variant_get(e, "$.ticker_sentiment", "array<variant>"),
-                          lambda t: F.struct(*[text(t, f"$.{name}").alias(name) for name in _TICKER_FIELDS]))
+                          lambda t: F.struct(F.try_variant_get(t, "$.ticker", "variant").alias("ticker"),
+                                             *[text(t, f"$.{name}").alias(name) for name in _TICKER_SCORES]))
     return F.struct(*[text(e, f"$.{name}").alias(name) for name in _ARTICLE_FIELDS],
                     tickers.alias("ticker_sentiment"))
 
@@ -171,7 +172,7 @@ def watchlist_news(responses: DataFrame, tickers: list[str], start: Column | Non
         cond = cond & (F.col("ts") <= end)
     pairs = arts.where(cond).select("url", F.explode("ts_list").alias("t"))
     pairs = pairs.select(
-        _s(F.col("t"), "ticker").alias("ticker"), "url",
+        json_string(F.col("t.ticker")).alias("ticker"), "url",
         finite_decimal(_s(F.col("t"), "relevance_score")).alias("rel"))
     pairs = pairs.where(F.col("ticker").isin(list(tickers)) & F.col("rel").isNotNull())
     best = pairs.groupBy("ticker", "url").agg(F.max("rel").alias("relevance"))
@@ -195,7 +196,7 @@ def ticker_sentiment_daily(responses: DataFrame) -> DataFrame:
                                F.col("e.ticker_sentiment").alias("tickers"))
     entries = (articles.where((F.col("url") != "") & F.col("published").isNotNull())
                .select("*", F.posexplode("tickers").alias("nth", "t")))
-    entries = entries.select("url", "published", "fetched_at", "response_id", "at", "nth", F.col("t.ticker").alias("ticker"),
+    entries = entries.select("url", "published", "fetched_at", "response_id", "at", "nth", json_string(F.col("t.ticker")).alias("ticker"),
                              finite_decimal(F.col("t.relevance_score")).alias("weight"),
                              finite_decimal(F.col("t.ticker_sentiment_score")).alias("score"))
     entries = entries.where((F.col("ticker") != "") & (F.col("weight") > 0) & F.col("score").isNotNull())
@@ -205,3 +206,36 @@ def ticker_sentiment_daily(responses: DataFrame) -> DataFrame:
     return used.groupBy("ticker", utc_date(F.col("published")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_articles"),
         (F.sum(F.col("weight") * F.col("score")) / F.sum("weight")).alias("avg_score"))
+
+
+def news_coverage_gaps(responses: DataFrame) -> DataFrame:
+    """Periods that no provider response covers: ``symbol, gap_start, gap_end, n_failed``.
+
+    A response covers the period it asked for if its body is an object with an array ``feed``.
+    A symbol's span runs over the periods of all its responses. ``n_failed`` counts the failed
+    responses that asked for a part of the gap: those that start before its end, less those
+    that end by its start, so no response is compared with every gap.
+    """
+    start, end = compact_minutes_time("time_from"), compact_minutes_time("time_to")
+    asked = (parse_responses(responses).select("symbol", start.alias("start"), end.alias("end"), F.col("feed").isNotNull().alias("covers"))
+             .where(F.col("start") < F.col("end")))
+    span = asked.groupBy("symbol").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    edges = span.select("symbol", F.explode(F.array("start", "end")).alias("start")).withColumn("end", F.col("start"))
+    covered = asked.where("covers").select("symbol", "start", "end").unionByName(edges)
+    in_time = Window.partitionBy("symbol").orderBy("start", "end")
+    reached = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = (covered.select("symbol", reached.alias("gap_start"), F.col("start").alias("gap_end"))
+            .where(F.col("gap_start") < F.col("gap_end")))
+
+    def event(df: DataFrame, at: str, turn: int, sign: int, failed: int) -> DataFrame:
+        gap = [F.col(c).alias(c) if not failed else F.lit(None).cast("timestamp").alias(c) for c in ("gap_start", "gap_end")]
+        return df.select("symbol", F.col(at).alias("at"), F.lit(turn).alias("turn"), F.lit(sign).alias("sign"),
+                         F.lit(failed).alias("failed"), *gap)
+
+    failed = asked.where(~F.col("covers"))
+    # At equal times, a response that ends counts before a gap starts, and a gap ends before a response starts.
+    events = (event(failed, "end", 0, -1, 1).unionByName(event(gaps, "gap_start", 1, -1, 0))
+              .unionByName(event(gaps, "gap_end", 1, 1, 0)).unionByName(event(failed, "start", 2, 1, 1)))
+    so_far = Window.partitionBy("symbol", "sign").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    counted = events.withColumn("n", F.col("sign") * F.sum("failed").over(so_far)).where(F.col("failed") == 0)
+    return counted.groupBy("symbol", "gap_start", "gap_end").agg(F.sum("n").alias("n_failed"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_date
+from ..operators.asof import nearest_prices
 from ..operators.bars import shift_hours
 
 
@@ -76,3 +77,25 @@ def sentiment_backtest(articles: DataFrame, daily: DataFrame, shift: int = 8) ->
     return counts.join(moves, ["symbol", "date"]).groupBy("source", "label").agg(
         n.alias("n_articles"), (F.sum(F.col("n") * F.col("move")) / n).alias("avg_move"),
         (100 * F.sum(F.when(F.col("move") > 0, F.col("n")).otherwise(0)) / n).alias("pct_up"))
+
+
+def news_price_reaction(news: DataFrame, bars: DataFrame, hours: int = 1) -> DataFrame:
+    """How the ticker's price moved in the ``hours`` after each article: ``news_id, symbol,
+    published_at, base_price, later_price, move_pct``.
+
+    The base is the latest price known at publication, the later price the earliest that is known
+    when the hours are over, so news from outside trading hours meets the next trading day.
+    Articles that lack either are left out, and copies of an article count once.
+    """
+    points = (bars.groupBy("symbol", "window_start").agg(F.avg("close_price").alias("price")).where(F.col("price").isNotNull())
+              .select("symbol", (F.col("window_start") + F.expr("interval 5 minutes")).alias("at"), "price"))
+    articles = news.where(F.col("published_at").isNotNull()).groupBy("news_id").agg(
+        F.first("symbol").alias("symbol"), F.first("published_at").alias("published_at"))
+    probes = articles.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("later"))
+    wait = F.when(F.col("later"), F.make_dt_interval(F.lit(0), F.lit(int(hours)))).otherwise(F.make_dt_interval())
+    found = nearest_prices(probes.withColumn("at", F.col("published_at") + wait), points)
+    both = found.groupBy("news_id", "symbol", "published_at").agg(
+        F.max(F.when(~F.col("later"), F.col("price"))).alias("base_price"),
+        F.max(F.when(F.col("later"), F.col("price"))).alias("later_price"))
+    move = F.try_divide(100 * (F.col("later_price") - F.col("base_price")), F.col("base_price"))
+    return both.where(F.col("base_price").isNotNull() & F.col("later_price").isNotNull()).withColumn("move_pct", move)

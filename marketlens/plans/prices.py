@@ -189,3 +189,27 @@ def price_indicators(bars: DataFrame, average: int = 20, strength: int = 14) ->
         F.when(full, F.col("mean") + 2 * F.col("spread")).alias("upper_band"),
         F.when(full, F.col("mean") - 2 * F.col("spread")).alias("lower_band"),
         F.when(F.col("n") > strength, F.when(moved == 0, 50.0).otherwise(F.try_divide(100 * F.col("rises"), moved))).alias("rsi_14"))
+
+
+def symbol_comparison(bars: DataFrame) -> DataFrame:
+    """Per symbol over all bars: ``n_points, return_pct, volatility, max_fall_pct, market_correlation``.
+
+    A change runs between two prices exactly five minutes apart. The market's change at a time
+    is the mean of all symbols' changes. A symbol has at most one price for each five minutes,
+    so its window stays small however many rows the table holds.
+    """
+    points = (bars.groupBy("symbol", "window_start").agg(F.avg("close_price").alias("price")).where(F.col("price") > 0))
+    in_time = Window.partitionBy("symbol").orderBy("window_start")
+    previous = F.when(F.lag("window_start").over(in_time) == F.col("window_start") - F.expr("interval 5 minutes"),
+                      F.lag("price").over(in_time))
+    peak = F.max("price").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    points = points.select("symbol", "window_start", "price", (100 * (F.col("price") - previous) / previous).alias("change"),
+                           (100 * (peak - F.col("price")) / peak).alias("fall"))
+    points = points.withColumn("market", F.avg("change").over(Window.partitionBy("window_start")))
+    market = F.when(F.col("change").isNotNull(), F.col("market"))
+    varies = (F.min("change") < F.max("change")) & (F.min(market) < F.max(market))
+    first, last = F.min_by("price", "window_start"), F.max_by("price", "window_start")
+    return points.groupBy("symbol").agg(
+        F.count("*").alias("n_points"), (100 * (last - first) / first).alias("return_pct"),
+        F.stddev_pop("change").alias("volatility"), F.max("fall").alias("max_fall_pct"),
+        F.when(varies, F.corr("change", market)).alias("market_correlation"))

@@ -141,11 +141,12 @@ LEXICON = T.StructType([
 ])
 
 #: The part of a provider response body the jobs read. Scores and
-#: relevances are strings in the payload; a JSON number also parses, as its text.
+#: relevances are strings in the payload; a JSON number also parses, as its text. A ticker
+#: must be a JSON string, and VARIANT tells those from numbers.
 FEED_ARTICLE_DDL = (
     "STRUCT<title: STRING, url: STRING, time_published: STRING, summary: STRING, source: STRING, "
     "overall_sentiment_score: STRING, overall_sentiment_label: STRING, "
-    "ticker_sentiment: ARRAY<STRUCT<ticker: STRING, relevance_score: STRING, ticker_sentiment_score: STRING>>>"
+    "ticker_sentiment: ARRAY<STRUCT<ticker: VARIANT, relevance_score: STRING, ticker_sentiment_score: STRING>>>"
 )
 FEED_BODY_DDL = f"feed ARRAY<{FEED_ARTICLE_DDL}>, _corrupt STRING"
 

@@ -16,6 +16,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "feed_responses": schemas.FEED_RESPONSE,
     "quote_responses": schemas.QUOTE_RESPONSE,
     "price_bars": T.StructType([T.StructField(f.name, f.dataType) for f in schemas.BARS.fields]),
+    "stock_bars": T.StructType([T.StructField(f.name, f.dataType) for f in schemas.BARS.fields]),
     "news_articles": T.StructType([T.StructField(f.name, f.dataType) for f in schemas.NEWS.fields]),
     "news_fetches": schemas.NEWS_FETCH,
     "sentiment_lexicon": schemas.LEXICON,

@@ -53,7 +53,7 @@ def sf_mid():
 
 
 TABLES = ("kline_messages", "news_messages", "feed_responses", "quote_responses",
-          "price_bars", "news_articles", "news_fetches", "sentiment_lexicon")
+          "price_bars", "stock_bars", "news_articles", "news_fetches", "sentiment_lexicon")
 
 
 def duckdb_rows(base_dir: str, sql: str):
