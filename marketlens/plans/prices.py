@@ -208,8 +208,9 @@ def symbol_comparison(bars: DataFrame) -> DataFrame:
     points = points.withColumn("market", F.avg("change").over(Window.partitionBy("window_start")))
     market = F.when(F.col("change").isNotNull(), F.col("market"))
     varies = (F.min("change") < F.max("change")) & (F.min(market) < F.max(market))
+    correlation = F.try_divide(F.covar_pop("change", market), F.stddev_pop("change") * F.stddev_pop(market))
     first, last = F.min_by("price", "window_start"), F.max_by("price", "window_start")
     return points.groupBy("symbol").agg(
         F.count("*").alias("n_points"), (100 * (last - first) / first).alias("return_pct"),
         F.stddev_pop("change").alias("volatility"), F.max("fall").alias("max_fall_pct"),
-        F.when(varies, F.corr("change", market)).alias("market_correlation"))
+        F.when(varies, correlation).alias("market_correlation"))
