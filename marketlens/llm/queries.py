@@ -8,11 +8,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import exact_dedup, fingerprints, licenses, packing, pieces, quality, secrets, simhash, toxicity, warc
+from . import (alignment, exact_dedup, fingerprints, hard_negatives, licenses, packing, pieces, quality, secrets, simhash,
+               toxicity, url_filter, warc)
 from .text import read
 
 
+#: Which sites and languages are taken: host, path and verdict.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -65,3 +72,23 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """The credentials in each document."""
     return secrets.find_secrets(read(spark, base_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages are allowed, by the URL rules or else by the words in their host's name."""
+    pages = read(spark, base_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.filter_urls(pages, rules, url_filter.hosts_with_words(pages))
+
+
+def hard_negative_triplets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positives and hard negatives for every hundredth vector. Every seventh vector first gets the next label of ten."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, base_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return alignment.align_tokenizers(read(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                      tokenizer_file("piece_bpe_32k.model"))
