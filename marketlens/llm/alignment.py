@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +109,7 @@ class Aligner:
         """
         both = [self.tokens(text) for text in texts]
         counts = [np.array([len(pair[side]) for pair in both], np.int64) for side in (0, 1)]
-        ids = [np.fromiter((i for pair in both for i in pair[side]), np.int64, counts[side].sum()) for side in (0, 1)]
+        ids = [np.fromiter(chain.from_iterable(pair[side] for pair in both), np.int64, counts[side].sum()) for side in (0, 1)]
         docs = [np.repeat(np.arange(len(texts)), n) for n in counts]
         sizes = [length[i] for length, i in zip(self.lengths, ids)]
         ends = [np.cumsum(size) for size in sizes]
