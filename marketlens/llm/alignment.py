@@ -132,7 +132,8 @@ class Aligner:
 
         pair, links, doc = self._pairs(ids, groups, n_groups, doc_of)
         offsets = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=len(texts)))]).astype(np.int32)
-        pairs = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(pair), pa.array(links)], ["pair", "links"]))
+        linked = pa.StructArray.from_arrays([pa.array(pair), pa.array(links)], ["pair", "links"])
+        pairs = pa.ListArray.from_arrays(pa.array(offsets), linked)
         return {"n_a": pa.array(counts[0]), "n_b": pa.array(counts[1]), "n_groups": pa.array(per_doc()),
                 "n_links": pa.array(per_doc(in_group[0] * in_group[1])),
                 "groups_sha256": pa.array(self._digests(ids, groups, in_group, counts), pa.string()), "pairs": pairs}
@@ -211,10 +212,10 @@ def align_tokenizers(docs: DataFrame, byte_model: str, piece_model: str, id_col:
     size_b = len(PieceTokenizer(models.value[1]).raw)
     counts = links.groupBy("pair").agg(F.count("*").alias("documents"))
     most = F.max("documents").over(Window.partitionBy(F.floor(F.col("pair") / size_b)))
-    # Once written, the table's size is known, and Spark joins it without a shuffle if it is small.
     counts.withColumn("best", F.col("documents") == most).write.parquet(f"{folder}/counts")
     counts = spark.read.schema("pair long, documents long, best boolean").parquet(f"{folder}/counts")
-    sums = links.join(counts, "pair").groupBy("row").agg(
+    # A pair has one count, so a hash table of the counts needs no sorting of the links.
+    sums = links.join(counts.hint("shuffle_hash"), "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"),
         F.sum(F.col("links") * F.col("documents")).alias("count_sum"))
     zero = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum")]
