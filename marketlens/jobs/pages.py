@@ -13,6 +13,7 @@ from ..session import run_folder
 from ..sources.sinks import stored
 from ..sources.tables import read_table
 from .studies import FIRST_FETCHED_CTE
+from .views import recent_rows
 
 MODEL, PROVIDER = "finbert_sentiment", "alphavantage_sentiment"
 
@@ -35,9 +36,10 @@ def refresh_dashboard(spark: SparkSession, base_dir: str, hours: int = 24, n: in
     end at their newest stored time. The rows that a page's views share are computed once.
     """
     out = run_folder(spark, "dashboard")
-    bars, news = read_table(spark, base_dir, "price_bars"), read_table(spark, base_dir, "news_articles")
-    rollup = stored(pv.rollup(pv.bars_lookback(bars, as_of_column("latest", bars, "window_start"), hours)), f"{out}/rollup")
-    recent = stored(nv.filter_news(news, as_of_column("latest", news, "published_at"), hours), f"{out}/recent")
+    bars, bars_end = recent_rows(spark, base_dir, "price_bars", "window_start", hours=hours)
+    news, news_end = recent_rows(spark, base_dir, "news_articles", "published_at", hours=hours)
+    rollup = stored(pv.rollup(pv.bars_lookback(bars, bars_end, hours)), f"{out}/rollup")
+    recent = stored(nv.filter_news(news, news_end, hours), f"{out}/recent")
     newest = nv.top_articles(recent, "newest", n)
     pages = {
         "prices": {

@@ -40,6 +40,20 @@ def enrich_with_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.enrich_sentiment(rows, scorers.fussy_letter_count_scorer, "description", 1)
 
 
+def score_with_time_limit(spark: SparkSession, base_dir: str, limit: float = 1.0,
+                          make_scorer: Callable = scorers.silent_letter_count_scorer) -> DataFrame:
+    """News rows, each scored in a call of its own that is given up after ``limit`` seconds.
+
+    The rows are kept in a folder of the run, with the identifiers of those whose call was
+    given up or failed beside them.
+    """
+    out = run_folder(spark, "score-with-limit")
+    rows = _news_rows(read_table(spark, base_dir, "news_messages", cpu_bound=True))
+    scored = stored(enrich.enrich_sentiment(rows, make_scorer, "description", 1, limit), f"{out}/news")
+    scored.where(F.col("finbert_sentiment").isNull()).select("news_id").write.parquet(f"{out}/given_up")
+    return scored
+
+
 def rescore_failed_news(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         make_scorer: Callable = scorers.letter_count_scorer, batch_size: int = 10) -> DataFrame:
     """The stored news with the articles scored whose scoring had failed, written to
@@ -110,6 +124,12 @@ SELECT {UNSCORED_COLUMNS},
   CASE WHEN description = '' OR contains(description, '!') THEN NULL ELSE score END AS finbert_score
 FROM lab""")
 
+SCORE_WITH_TIME_LIMIT_SQL = (f"WITH scored_input AS ({NEWS_ROWS_SQL})" + STAND_IN_LABELS + f"""
+SELECT {UNSCORED_COLUMNS},
+  CASE WHEN length(description) <= 3000 THEN label END AS finbert_sentiment,
+  CASE WHEN length(description) <= 3000 THEN score END AS finbert_score
+FROM lab""")
+
 RESCORE_FAILED_NEWS_SQL = "WITH scored_input AS (SELECT * FROM news_articles)" + STAND_IN_LABELS + f"""
 SELECT {UNSCORED_COLUMNS},
   CASE WHEN finbert_sentiment IS NULL OR finbert_score IS NULL THEN label ELSE finbert_sentiment END AS finbert_sentiment,

@@ -7,41 +7,51 @@ archive's own clock; pass a timestamp or ``None`` for the current time),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from ..functions.time import utc_date
 from ..operators.quotes import daily_quotes as _daily_quotes
 from ..plans import news_views as nv
 from ..plans import prices as pv
-from ..plans.timeframe import as_of_column
-from ..sources.tables import read_table
+from ..plans.timeframe import as_of_column, cutoff
+from ..sources.tables import newest_day, read_table
 from . import ingest as _ingest
 
 
-def _bars(spark, base_dir, as_of):
-    bars = read_table(spark, base_dir, "price_bars")
-    return bars, as_of_column(as_of, bars, "window_start")
+def recent_rows(spark: SparkSession, base_dir: str, name: str, column: str, as_of="latest", hours: int = 24) -> tuple[DataFrame, Column]:
+    """A stored table that holds at least the last ``hours`` before ``as_of``, and that time.
+
+    Of tables laid out by day, only the days in question are read.
+    """
+    newest = newest_day(spark, base_dir, name) if as_of == "latest" else None
+    ref = as_of_column(as_of, read_table(spark, base_dir, name, since=newest), column)
+    return read_table(spark, base_dir, name, since=utc_date(cutoff(ref, hours))), ref
+
+
+def _bars(spark, base_dir, as_of, hours):
+    return recent_rows(spark, base_dir, "price_bars", "window_start", as_of, hours)
 
 
 def _rollup(spark, base_dir, as_of, hours, unit="minute"):
-    bars, ref = _bars(spark, base_dir, as_of)
+    bars, ref = _bars(spark, base_dir, as_of, hours)
     return pv.rollup(pv.bars_lookback(bars, ref, hours), unit)
 
 
 def bars_lookback(spark: SparkSession, base_dir: str, as_of="latest", hours: int = 24) -> DataFrame:
     """Stored bars of the last ``hours``."""
-    bars, ref = _bars(spark, base_dir, as_of)
+    bars, ref = _bars(spark, base_dir, as_of, hours)
     return pv.bars_lookback(bars, ref, hours)
 
 
 def minute_rollup(spark: SparkSession, base_dir: str, as_of="latest", hours: int = 24) -> DataFrame:
     """Per symbol and minute rollup of recent stored bars, by time."""
-    bars, ref = _bars(spark, base_dir, as_of)
+    bars, ref = _bars(spark, base_dir, as_of, hours)
     return pv.minute_rollup(bars, ref, "minute", hours)
 
 
 def hourly_rollup(spark: SparkSession, base_dir: str, as_of="latest", hours: int = 24) -> DataFrame:
     """The same rollup per hour (the ``minute`` column holds the hour)."""
-    bars, ref = _bars(spark, base_dir, as_of)
+    bars, ref = _bars(spark, base_dir, as_of, hours)
     return pv.minute_rollup(bars, ref, "hour", hours)
 
 
@@ -90,19 +100,18 @@ def bar_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # News page ----------------------------------------------------------------
 
-def _news(spark, base_dir, as_of):
-    news = read_table(spark, base_dir, "news_articles")
-    return news, as_of_column(as_of, news, "published_at")
+def _news(spark, base_dir, as_of, hours):
+    return recent_rows(spark, base_dir, "news_articles", "published_at", as_of, hours)
 
 
 def _filtered(spark, base_dir, as_of, hours, symbols):
-    news, ref = _news(spark, base_dir, as_of)
+    news, ref = _news(spark, base_dir, as_of, hours)
     return nv.filter_news(news, ref, hours, symbols)
 
 
 def recent_news(spark: SparkSession, base_dir: str, as_of="latest", hours: int = 24) -> DataFrame:
     """Stored news of the last 24 hours, newest first."""
-    news, ref = _news(spark, base_dir, as_of)
+    news, ref = _news(spark, base_dir, as_of, hours)
     return nv.recent_news(news, ref, hours)
 
 

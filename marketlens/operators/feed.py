@@ -148,39 +148,57 @@ def feed_news_rows(responses: DataFrame, shift: int = STORED_SHIFT_HOURS) -> tup
     return rows, rejects
 
 
-def watchlist_news(responses: DataFrame, tickers: list[str], start: Column | None = None,
-                   end: Column | None = None, n: int = 50) -> DataFrame:
-    """Most relevant articles per watch-list ticker.
-
-    Candidates are feed articles with a url whose publication time lies in
-    ``[start, end]`` (either bound may be omitted) and whose
-    ``ticker_sentiment`` lists the ticker exactly. Relevance is the largest
-    parseable ``relevance_score`` of the pair over all responses; the top
-    ``n`` per ticker by relevance, then url, are ranked from 1. Partial
-    top-``n`` selection runs before the shuffle, so a hot ticker costs ``n``
-    rows per partition.
+def ticker_entries(responses: DataFrame) -> DataFrame:
+    """The articles that responses list for each ticker: ``ticker, url, published_at, relevance, n_responses``.
+
+    An entry needs a ticker (non-empty text), a url, a publication time of fifteen characters and
+    a relevance. ``relevance`` is the largest given and ``n_responses`` counts the responses that
+    hold the entry, so the entries of separate loads can be merged (:func:`ticker_index`).
     """
     parsed = parse_responses(responses).where(F.col("usable") & F.col("feed").isNotNull())
-    arts = parsed.select(F.explode("feed").alias("e"))
-    arts = arts.select(_s(F.col("e"), "url").alias("url"),
-                       compact_seconds_time(_s(F.col("e"), "time_published")).alias("ts"),
-                       F.col("e.ticker_sentiment").alias("ts_list"))
-    cond = F.col("url").isNotNull() & F.col("ts").isNotNull()
+    articles = parsed.select("response_id", F.explode("feed").alias("e")).select(
+        "response_id", F.col("e.url").alias("url"), compact_seconds_time(F.col("e.time_published")).alias("published_at"),
+        F.col("e.ticker_sentiment").alias("tickers"))
+    entries = articles.where(F.col("url").isNotNull() & F.col("published_at").isNotNull()).select("*", F.explode("tickers").alias("t"))
+    entries = entries.select("response_id", json_string(F.col("t.ticker")).alias("ticker"), "url", "published_at",
+                             finite_decimal(F.col("t.relevance_score")).alias("relevance"))
+    entry = ["ticker", "url", "published_at"]
+    once = (entries.where((F.col("ticker") != "") & F.col("relevance").isNotNull())
+            .groupBy("response_id", *entry).agg(F.max("relevance").alias("relevance")))
+    return once.groupBy(*entry).agg(F.max("relevance").alias("relevance"), F.count("*").alias("n_responses"))
+
+
+def ticker_index(entries: DataFrame) -> DataFrame:
+    """The entries of all loads as one row per ticker, url and publication time."""
+    return entries.groupBy("ticker", "url", "published_at").agg(
+        F.max("relevance").alias("relevance"), F.sum("n_responses").alias("n_responses"))
+
+
+def watchlist_from_index(entries: DataFrame, tickers: list[str], start: Column | None = None, end: Column | None = None,
+                         n: int = 50) -> DataFrame:
+    """Most relevant articles per watch-list ticker, published in ``[start, end]`` (either bound may be omitted).
+
+    Relevance is the largest of a ticker and url over all ``entries`` (:func:`ticker_entries` of
+    any loads); the top ``n`` per ticker by relevance, then url, are ranked from 1. Partial
+    top-``n`` selection runs before the shuffle, so a hot ticker costs ``n`` rows per partition.
+    """
+    entries = entries.where(F.col("ticker").isin(list(tickers)))
     if start is not None:
-        cond = cond & (F.col("ts") >= start)
+        entries = entries.where(F.col("published_at") >= start)
     if end is not None:
-        cond = cond & (F.col("ts") <= end)
-    pairs = arts.where(cond).select("url", F.explode("ts_list").alias("t"))
-    pairs = pairs.select(
-        json_string(F.col("t.ticker")).alias("ticker"), "url",
-        finite_decimal(_s(F.col("t"), "relevance_score")).alias("rel"))
-    pairs = pairs.where(F.col("ticker").isin(list(tickers)) & F.col("rel").isNotNull())
-    best = pairs.groupBy("ticker", "url").agg(F.max("rel").alias("relevance"))
+        entries = entries.where(F.col("published_at") <= end)
+    best = entries.groupBy("ticker", "url").agg(F.max("relevance").alias("relevance"))
     w = Window.partitionBy("ticker").orderBy(F.col("relevance").desc(), F.col("url").asc())
     return (best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("ticker", "url", "relevance", F.col("rank").cast("int").alias("rank")))
 
 
+def watchlist_news(responses: DataFrame, tickers: list[str], start: Column | None = None,
+                   end: Column | None = None, n: int = 50) -> DataFrame:
+    """:func:`watchlist_from_index` straight from the archived responses."""
+    return watchlist_from_index(ticker_entries(responses), tickers, start, end, n)
+
+
 def ticker_sentiment_daily(responses: DataFrame) -> DataFrame:
     """Per ticker and day, the articles about it and their mean ticker-specific
     score, weighted by relevance: ``ticker, day, n_articles, avg_score``.

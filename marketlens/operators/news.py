@@ -106,8 +106,8 @@ def explode_news(messages: DataFrame) -> DataFrame:
     return news_elements(messages).select("message_id", "position", "symbol", "url", "time_published")
 
 
-def to_news_rows(elements: DataFrame, shift: int = STORED_SHIFT_HOURS) -> DataFrame:
-    """Good elements as news-table rows, model columns null."""
+def to_news_rows(elements: DataFrame, shift: int = STORED_SHIFT_HOURS, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Good elements as news-table rows, model columns null, with ``extra`` columns behind them."""
     good = elements.where(F.col("element_reason").isNull())
     blank = F.lit("")
     published = compact_seconds_time("time_published")
@@ -125,8 +125,8 @@ def to_news_rows(elements: DataFrame, shift: int = STORED_SHIFT_HOURS) -> DataFr
         F.coalesce("sentiment", blank).alias("alphavantage_sentiment"),
         F.coalesce(score, F.lit(0.0)).alias("alphavantage_sentiment_score"),
         F.lit(None).cast("string").alias("finbert_sentiment"),
-        F.lit(None).cast("double").alias("finbert_score"),
-    ).select(*NEWS_COLUMNS)
+        F.lit(None).cast("double").alias("finbert_score"), *extra,
+    ).select(*NEWS_COLUMNS, *extra)
 
 
 def parse_news(messages: DataFrame) -> DataFrame:

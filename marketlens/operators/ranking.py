@@ -17,8 +17,8 @@ from ..session import checkpoint_root
 
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "rank",
-                         partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order``.
+                         partitions: int | None = None, kind: str = "int") -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order``, as a number of type ``kind``.
 
     ``order`` should identify rows uniquely; equal keys get distinct,
     arbitrary positions.
@@ -38,5 +38,5 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "rank",
                    F.lit(0)).alias("_offset"))
     local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (indexed.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+            .withColumn(name, (F.col("_offset") + local + 1).cast(kind))
             .drop("_part", "_row", "_offset"))

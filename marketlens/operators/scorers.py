@@ -7,6 +7,8 @@ Python worker, so a real model is loaded once and reused across batches.
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 
 
@@ -48,3 +50,15 @@ def fussy_letter_count_scorer():
                 raise ValueError("text refused by the scoring service")
         return inner(texts)
     return score
+
+
+def silent_letter_count_scorer():
+    """The letter-count stand-in, except that a call with a text of over 3,000
+    characters never answers, as an overloaded service does."""
+    inner = letter_count_scorer()
+
+    def score(texts):
+        if any(len(t) > 3000 for t in texts):
+            threading.Event().wait()
+        return inner(texts)
+    return score

@@ -47,24 +47,24 @@ def read_messages(spark, path: str, fmt: str = "text", streaming: bool = True,
 def read_topic(spark, path: str, streaming: bool = True) -> DataFrame:
     """A text topic (see :func:`write_messages`) as landed messages: one per line.
 
-    The message id is made of the file's name and the line, so it is the same whenever the
-    line is read again; equal lines of one file share it, as redelivered messages do. The
-    publish time is the file's.
+    The message id is made of the file's name and the line's number, so equal lines have ids of
+    their own, which are the same whenever they are read again. The publish time is the file's.
+    Files are read whole; :func:`write_messages` keeps them small.
     """
-    lines = read_messages(spark, path, streaming=streaming)
-    return lines.select(F.sha2(F.concat_ws("/", "_metadata.file_name", "value"), 256).alias("message_id"),
-                        F.col("_metadata.file_modification_time").alias("publish_time"),
-                        F.col("value").cast("binary").alias("data"))
+    files = read_messages(spark, path, streaming=streaming, options={"wholetext": "true"})
+    lines = files.select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_modification_time").alias("publish_time"),
+                         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("line", "text"))
+    return lines.select(F.concat_ws("/", "file", "line").alias("message_id"), "publish_time", F.col("text").cast("binary").alias("data"))
 
 
-def write_messages(messages: DataFrame, path: str, column: str = "message") -> None:
+def write_messages(messages: DataFrame, path: str, column: str = "message", file_messages: int = 1000) -> None:
     """Append messages to a topic folder as text, one message per line.
 
     Messages are single-line JSON (``to_json`` escapes line breaks inside
     strings), so a line-oriented reader or broker connector gets one message
-    per line back.
+    per line back. No file holds more than ``file_messages``.
     """
-    messages.select(F.col(column).alias("value")).write.mode("append").text(path)
+    messages.select(F.col(column).alias("value")).write.mode("append").option("maxRecordsPerFile", file_messages).text(path)
 
 
 def read_feed_files(spark, path: str, symbol: str | None = None) -> DataFrame:

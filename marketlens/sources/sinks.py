@@ -48,9 +48,8 @@ def append_once(df: DataFrame, path: str, key: str, partition_by: str | None = N
     sees each row at most once at any time. Appends by several jobs don't disturb each other.
     """
     spark, root = df.sparkSession, path.rstrip("/")
-    hadoop = spark._jvm.org.apache.hadoop.fs
+    fs, hadoop = file_system(spark, root)
     whole = hadoop.Path(f"{root}/_appends/{key}")
-    fs = whole.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(whole):
         attempt = f"{root}/_attempts/{key}-{uuid.uuid4().hex}"
         writer = df.write.partitionBy(partition_by) if partition_by else df.write
@@ -58,6 +57,19 @@ def append_once(df: DataFrame, path: str, key: str, partition_by: str | None = N
         fs.mkdirs(whole.getParent())
         if not fs.rename(hadoop.Path(attempt), whole):
             raise OSError(f"cannot name the append {key} to {path}")
+    _move_into_table(spark, root, key)
+
+
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and Hadoop's package of file classes."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    return hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration()), hadoop
+
+
+def _move_into_table(spark: SparkSession, root: str, key: str) -> None:
+    """Move the files of a whole append to where readers look for them, below the same partition folders."""
+    fs, hadoop = file_system(spark, root)
+    whole = hadoop.Path(f"{root}/_appends/{key}")
     prefix = len(fs.makeQualified(whole).toUri().getPath()) + 1
     files = fs.listFiles(whole, True)
     while files.hasNext():
@@ -68,7 +80,18 @@ def append_once(df: DataFrame, path: str, key: str, partition_by: str | None = N
         target = hadoop.Path(f"{root}/{folder}/{key}-{name}" if folder else f"{root}/{key}-{name}")
         fs.mkdirs(target.getParent())
         if not fs.rename(file, target):
-            raise OSError(f"cannot move {file} into {path}")
+            raise OSError(f"cannot move {file} into {root}")
+
+
+def appended_keys(spark: SparkSession, path: str) -> list[str]:
+    """The keys of all appends to the table at ``path``. Those that were cut short are completed first."""
+    root = path.rstrip("/")
+    fs, hadoop = file_system(spark, root)
+    folder = hadoop.Path(f"{root}/_appends")
+    keys = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    for key in keys:
+        _move_into_table(spark, root, key)
+    return keys
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:

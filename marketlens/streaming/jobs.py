@@ -14,15 +14,18 @@ import os
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import schemas
+from ..operators import klines
 from ..operators.bars import ohlcv_bars
+from ..operators.candles import BARS as PARTIAL_BARS
+from ..operators.candles import corrected_bars, partial_bars
 from ..operators.enrich import enrich_sentiment
-from ..operators.klines import classify_klines, kline_rejects, ticks_from
+from ..operators.klines import classify_klines, ticks_from
 from ..operators.news import parse_news, rejects_from, rows_from
 from ..sources.sinks import append_bars, append_news, append_once, check_table
 from ..sources.tables import read_stream_table
@@ -47,8 +50,8 @@ def bar_stream(messages: DataFrame, delay: str = "7 hours", duration: str = "5 m
     return ohlcv_bars(ticks, duration, shift)
 
 
-def _start(df: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, name: str, available_now: bool,
-           interval: str = "60 seconds") -> StreamingQuery:
+def start_batches(df: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, name: str, available_now: bool,
+                  interval: str = "60 seconds") -> StreamingQuery:
     """Call ``write(rows, key)`` for each micro-batch.
 
     A micro-batch that is repeated after a failure has the same key, made of the identity that
@@ -91,15 +94,46 @@ def start_bar_stream(spark: SparkSession, source, bars_table: str, rejects_path:
     messages = _messages(spark, source, "kline_messages", max_files_per_trigger)
 
     def keep_rejects(batch: DataFrame, key: str) -> None:
-        rejects = kline_rejects(batch).persist()
+        rejects = klines.kline_rejects(batch).persist()
         append_once(rejects, rejects_path, key)
         if log_path:
             _log_batch(batch, rejects, "bars", key, log_path)
         rejects.unpersist()
 
-    return [_start(bar_stream(messages, delay, lateness=lateness), lambda bars, key: append_bars(bars, bars_table, key),
+    return [start_batches(bar_stream(messages, delay, lateness=lateness), lambda bars, key: append_bars(bars, bars_table, key),
                    os.path.join(checkpoint, "bars"), "bars", available_now, interval),
-            _start(messages, keep_rejects, os.path.join(checkpoint, "kline_rejects"), "kline_rejects", available_now, interval)]
+            start_batches(messages, keep_rejects, os.path.join(checkpoint, "kline_rejects"), "kline_rejects", available_now, interval)]
+
+
+def start_corrected_bar_stream(spark: SparkSession, source, bars_table: str, rejects_path: str, checkpoint: str, grace: int = 10,
+                               max_files_per_trigger: int | None = None, available_now: bool = False,
+                               interval: str = "10 seconds", log_path: str | None = None) -> list[StreamingQuery]:
+    """Start a bar stream that corrects its bars when late ticks arrive, however late, instead of dropping these.
+
+    Each micro-batch is parsed once and adds the partial state of its ticks to ``bars_table``,
+    from which :func:`read_corrected_bars` gives every bar once. No open windows are kept in memory,
+    and no old message is read again. ``grace`` is the number of seconds after a window's end
+    from which a tick counts as late.
+    """
+    def store(batch: DataFrame, key: str) -> None:
+        parsed = classify_klines(batch).persist()
+        append_once(partial_bars(ticks_from(parsed, "publish_time"), grace), bars_table, key, partition_by="day")
+        rejects = klines.rejects_from(parsed)
+        append_once(rejects, rejects_path, key)
+        if log_path:
+            _log_batch(batch, rejects, "bars", key, log_path)
+        parsed.unpersist()
+
+    messages = _messages(spark, source, "kline_messages", max_files_per_trigger)
+    return [start_batches(messages, store, os.path.join(checkpoint, "corrected-bars"), "corrected-bars", available_now, interval)]
+
+
+def read_corrected_bars(spark: SparkSession, bars_table: str, ended_by: Column | None = None) -> DataFrame:
+    """The bars of :func:`start_corrected_bar_stream` with ``n_late``, each once, as corrected so far.
+
+    With ``ended_by`` (a stored time), only those whose window has ended by then.
+    """
+    return corrected_bars(spark.read.schema(PARTIAL_BARS).parquet(bars_table), ended_by)
 
 
 def start_news_stream(spark: SparkSession, source, news_table: str, rejects_path: str,
@@ -128,7 +162,7 @@ def start_news_stream(spark: SparkSession, source, news_table: str, rejects_path
             after_batch(key)
 
     messages = _messages(spark, source, "news_messages", max_files_per_trigger)
-    return [_start(messages, store, os.path.join(checkpoint, "news"), "news", available_now, interval)]
+    return [start_batches(messages, store, os.path.join(checkpoint, "news"), "news", available_now, interval)]
 
 
 def start_quote_stream(spark: SparkSession, messages: DataFrame, quotes_table: str, rejects_path: str, checkpoint: str,
@@ -150,7 +184,7 @@ def start_quote_stream(spark: SparkSession, messages: DataFrame, quotes_table: s
                     rejects_path, key)
         parsed.unpersist()
 
-    return [_start(messages, store, os.path.join(checkpoint, "quotes"), "quotes", available_now, interval)]
+    return [start_batches(messages, store, os.path.join(checkpoint, "quotes"), "quotes", available_now, interval)]
 
 
 def price_alerts(bars: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -183,7 +217,7 @@ def start_alert_stream(spark: SparkSession, bars_table: str, alerts_table: str,
     """
     check_table(spark, alerts_table, schemas.ALERTS)
     bars = spark.readStream.schema(schemas.BARS).parquet(bars_table)
-    return [_start(price_alerts(bars, threshold), lambda alerts, key: append_once(alerts, alerts_table, key),
+    return [start_batches(price_alerts(bars, threshold), lambda alerts, key: append_once(alerts, alerts_table, key),
                    checkpoint, "alerts", available_now, interval)]
 
 

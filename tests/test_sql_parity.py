@@ -8,9 +8,9 @@ import os
 import pytest
 
 from conftest import assert_same_as_sql, data_root
-from marketlens.jobs import ingest, klines, pages, quality, scoring, studies, topics, views
+from marketlens.jobs import ingest, klines, pages, quality, scoring, studies, topics, upkeep, views
 
-MODULES = (klines, ingest, views, quality, scoring, studies, pages, topics)
+MODULES = (klines, ingest, views, quality, scoring, studies, pages, topics, upkeep)
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and callable(getattr(m, name[:-4].lower(), None))]
 
