@@ -109,6 +109,15 @@ BOOSTERS_DOWN = (
 #: After "never", these words praise more ("never so good"), and "without doubt" denies nothing.
 NEVER_SO, NEVER_SO_SCALAR = ("so", "this"), 1.25
 
+#: Phrases whose lexicon words take the phrase's valence instead of their own.
+IDIOMS = {
+    "the shit": 3.0, "the bomb": 3.0, "bad ass": 1.5, "badass": 1.5, "bus stop": 0.0, "yeah right": -2.0,
+    "kiss of death": -1.5, "to die for": 3.0, "beating heart": 3.1, "broken heart": -2.9,
+}
+
+#: "least" denies the word behind it ("least happy"), but not after one of these.
+LEAST_AFTER = ("at", "very")
+
 #: Constants of the method: degree-word step, capitals step, negation scale,
 #: per-mark emphasis of "!" (at most four) and of "?" (two or three; 0.96 above).
 BOOSTER_STEP = 0.293
@@ -123,11 +132,32 @@ def _sign(x: Column) -> Column:
     return F.when(x > 0, F.lit(1.0)).when(x < 0, F.lit(-1.0)).otherwise(F.lit(0.0))
 
 
+def phrase_values(words: str, phrases: dict[str, float]) -> Column:
+    """For each word of an array of lower-case words, the value of a phrase that it is part of, or null.
+
+    Texts without any of the phrases' words in a row are passed over.
+    """
+    values = F.create_map(*[F.lit(x) for item in phrases.items() for x in item])
+    longest = max(len(p.split()) for p in phrases)
+
+    def value(_: Column, i: Column) -> Column:
+        found = []
+        for length in range(longest, 0, -1):
+            for before in range(length):
+                run = F.concat_ws(" ", *[F.get(words, i + (k - before)) for k in range(length)])
+                found.append(F.try_element_at(values, run))
+        return F.coalesce(*found)
+
+    text = F.concat(F.lit(" "), F.array_join(words, " ", ""), F.lit(" "))
+    some = reduce(Column.__or__, [F.contains(text, F.lit(f" {p} ")) for p in phrases])
+    return F.when(some, F.transform(words, value)).otherwise(F.transform(words, lambda _: F.lit(None).cast("double")))
+
+
 def rule_based_sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "news_id",
                          text_col: str = "description", alpha: float = 15.0) -> DataFrame:
     """``id, compound, label`` with the rule-based heuristics: capitals,
     degree words (also of two words, as "kind of") and negation within three
-    preceding tokens, contrast around "but", and "!"/"?" emphasis. Each negation
+    preceding tokens, "least", idioms, contrast around "but", and "!"/"?" emphasis. Each negation
     counts, so two of them mostly cancel out.
 
     The context of each token (capitals, degree steps, negation, contrast)
@@ -165,7 +195,8 @@ def rule_based_sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "new
             between = [F.coalesce(F.get("_low", i + k), F.lit("")) for k in range(1, distance)]
             so = reduce(Column.__or__, [b.isin(*NEVER_SO) for b in between], F.lit(False))
             doubt = reduce(Column.__or__, [b == "doubt" for b in between], F.lit(False))
-            return (F.when((w == "never") & so, F.lit(NEVER_SO_SCALAR)).when((w == "without") & doubt, F.lit(1.0))
+            least = (w == "least") & ~F.coalesce(F.get("_low", i - 1), F.lit("")).isin(*LEAST_AFTER) if distance == 1 else F.lit(False)
+            return (F.when(least, F.lit(NEGATION_SCALAR)).when((w == "never") & so, F.lit(NEVER_SO_SCALAR)).when((w == "without") & doubt, F.lit(1.0))
                     .when(F.array_contains(negs, w), F.lit(NEGATION_SCALAR)).otherwise(F.lit(1.0)))
         return F.transform("_low", factor)
 
@@ -182,7 +213,7 @@ def rule_based_sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "new
         # In "kind of" the first word is no praise.
         F.transform("_low", lambda w, i: F.when((w == "kind") & (F.get("_low", i + 1) == "of"), F.lit("kind of")).otherwise(w))
         .alias("stripped"),
-        F.col("_loud").alias("loud"),
+        F.col("_loud").alias("loud"), phrase_values("_low", IDIOMS).alias("idiom"),
         *[shifted("_step", k, F.lit(0.0)).alias(f"s{k}") for k in (1, 2, 3)],
         *[shifted(f"_neg{k}", k, F.lit(1.0)).alias(f"n{k}") for k in (1, 2, 3)])
     bangs = F.least(F.char_length("_text") - F.char_length(F.replace("_text", F.lit("!"), F.lit(""))), F.lit(4))
@@ -199,10 +230,10 @@ def rule_based_sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "new
                 .when(pos > F.col("_but"), 1.5).otherwise(1.0))
     tok = F.when(F.col("c.stripped") != "kind of", F.col("c.tok"))
     exploded = exploded.select("_row", "_id", "_emph", tok.alias("tok"),
-                               F.col("c.stripped").alias("stripped"), adj.alias("adj"),
+                               F.col("c.stripped").alias("stripped"), F.col("c.idiom").alias("idiom"), adj.alias("adj"),
                                negated.alias("neg"), contrast.alias("contrast"))
     matched = _match(exploded, lexicon_table(lexicon))
-    base = F.col("v")
+    base = F.when(F.col("v").isNotNull(), F.coalesce("idiom", "v"))
     v = (base + _sign(base) * F.col("adj"))
     v = v * F.col("neg") * F.col("contrast")
     per_row = matched.groupBy("_row", "_id").agg(F.sum(F.when(base.isNotNull(), v)).alias("s"),

@@ -59,9 +59,11 @@ def classify_news_messages(messages: DataFrame) -> DataFrame:
                      _v=F.try_parse_json(F.when(utf8 & single_json(text), text)), _utf8=utf8)
     df = materialize(df, ["message_id", "publish_time", "_v", "_utf8"],
                      elements=F.when(F.col("_v").isNotNull(), F.try_variant_get("_v", "$", "array<variant>"))
-                     .when(F.col("_utf8") & single_json(text), _repeated_keys(text)))
+                     .when(F.col("_utf8") & single_json(text), _repeated_keys(text)),
+                     # VARIANT also refuses an object that repeats a key, though it is JSON.
+                     _json=F.col("_v").isNotNull() | (F.col("_utf8") & single_json(text) & F.json_object_keys(text).isNotNull()))
     reason = (F.when(~F.col("_utf8"), "bad_utf8")
-              .when(F.col("_v").isNull() & F.col("elements").isNull(), "bad_json")
+              .when(~F.coalesce("_json", F.lit(False)) & F.col("elements").isNull(), "bad_json")
               .when(F.col("elements").isNull(), "not_array"))
     return df.select("message_id", "publish_time", "elements", reason.alias("message_reason"))
 

@@ -12,6 +12,7 @@ Batch jobs and streams append to the same folder, so any Parquet reader sees the
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +84,19 @@ def _move_into_table(spark: SparkSession, root: str, key: str) -> None:
             raise OSError(f"cannot move {file} into {root}")
 
 
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill the folder ``path``, unless an earlier run has filled it.
+
+    It writes to another folder that is renamed when whole, so one that was cut short doesn't count.
+    """
+    fs, hadoop = file_system(spark, path)
+    if not fs.exists(hadoop.Path(path)):
+        attempt = f"{path}-{uuid.uuid4().hex}"
+        write(attempt)
+        if not fs.rename(hadoop.Path(attempt), hadoop.Path(path)):
+            raise OSError(f"cannot name {path}")
+
+
 def appended_keys(spark: SparkSession, path: str) -> list[str]:
     """The keys of all appends to the table at ``path``. Those that were cut short are completed first."""
     root = path.rstrip("/")

@@ -11,7 +11,7 @@ from conftest import data_root, normalized
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.jobs import pages, views
+from marketlens.jobs import pages, topics, views
 from marketlens.operators.klines import classify_klines
 from marketlens.operators.lexicon import rule_based_sentiment
 from marketlens.operators.news import explode_news, news_rejects
@@ -29,11 +29,24 @@ def _messages(spark, *texts):
 
 def test_topic_lines_keep_their_ids_and_text(spark, scratch_dir):
     topic = os.path.join(scratch_dir, "topic")
-    texts = ['["naïve \\n “quoted”"]', "[]", '[{"a": 1}]']
+    texts = ['["naïve \\n “quoted”"]', "[]", '[{"a": 1}]', "[]"]
     write_messages(spark.createDataFrame([(t,) for t in texts], "message string"), topic)
     first, again = (read_topic(spark, topic, streaming=False).collect() for _ in range(2))
     assert sorted(r["data"].decode() for r in first) == sorted(texts)
-    assert {r["message_id"] for r in first} == {r["message_id"] for r in again} and len({r["message_id"] for r in first}) == 3
+    assert {r["message_id"] for r in first} == {r["message_id"] for r in again} and len({r["message_id"] for r in first}) == 4
+
+
+def test_topic_path_goes_on_in_its_folder(spark, scratch_dir):
+    base, folder = os.path.join(data_root(), "sf0.001"), os.path.join(scratch_dir, "path")
+
+    def stopped():
+        raise RuntimeError("made-up stop before the stream")
+
+    with pytest.raises(Exception, match="made-up stop"):
+        topics.feed_topic_to_news_table(spark, base, stopped, folder)
+    first, again = (normalized(tuple(r) for r in topics.feed_topic_to_news_table(spark, base, folder=folder).collect()) for _ in range(2))
+    assert first == again == normalized(tuple(r) for r in topics.feed_topic_to_news_table(spark, base).collect())
+    assert topics.quote_topic_to_table(spark, base, folder + "-quotes").count() == topics.quote_topic_to_table(spark, base, folder + "-quotes").count()
 
 
 def test_symbols_and_quotes_must_be_json_strings(spark):
@@ -55,6 +68,11 @@ def test_array_whose_object_repeats_a_key_is_read(spark):
     assert {r["reason"] for r in news_rejects(messages).collect()} == {"bad_time", "bad_record"}
 
 
+def test_object_that_repeats_a_key_is_no_array(spark):
+    messages = _messages(spark, '{"symbol": "A", "symbol": "B"}').unionByName(_messages(spark, '{"symbol": "A", "symbol": }'))
+    assert sorted(r["reason"] for r in news_rejects(messages).collect()) == ["bad_json", "not_array"]
+
+
 def test_ticks_are_late_by_their_publication(spark):
     ticks = spark.sql("""SELECT timestamp_seconds(10) AS event_time, timestamp_seconds(s) AS publish_time
                          FROM VALUES (11), (360), (361) AS t(s)""")
@@ -89,8 +107,10 @@ def test_refreshed_views_equal_the_single_ones(spark):
 
 @pytest.mark.parametrize("text,valence", [
     ("good", 2.0), ("kind of good", 2.0 - 0.293 ), ("not good", -0.74 * 2), ("not not good", 0.74 ** 2 * 2),
-    ("never so good", 1.25 * (2 + 0.293)), ("without doubt good", 2.0), ("never good", -0.74 * 2)])
+    ("never so good", 1.25 * (2 + 0.293)), ("without doubt good", 2.0), ("never good", -0.74 * 2),
+    ("least good", -0.74 * 2), ("at least good", 2.0), ("the very least good", 2 + 0.293 * 0.95), ("least of all good", 2.0),
+    ("a kiss of death", -1.5), ("the kiss of", 1.8), ("not the kiss of death", 0.74 * 1.5), ("yeah right good", 2.0)])
 def test_rule_based_scores_worked_by_hand(spark, text, valence):
-    lexicon = spark.createDataFrame([("good", 2.0), ("kind", 1.5)], "word string, valence double")
+    lexicon = spark.createDataFrame([("good", 2.0), ("kind", 1.5), ("kiss", 1.8)], "word string, valence double")
     docs = spark.createDataFrame([("a", text)], "news_id string, description string")
     assert rule_based_sentiment(docs, lexicon).first()["compound"] == pytest.approx(valence / math.sqrt(valence ** 2 + 15))
