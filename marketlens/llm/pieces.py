@@ -5,12 +5,14 @@ Every piece of the vocabulary is found in it by binary search, which gives all i
 occurrences at once as one range. The occurrences, put in order of position, are the edges
 of a graph over the text, and relaxing it yields the segmentation: of all edges that join
 two neighbouring segments, the best-ranked one is taken until none is left. All words relax
-side by side.
+side by side, and long ones by a queue of their edges, which takes time in proportion to their length.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from .text import filled
 SPACE = "▁"
 #: Distinct characters of words that are indexed together.
 BLOCK = 1 << 20
+#: Words beyond this length are cut where no piece can reach across, and relax by a queue.
+LONG = 48
 
 
 class Vocabulary:
@@ -50,6 +54,12 @@ class Vocabulary:
         for row, i in enumerate(self.ids):
             self.letters[row, :self.lengths[row]] = [ord(c) for c in self.names[i]]
 
+        #: A word with the spaces before it. A character that no piece joins to others is a word of its own.
+        joining = "".join(map(re.escape, sorted({c for i in self.ids for c in self.names[i]} - {SPACE})))
+        self.word = re.compile(f"{SPACE}*[{joining}]+|{SPACE}+|.", re.DOTALL)
+        pairs = {name[k:k + 2] for name in (self.names[i] for i in self.ids) for k in range(len(name) - 1)}
+        self.pairs = np.array(sorted(ord(a) << 21 | ord(b) for a, b in pairs))
+
         #: The text of each piece, by id.
         self.raw = [n.replace(SPACE, " ").encode() for n in self.names]
         for byte, i in self.bytes.items():
@@ -61,10 +71,57 @@ class Vocabulary:
         return [known] if known is not None else [self.bytes[b] for b in char.encode("utf-8", "surrogatepass")]
 
 
+def cut_long(word: str, vocabulary: Vocabulary) -> list[str]:
+    """A word in parts between which no two neighbouring characters stand together in any piece."""
+    letters = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    ends = (np.flatnonzero(~np.isin(letters[:-1] << 21 | letters[1:], vocabulary.pairs)) + 1).tolist()
+    return [word[a:b] for a, b in zip([0, *ends], [*ends, len(word)])]
+
+
+def relax_long(begin: int, size: int, edges: np.ndarray, vocabulary: Vocabulary) -> list[tuple[int, int]]:
+    """The segments of one word as (start, edge), -1 for single characters.
+
+    ``edges`` holds, by length and start, the piece that covers these characters. Its best edge
+    comes from a queue; entries whose segments have changed since are passed over.
+    """
+    rank, own = vocabulary.rank, edges[:, begin:begin + size].T.tolist()
+    length, before, made = [1] * size, list(range(-1, size - 1)), [-1] * size
+
+    def entry(at: int, joined: int) -> tuple[int, int, int] | None:
+        edge = own[at][joined] if joined <= vocabulary.longest else -1
+        return (int(rank[edge]), at, joined) if edge >= 0 else None
+
+    queue = [e for e in (entry(at, 2) for at in range(size - 1)) if e]
+    heapify(queue)
+    while queue:
+        _, at, joined = heappop(queue)
+        after = at + length[at]
+        if not length[at] or after >= size or length[at] + length[after] != joined:
+            continue
+        length[at], length[after], made[at] = joined, 0, own[at][joined]
+        after = at + joined
+        if after < size:
+            before[after] = at
+            new = entry(at, joined + length[after])
+            if new:
+                heappush(queue, new)
+        if at:
+            new = entry(before[at], length[before[at]] + joined)
+            if new:
+                heappush(queue, new)
+    return [(begin + at, made[at]) for at in range(size) if length[at]]
+
+
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The positions of ``text`` in order of what follows them, compared over ``depth`` characters."""
-    rank = np.unique(text, return_inverse=True)[1].astype(np.int64) + 1
-    width = 1
+    letter = np.unique(text, return_inverse=True)[1].astype(np.int64) + 1
+    # As many letters as fit into one number are compared at once.
+    bits = int(letter.max()).bit_length()
+    width = min(62 // bits, len(letter))
+    rank = np.zeros_like(letter)
+    for k in range(width):
+        rank[:len(letter) - k] |= letter[k:] << bits * (width - 1 - k)
+    rank = np.unique(rank, return_inverse=True)[1].astype(np.int64) + 1
     while width < depth:
         ahead = np.zeros_like(rank)
         ahead[:-width] = rank[width:]
@@ -116,9 +173,12 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
 
     start = np.flatnonzero(inner)
     of = np.searchsorted(begins, start, "right") - 1
+    long = [segment for word in np.flatnonzero(sizes > LONG) for segment in relax_long(int(begins[word]), int(sizes[word]), edges, vocabulary)]
+    short = sizes[of] <= LONG
+    start, of = start[short], of[short]
     length = np.ones(len(start), np.int64)
     made = np.full(len(start), -1, np.int64)
-    done: list[tuple[np.ndarray, ...]] = []
+    done = [tuple(np.array(long, np.int64).reshape(-1, 2).T)]
     none = np.iinfo(np.int64).max
     while len(start):
         joined = length[:-1] + length[1:]
@@ -128,42 +188,44 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
         best = np.minimum.reduceat(cost, heads)
         runs = np.diff(np.append(heads, len(of)))
         live = np.repeat(best < none, runs)
-        done.append((start[~live], length[~live], made[~live]))
+        done.append((start[~live], made[~live]))
         merge = np.flatnonzero(live & (cost == np.repeat(best, runs)))
         length[merge] += length[merge + 1]
         made[merge] = edge[merge]
         live[merge + 1] = False
         start, of, length, made = start[live], of[live], length[live], made[live]
 
-    start, length, made = (np.concatenate(x) for x in zip(*done))
+    start, made = (np.concatenate(x) for x in zip(*done))
     sort = np.argsort(start)
     start, made = start[sort], made[sort]
-    single = {int(c): vocabulary.char_ids(chr(c)) for c in np.unique(text[start[made < 0]])}
-    bounds = np.searchsorted(start, np.append(begins, len(text) + 1))
-    ids = np.where(made >= 0, vocabulary.ids[made], -1).tolist()
-    letters = text[start].tolist()
-    flat = [[i] if i >= 0 else single[c] for i, c in zip(ids, letters)]
-    return [[i for part in flat[a:b] for i in part] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-
-
-def split_words(text: str) -> list[str]:
-    """A text's words, each with the spaces before it; no piece reaches from one into the next."""
-    if not text:
-        return []
-    marked = (" " + text).replace(" ", SPACE)
-    parts = marked.split(SPACE)[1:]
-    words, spaces = [], ""
-    for part in parts:
-        spaces += SPACE
-        if part:
-            words.append(spaces + part)
-            spaces = ""
-    return words + [spaces] if spaces else words
+    # Characters without a piece of their own take one id for each of their bytes.
+    alone = np.flatnonzero(made < 0)
+    letters, which = np.unique(text[start[alone]], return_inverse=True)
+    spelt = [vocabulary.char_ids(chr(c)) for c in letters.tolist()]
+    count = np.ones(len(start), np.int64)
+    count[alone] = np.array([len(s) for s in spelt], np.int64)[which]
+    first = np.append(0, np.cumsum(count))
+    ids = np.empty(first[-1], np.int64)
+    ids[first[:-1][made >= 0]] = vocabulary.ids[made[made >= 0]]
+    for k in range(max(map(len, spelt), default=0)):
+        has = np.array([len(s) > k for s in spelt])[which]
+        ids[first[alone[has]] + k] = np.array([s[k] if len(s) > k else 0 for s in spelt])[which[has]]
+    bounds = first[np.searchsorted(start, np.append(begins, len(text) + 1))].tolist()
+    ids = ids.tolist()
+    return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def split_words(text: str, vocabulary: Vocabulary) -> list[str]:
+    """A text in words, each with the spaces before it; no piece reaches from one into the next."""
+    words = vocabulary.word.findall((" " + text).replace(" ", SPACE)) if text else []
+    if max(map(len, words), default=0) > LONG:
+        return [part for word in words for part in (cut_long(word, vocabulary) if len(word) > LONG else (word,))]
+    return words
 
 
 def encode_batch(texts: list[str], vocabulary: Vocabulary, known: dict[str, list[int]]) -> list[list[int]]:
     """The piece ids of whole texts. ``known`` keeps the ids of words met before."""
-    split = [split_words(t) for t in texts]
+    split = [split_words(t, vocabulary) for t in texts]
     new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in known]
     block, size = [], 0
     for word in new + [""]:
