@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -226,7 +227,7 @@ def split_words(text: str, vocabulary: Vocabulary) -> list[str]:
 def encode_batch(texts: list[str], vocabulary: Vocabulary, known: dict[str, list[int]]) -> list[list[int]]:
     """The piece ids of whole texts. ``known`` keeps the ids of words met before."""
     split = [split_words(t, vocabulary) for t in texts]
-    new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in known]
+    new = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in known]
     block, size = [], 0
     for word in new + [""]:
         if block and (not word or size > BLOCK):
@@ -234,7 +235,7 @@ def encode_batch(texts: list[str], vocabulary: Vocabulary, known: dict[str, list
             block, size = [], 0
         block.append(word)
         size += len(word)
-    return [[i for w in words for i in known[w]] for words in split]
+    return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
 
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
@@ -265,8 +266,10 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
                 if len(known) > memory:
                     known.clear()
                 ids = encode_batch(texts, shared.value, known)
-                yield pa.record_batch([batch.column(0).slice(at, len(texts)), pa.array(ids, pa.list_(pa.int32())),
-                                       pa.array(map(len, ids), pa.int64()),
+                lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+                ends = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
+                flat = pa.array(np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum()))
+                yield pa.record_batch([batch.column(0).slice(at, len(texts)), pa.ListArray.from_arrays(ends, flat), pa.array(lengths),
                                        pa.array([decode(i, shared.value) == t for i, t in zip(ids, texts)])],
                                       ["doc_id", "ids", "n_pieces", "restored"])
                 at += len(texts)
