@@ -58,35 +58,48 @@ WORDS = bytes(
 TAG_LINE = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
 TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
+#: Licence names that look like common words.
+PLAIN_NAMES = {"beerware", "curl", "ruby", "sleepycat", "vim", "zlib"}
+#: All other identifiers hold a digit or two capitals; exceptions may say what they are.
+IDENTIFIER = re.compile(r"[0-9]|[A-Z].*[A-Z]|-exception")
 
 
 def evaluate(expression: str) -> tuple[frozenset[str], float] | None:
     """The labels and the freedom of a licence expression; None if it doesn't parse.
 
     ``or`` lets the reader choose the freer side, ``and`` binds to the stricter one, and
-    ``with`` loosens a licence by an exception. Text after a complete expression is ignored.
+    ``with`` loosens a licence by an exception. Text after a complete expression is ignored,
+    as in ``MIT and see the file COPYING``.
     """
-    values: list[tuple[frozenset[str], float]] = []
+    labels: set[str] = set()
+    values: list[float] = []
     operators: list[str] = []
 
     def apply() -> None:
         operator, right, left = operators.pop(), values.pop(), values.pop()
-        if operator == "with":
-            values.append((left[0], min(1.0, left[1] + EXCEPTION)))
-        else:
-            values.append((left[0] | right[0], (max if operator == "or" else min)(left[1], right[1])))
+        values.append(min(1.0, left + EXCEPTION) if operator == "with" else (max if operator == "or" else min)(left, right))
 
     wants_value = True
-    for token in map(str.lower, TOKEN.findall(expression)):
+    for match in TOKEN.finditer(expression):
+        name = match[0].rstrip(".")
+        token = name.lower()
         if wants_value:
             if token == "(":
                 operators.append(token)
             elif token == ")" or token in PRECEDENCE:
                 return None
-            else:
-                label = next((v for k, v in IDENTIFIERS.items() if token.startswith(k)), (token, 0.5))
-                values.append((frozenset([label[0]]), label[1]))
+            elif token in IDENTIFIERS or token in PLAIN_NAMES or IDENTIFIER.search(name):
+                label, freedom = next((v for k, v in IDENTIFIERS.items() if token.startswith(k)), (token, 0.5))
+                if operators[-1:] != ["with"]:
+                    labels.add(label)
+                values.append(freedom)
+                wants_value = False
+            elif operators and operators[-1] in PRECEDENCE:
+                operators.pop()
                 wants_value = False
+                break
+            else:
+                return None
         elif token == ")":
             while operators and operators[-1] != "(":
                 apply()
@@ -104,7 +117,7 @@ def evaluate(expression: str) -> tuple[frozenset[str], float] | None:
         return None
     while operators:
         apply()
-    return values[0]
+    return frozenset(labels), values[0]
 
 
 def automaton():
@@ -124,12 +137,10 @@ def scan(text: str, phrases) -> dict:
     """What :func:`find_licenses` returns for one text, but for its identifier."""
     words = text.encode("utf-8", "surrogatepass").translate(WORDS).split()
     line = f" {b' '.join(words).decode('latin-1')} "
-    starts, base, labels, freedom, at, n = [], set(), set(), [], 0, 0
+    starts, base, labels, freedom, at, n, tagged = [], set(), set(), [], 0, 0, False
     for end, (length, label, is_base) in phrases.iter(line):
         if not label:
-            for value in filter(None, map(evaluate, TAG_LINE.findall(text))):
-                labels |= value[0]
-                freedom.append(value[1])
+            tagged = True
             continue
         labels.add(label)
         freedom.append(FREEDOM[label])
@@ -138,6 +149,9 @@ def scan(text: str, phrases) -> dict:
             n, at = n + line.count(" ", at, start), start
             starts.append(n)
             base.add(label)
+    for value in filter(None, map(evaluate, TAG_LINE.findall(text) if tagged else [])):
+        labels |= value[0]
+        freedom.append(value[1])
     return {"n_words": len(words), "n_base": len(starts), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
             "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(labels)), "score": min(freedom, default=0.5)}
 
