@@ -42,11 +42,12 @@ def keep_decided(docs: DataFrame, id_col: str, digest: Column, decided: DataFram
     rows that agree in both, one stays.
     """
     checkpoint_root(docs.sparkSession)
-    marked = (decided.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_of"))
-              .agg(F.bool_and("kept").alias("_kept"), F.count("*").alias("_n")).where("not _kept or _n > 1").checkpoint())
-    rows = docs.withColumn("_digest", digest)
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_of"))
-    result, repeated = rows.join(marked, same, "left_anti"), marked.where("_kept")
+    marked = (decided.groupBy(F.col("doc_id").alias("id"), F.col("digest").alias("of"))
+              .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1").checkpoint())
+    # The columns travel as one, so that none can clash with those made here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"), digest.alias("digest"))
+    same = F.col("row_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of"))
+    result, repeated = rows.join(marked, same, "left_anti"), marked.where("kept")
     if not repeated.isEmpty():
-        result = result.union(rows.join(repeated, same, "left_semi").dropDuplicates([id_col, "_digest"]))
-    return result.select(*docs.columns)
+        result = result.union(rows.join(repeated, same, "left_semi").dropDuplicates(["row_id", "digest"]))
+    return result.select("row.*")
