@@ -4,8 +4,8 @@ Some patterns are enough by themselves: a value assigned to a password-like name
 a cloud access identifier, a long run of hex digits. Others are weak: a random-looking
 token is a secret only where the identifier it belongs to stands nearby. The parts of
 such credentials (identifiers, users, endpoints, tokens) are therefore joined by the
-distance between them. A scope never reaches beyond its text, so this join runs on
-the arrays of parts within each row and needs no shuffle.
+distance between them. A scope never reaches beyond its text, so this interval join
+sweeps over the sorted parts within each row, once in each direction, and needs no shuffle.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ PARTS = {
     "endpoint": r"""(?i:https?|ftp|jdbc:\w+|mongodb|redis|amqps?)://[^\s"'<>]+|(?i:host|endpoint(?:_?suffix)?|bucket)["']?\x20*[:=]\x20*["']?[^\s"'<>]{3,}""",
     "linked": r"(?<![A-Za-z0-9+/_-])(?!AKIA)(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?",
 }
-SPAN = "struct<kind:string,rank:int,start:long,end:long,found:string>"
+SPAN = "struct<kind:string,rank:int,start:long,end:long>"
+#: Elements that are handled together, so that growing a result copies few of them.
+BLOCK = 256
+CUT = "struct<from:long,to:long>"
 
 
 def _literal(pattern: str) -> str:
@@ -43,31 +46,81 @@ def hinted(folded: str, *kinds: str) -> str:
     return "(" + " or ".join(f"contains({folded}, '{h}')" for k in kinds for h in HINTS[k]) + ")"
 
 
-def spans_of(text: str, kind: str, pattern: str, rank: int) -> Column:
+def _blocks(items: str) -> str:
+    """The array ``items`` cut into arrays of up to BLOCK elements; an empty one gives one empty block."""
+    return f"transform(sequence(0, cast((size({items}) - 1) div {BLOCK} as int)), b -> slice({items}, b * {BLOCK} + 1, {BLOCK}))"
+
+
+def running(items: str, start: str, step: str, value: str, of: str) -> str:
+    """An array of what a fold over ``items`` gives on its way.
+
+    The state ``s.at`` begins as ``start`` and becomes ``step`` after each element ``x``, for which
+    ``value`` gives an array (of type ``of``) of results. Results are gathered in blocks: appending
+    each to one array would copy all earlier ones.
+    """
+    return f"""transform(array({items}), i -> aggregate({_blocks("i")},
+        struct({start} as at, cast(array() as array<array<{of}>>) as done),
+        (a, block) -> aggregate(block, struct(a.at as at, cast(array() as array<{of}>) as out),
+            (s, x) -> struct({step} as at, concat(s.out, {value}) as out),
+            s -> struct(s.at as at, concat(a.done, array(s.out)) as done)),
+        a -> flatten(a.done)))[0]"""
+
+
+def _none(of: str = SPAN) -> str:
+    return f"cast(array() as array<{of}>)"
+
+
+def spans_of(text: str, kind: str, pattern: str, rank: int, keep: str = "true") -> Column:
     """The leftmost non-overlapping matches of ``pattern`` as an array of spans in code points.
 
-    Positions follow from the lengths of the matches and of what lies between them.
+    Positions follow from the lengths of the matches and of what lies between them. ``keep`` is a
+    condition on the match ``x.`1```.
     """
     p = _literal(pattern)
-    return F.expr(f"""
-        if(not {text} rlike {p}, cast(array() as array<{SPAN}>),
-           aggregate(arrays_zip(split({text}, {p}, -1), regexp_extract_all({text}, {p}, 0)),
-                     struct(0L as at, cast(array() as array<{SPAN}>) as spans),
-                     (s, x) -> struct(
-                         s.at + length(x.`0`) + coalesce(length(x.`1`), 0) as at,
-                         if(x.`1` is null, s.spans, concat(s.spans, array(struct(
-                             '{kind}' as kind, {rank} as rank, s.at + length(x.`0`) as start,
-                             s.at + length(x.`0`) + length(x.`1`) as end, x.`1` as found)))) as spans),
-                     s -> s.spans))""")
+    spans = running(
+        f"arrays_zip(split({text}, {p}, -1), regexp_extract_all({text}, {p}, 0))", "0L",
+        "s.at + length(x.`0`) + coalesce(length(x.`1`), 0)",
+        f"""if(x.`1` is not null and {keep}, array(struct('{kind}' as kind, {rank} as rank, s.at + length(x.`0`) as start,
+                                                   s.at + length(x.`0`) + length(x.`1`) as end)), {_none()})""", SPAN)
+    return F.expr(f"if({text} rlike {p}, {spans}, {_none()})")
 
 
 def base_spans(text: str, folded: str) -> Column:
     """All spans that are secrets by themselves; ``folded`` is the text in lower case."""
-    none = F.expr(f"cast(array() as array<{SPAN}>)")
-    found = {kind: spans_of(text, kind, p, i) for i, (kind, p) in enumerate(KINDS.items())}
-    found["assign"] = F.filter(found["assign"], lambda s: F.length(
-        F.regexp_extract(s["found"], ASSIGN, 2)) >= MIN_VALUE)
-    return F.concat(*(F.when(F.expr(hinted(folded, k)), v).otherwise(none) if k in HINTS else v for k, v in found.items()))
+    keep = {"assign": f"length(regexp_extract(x.`1`, {_literal(ASSIGN)}, 2)) >= {MIN_VALUE}"}
+    found = {kind: spans_of(text, kind, p, i, keep.get(kind, "true")) for i, (kind, p) in enumerate(KINDS.items())}
+    return F.concat(*(F.when(F.expr(hinted(folded, k)), v).otherwise(F.expr(_none())) if k in HINTS else v
+                      for k, v in found.items()))
+
+
+def linked_spans(parts: str, base: str, scope: int) -> str:
+    """The tokens of ``parts`` that belong to a credential, and that no span of ``base`` touches.
+
+    A sweep from the left tells each token where the last part of each role started and how far base
+    spans reach; one from the right tells where the next ones start.
+    """
+    roles = ("access", "user", "endpoint")
+    place = f"struct<{','.join(f'{r}:long' for r in (*roles, 'base'))}>"
+    event = "struct<start:long,end:long,role:string"
+    events = ", ".join(f"transform({spans}, p -> struct(p.start as start, p.end as end, '{role}' as role))"
+                       for role, spans in [*((r, f"{parts}.{r}") for r in (*roles, "linked")), ("base", base)])
+
+    def at(value: int) -> str:
+        return f"cast(struct({', '.join([f'{value}L'] * (len(roles) + 1))}) as {place})"
+
+    def step(reach: str) -> str:
+        latest = [f"if(x.role = '{r}', x.start, s.at.{r}) as {r}" for r in roles]
+        return f"struct({', '.join(latest)}, if(x.role = 'base', {reach}, s.at.base) as base)"
+
+    def near(role: str) -> str:
+        return f"(x.start - x.before.{role} <= {scope} or s.at.{role} - x.start <= {scope})"
+
+    before = running(f"array_sort(concat({events}))", at(-scope - 1), step("greatest(s.at.base, x.end)"),
+                     "array(struct(x.start as start, x.end as end, x.role as role, s.at as before))", f"{event},before:{place}>")
+    return running(f"reverse({before})", at(1 << 62), step("x.start"), f"""
+        if(x.role = 'linked' and ({near("access")} or ({near("user")} and {near("endpoint")}))
+           and x.before.base <= x.start and s.at.base >= x.end,
+           array(struct('linked' as kind, {len(KINDS)} as rank, x.start as start, x.end as end)), {_none()})""", SPAN)
 
 
 def _listed(spans: str) -> Column:
@@ -90,15 +143,10 @@ def with_spans(docs: DataFrame, text: Column, scope: int = 400) -> DataFrame:
     owned = (F.expr(hinted("_found.folded", "access", "user")) & F.col(t).rlike(f"{PARTS['access']}|{PARTS['user']}")
              & F.col(t).rlike(PARTS["linked"]))
 
-    def near(role: str) -> str:
-        return f"exists(_found.parts.{role}, o -> abs(o.start - t.start) <= {scope})"
-
     return (docs.withColumn("_found", F.struct(filled(text).alias("text"), F.lower(filled(text)).alias("folded")))
             .withColumn("_found", F.struct(t, base_spans(t, "_found.folded").alias("base"), F.when(owned, parts).alias("parts")))
             .withColumn("_found", F.struct(t, "_found.base", F.expr(f"""
-                coalesce(filter(_found.parts.linked, t -> ({near("access")} or ({near("user")} and {near("endpoint")}))
-                                and not exists(_found.base, b -> b.start < t.end and t.start < b.end)),
-                         cast(array() as array<{SPAN}>))""").alias("linked"))))
+                if(size(_found.parts.linked) > 0, {linked_spans("_found.parts", "_found.base", scope)}, {_none()})""").alias("linked"))))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scope: int = 400) -> DataFrame:
@@ -122,11 +170,19 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", scope: int = 400) ->
 
     All columns stay as they are, and so do texts without secrets, null ones too.
     """
-    merged = F.expr("""aggregate(array_sort(transform(concat(_found.base, _found.linked), s -> struct(s.start, s.end))),
-        struct(0L as at, '' as text),
-        (a, s) -> if(s.end <= a.at, a, struct(s.end as at, concat(a.text,
-            if(s.start >= a.at, concat(substring(_found.text, cast(a.at + 1 as int), cast(s.start - a.at as int)), '[secret]'), '')) as text)),
-        a -> concat(a.text, substring(_found.text, cast(a.at + 1 as int))))""")
-    found = with_spans(docs, F.col(text_col), scope)
-    clean = F.when(F.size("_found.base") + F.size("_found.linked") > 0, merged).otherwise(F.col(text_col))
-    return found.withColumn(text_col, clean).select(*docs.columns)
+    # What lies between secrets, as (from, to); each piece is cut from its block's part of the text.
+    cuts = running("array_sort(transform(concat(_found.base, _found.linked), s -> struct(s.start, s.end)))", "0L",
+                   "greatest(s.at, x.end)", f"if(x.start >= s.at, array(struct(s.at as from, x.start as to)), {_none(CUT)})", CUT)
+    clean = F.expr(f"""concat(
+        array_join(flatten(transform({_blocks("_cuts")}, c -> transform(
+            array(substring(_found.text, cast(c[0].from + 1 as int), cast(element_at(c, -1).to - c[0].from as int))),
+            part -> array_join(transform(c, x -> concat(
+                substring(part, cast(x.from - c[0].from + 1 as int), cast(x.to - x.from as int)), '[secret]')), '')))), ''),
+        substring(_found.text, cast(array_max(concat(_found.base, _found.linked).end) + 1 as int)))""")
+    # The columns travel as one, so that none can clash with those made here.
+    found = with_spans(docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("_text")), F.col("_text"), scope)
+    secret = F.size("_found.base") + F.size("_found.linked") > 0
+    return (found.withColumn("_cuts", F.when(secret, F.expr(cuts)))
+            .withColumn("_text", F.when(secret, clean).otherwise(F.col("_text")))
+            .select(*(F.col("_text").alias(c) if c.lower() == text_col.lower() else F.col("_row").getField(c).alias(c)
+                      for c in docs.columns)))
