@@ -1,6 +1,7 @@
 """Exact deduplication by a tree merge of digest runs.
 
-Every row joins one of many runs. A run keeps one entry per digest: the
+Texts are read and hashed once. Every row joins one of many runs, which are sorted by
+digest and written to the shared checkpoint folder. A run keeps one entry per digest: the
 identifier that stays and how many rows it stands for. Rounds of merging then
 join ``fan_in`` runs at a time, until one entry per digest is left. The answer
 travels back over the same first-level runs, so a text that makes up a third of
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from .text import ascii_lower, filled, keep_decided
 
 #: What must agree for two texts to be equal: the SHA-256 digest, verified by the
@@ -34,6 +36,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         raise ValueError("keep must be 'largest' or 'smallest'")
     if runs < 1 or fan_in < 2:
         raise ValueError("runs must be at least 1 and fan_in at least 2")
+    checkpoint_root(docs.sparkSession)
     best = F.max if keep == "largest" else F.min
     text = docs.select(F.col(id_col).alias("doc_id"), ascii_lower(filled(text_col)).alias("text"))
     rows = text.select(
@@ -42,7 +45,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.octet_length("text").alias("n_bytes"),
         F.xxhash64("text").alias("check"),
         F.pmod(F.hash("doc_id"), F.lit(runs)).alias("run"),
-    ).repartition(*KEYS, "run")  # both the first runs and the way back use this exchange
+    ).repartition(*KEYS, "run").sortWithinPartitions(*KEYS, "run").checkpoint()  # serves the first runs and the way back
 
     first = rows.groupBy(*KEYS, "run").agg(best("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     merged, width = first, runs
