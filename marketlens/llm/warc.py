@@ -46,16 +46,22 @@ def mark_revisits(pages: DataFrame, least: int, runs: int) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, url: str = "url", payload: str = "html", captured_at: Column | None = None,
-                   least_revisit: int = 1000, records_per_file: int = 5000, runs: int = 256) -> None:
+                   least_revisit: int = 1000, records_per_file: int = 5000, file_bytes: int = 1 << 28, runs: int = 256) -> None:
     """Write one record per page below ``folder``, which must not exist yet.
 
     Of equal payloads of at least ``least_revisit`` bytes, the page of largest page_id is a response
     and the others are revisits of it. Null payloads are empty, null URLs are left out, and line breaks
     in URLs are written in percent form. ``captured_at`` defaults to page_id seconds after 1970, which
     keeps the order of capture where no time is stored.
+
+    A file holds at most ``records_per_file`` records and about ``file_bytes`` bytes, more only if a
+    single record does: large pages are written apart, with fewer to a file.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col(url).alias("url"), filled(payload).alias("payload"),
                         (F.timestamp_seconds("page_id") if captured_at is None else captured_at).alias("at"))
+    # Bytes of the record but for its fixed fields; line breaks in URLs take three bytes.
+    rows = rows.withColumn("size", F.octet_length("payload").cast("long") + 3 * F.coalesce(F.octet_length("url"), F.lit(0)))
+    largest = rows.agg(F.max("size")).first()[0] or 0
     # Written first, so that its size is known when Spark chooses how to join the pages to it.
     mark_revisits(rows, least_revisit, runs).write.parquet(f"{folder}/revisits")
     rows = rows.join(pages.sparkSession.read.parquet(f"{folder}/revisits").distinct(), "page_id", "left")
@@ -74,8 +80,13 @@ def write_archives(pages: DataFrame, folder: str, url: str = "url", payload: str
         ("Content-Type", F.lit("application/http;msgtype=response")), ("Content-Length", F.octet_length("block").cast("string"))]
     # Null fields are left out by concat_ws.
     head = F.concat_ws(BREAK, F.lit("WARC/1.1"), *(F.concat(F.lit(f"{k}: "), v) for k, v in fields), F.lit(BREAK))
-    (rows.withColumn("block", block).select(F.concat(head, "block").alias("value"))
-     .write.option("lineSep", BREAK * 2).option("maxRecordsPerFile", records_per_file).text(f"{folder}/records"))
+    records = rows.withColumn("block", block).select("size", F.concat(head, "block").alias("value"))
+    low, per_file = 0, records_per_file
+    while low <= largest:
+        high = file_bytes // per_file if per_file > 1 else largest + 1
+        (records.where(F.col("size").between(low, high - 1)).select("value").write.mode("append")
+         .option("lineSep", BREAK * 2).option("maxRecordsPerFile", per_file).text(f"{folder}/records"))
+        low, per_file = max(low, high), max(1, per_file // 32)
 
 
 def url_key(url: str | None) -> str:
