@@ -21,8 +21,11 @@ LOG = "position long, message_id string, publish_time timestamp, data binary"
 
 
 def publish_log(messages: DataFrame, path: str) -> None:
-    """Write messages to a new topic in the order of their publish time, at positions from 1."""
-    order = [F.col("publish_time"), F.col("message_id"), F.col("data")]
+    """Write messages to a new topic in the order of their publish time, at positions from 1.
+
+    Messages of one time and id are ordered by a hash of their data, which keeps the sort keys short.
+    """
+    order = [F.col("publish_time"), F.col("message_id"), F.xxhash64("data")]
     with_global_position(messages, order, "position", kind="long").select("position", "message_id", "publish_time", "data").write.parquet(path)
 
 

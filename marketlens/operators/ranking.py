@@ -21,7 +21,8 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "rank",
     """Add ``name`` = 1-based position of each row in ``order``, as a number of type ``kind``.
 
     ``order`` should identify rows uniquely; equal keys get distinct,
-    arbitrary positions.
+    arbitrary positions. Keys should be short: to find the ranges, Spark
+    collects a sample of them on its driver.
     """
     spark = df.sparkSession
     checkpoint_root(spark)

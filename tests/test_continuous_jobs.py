@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import subprocess
+import sys
 import threading
 import time
 
@@ -170,3 +172,26 @@ def test_replay_adds_only_what_is_missing(spark, scratch_dir):
     assert positions == [] and topic_log.missing_ranges(spark, table, 1, 20) == [(13, 20)]
     assert sorted(sinks.read_stored(spark, table, schemas.NEWS).collect()) == whole
     assert spark.read.parquet(rejects).count() == 1
+
+
+def test_long_messages_stay_off_the_driver(scratch_dir):
+    """A session whose driver accepts 1 MB of results publishes 20 MB of messages, which are made up for the test."""
+    job = f"""
+from pyspark.sql import functions as F
+from marketlens.jobs.topic_log import publish_log, read_log
+from marketlens.session import build_session
+
+spark = build_session("local[2]", conf={{
+    "spark.driver.maxResultSize": "1m", "spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "4",
+    "spark.checkpoint.dir": "{scratch_dir}/checkpoints", "spark.sql.warehouse.dir": "{scratch_dir}/warehouse"}})
+text = F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), 100_000))
+messages = spark.range(200).select(F.lit("same").alias("message_id"), F.timestamp_seconds(F.col("id") % 50).alias("publish_time"),
+                                   text.cast("binary").alias("data"))
+publish_log(messages, "{scratch_dir}/topic")
+rows = read_log(spark, "{scratch_dir}/topic").select("position", F.unix_timestamp("publish_time"), F.sha2("data", 256)).collect()
+assert [(position, time) for position, time, _ in sorted(rows)] == [(i + 1, i // 4) for i in range(200)]
+assert len({{data for _, _, data in rows}}) == 200
+"""
+    run = subprocess.run([sys.executable, "-c", job], env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)},
+                         capture_output=True, text=True, timeout=300)
+    assert run.returncode == 0, run.stderr[-3000:]
