Price lookups: look back and ahead in linear time

Symptom: news_price_reaction slows down faster than its tables grow, most of all on days with many rows of one symbol.
Evidence: The stage with the window function took 94 of 108 CPU seconds on a skewed copy (0.9 million bars, 0.3 million articles, one symbol with a fifth of the bars; event log). Its frames that run to the end of a day are gone through anew for each row.
Fix: The next and the previous price are taken with lead and lag that ignore nulls, in the same order and with the same single sort; the same goes for the prices of other days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 472 -> 184 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.03 GB, longest task 36 -> 4 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 9944 -> 299 s, shuffle 1.03 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.17 GB, longest task 1318 -> 5 s, peak JVM execution memory of a task 245 -> 245 MB; with hot keys, at 1 GB of input CPU 432 -> 188 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.03 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 114 -> 114 MB.

@@ -26,20 +26,19 @@ def nearest_prices(probes: DataFrame, points: DataFrame) -> DataFrame:
             .unionByName(probes.select("symbol", "at", *kept, F.when(F.col("later"), 0).otherwise(2).alias("turn")),
                          allowMissingColumns=True)
             .withColumn("day", utc_date(F.col("at"))))
-    order = ["at", "turn"]
-    within = Window.partitionBy("symbol", "day").orderBy(*order)
+    # Looking back and ahead past nulls costs the same for every row. A frame that runs to the end of
+    # its partition is gone through anew for each row, so its cost is the square of a day's rows.
+    previous, following = F.expr("lag(price) ignore nulls"), F.expr("lead(price) ignore nulls")
+    within = Window.partitionBy("symbol", "day").orderBy("at", "turn")
     days = rows.groupBy("symbol", "day").agg(F.max_by("price", F.when(F.col("turn") == 1, F.col("at"))).alias("close"),
                                              F.min_by("price", F.when(F.col("turn") == 1, F.col("at"))).alias("open"))
     by_day = Window.partitionBy("symbol").orderBy("day")
-    days = days.select(
-        "symbol", "day",
-        F.last("close", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.first("open", ignorenulls=True).over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("after"))
+    days = days.select("symbol", "day", F.expr("lag(close) ignore nulls").over(by_day).alias("before"),
+                       F.expr("lead(open) ignore nulls").over(by_day).alias("after"))
 
     def either(later: Column, earlier: Column) -> Column:
         return F.when(F.col("later"), later).otherwise(earlier)
 
-    same_day = either(F.first("price", ignorenulls=True).over(within.rowsBetween(0, Window.unboundedFollowing)),
-                      F.last("price", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)))
-    found = rows.withColumn("same_day", same_day).where(F.col("turn") != 1).join(days, ["symbol", "day"])
+    found = (rows.withColumn("same_day", either(following.over(within), previous.over(within)))
+             .where(F.col("turn") != 1).join(days, ["symbol", "day"]))
     return found.select("symbol", "at", *kept, F.coalesce("same_day", either(F.col("after"), F.col("before"))).alias("price"))

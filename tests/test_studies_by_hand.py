@@ -37,6 +37,28 @@ def test_reaction_takes_the_nearest_known_prices(spark):
     assert got == {"at": (15.0, 30.0, 100.0), "next": (30.0, 45.0, 50.0), "zero": (0.0, 1.0, None)}
 
 
+def test_reaction_across_days_and_without_a_symbol(spark):
+    day = 24 * 60
+    bars = _bars(spark, [("A", 0, 10.0), ("A", 3 * day, 20.0), ("A", 3 * day + 5, None), ("A", 6 * day, 40.0), (None, 0, 1.0), (None, day, 2.0)])
+    news = _news(spark, [("between", "A", day), ("twice", "A", 4 * day), ("twice", "A", 4 * day), ("same", "A", 4 * day), ("unnamed", None, day)])
+    got = sorted(tuple(r)[0:1] + tuple(r)[3:] for r in news_price_reaction(news, bars).collect())
+    assert got == [("between", 10.0, 20.0, 100.0), ("same", 20.0, 40.0, 100.0), ("twice", 20.0, 40.0, 100.0)]
+    assert news_price_reaction(news.limit(0), bars).count() == news_price_reaction(news, bars.limit(0)).count() == 0
+
+
+def _executed_reaction(spark, folder):
+    """The plan that ran for one article over stored tables."""
+    _bars(spark, [("A", 0, 10.0), ("A", 90, 20.0)]).write.parquet(f"{folder}/bars")
+    _news(spark, [("n", "A", 10)]).write.parquet(f"{folder}/news")
+    reaction = news_price_reaction(spark.read.parquet(f"{folder}/news"), spark.read.parquet(f"{folder}/bars"))
+    assert [tuple(r)[3:] for r in reaction.collect()] == [(10.0, 20.0, 100.0)]
+    return reaction._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def test_reaction_goes_through_a_day_once(spark, scratch_dir):
+    assert "unboundedfollowing" not in _executed_reaction(spark, scratch_dir)
+
+
 def test_gaps_between_delivered_periods(spark):
     def response(symbol, start, end, body='{"feed": []}'):
         return (0, symbol, f"20240101T{start}", f"20240101T{end}", START, 200, body)
