Price lookups: read and shuffle the bars once

Symptom: news_price_reaction reads the stored bars twice and averages them twice.
Evidence: The lookup joins its rows with a summary of the same rows by day. Spark adds a filter on missing days to one side only, so the two sides differ and can't share the averaged bars.
Fix: Rows without a symbol or a time, which the join drops anyway, are dropped before the two sides part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 472 -> 184 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.03 GB, longest task 36 -> 4 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 9944 -> 299 s, shuffle 1.03 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.17 GB, longest task 1318 -> 5 s, peak JVM execution memory of a task 245 -> 245 MB; with hot keys, at 1 GB of input CPU 432 -> 188 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.03 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 114 -> 114 MB.

@@ -25,7 +25,10 @@ def nearest_prices(probes: DataFrame, points: DataFrame) -> DataFrame:
     rows = (points.select("symbol", "at", "price", F.lit(1).alias("turn"))
             .unionByName(probes.select("symbol", "at", *kept, F.when(F.col("later"), 0).otherwise(2).alias("turn")),
                          allowMissingColumns=True)
-            .withColumn("day", utc_date(F.col("at"))))
+            .withColumn("day", utc_date(F.col("at")))
+            # The join below drops these rows in any case. Dropped here, they leave both of its sides
+            # with the same input, which is then read and shuffled once.
+            .where(F.col("symbol").isNotNull() & F.col("day").isNotNull()))
     # Looking back and ahead past nulls costs the same for every row. A frame that runs to the end of
     # its partition is gone through anew for each row, so its cost is the square of a day's rows.
     previous, following = F.expr("lag(price) ignore nulls"), F.expr("lead(price) ignore nulls")

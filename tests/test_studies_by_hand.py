@@ -59,6 +59,10 @@ def test_reaction_goes_through_a_day_once(spark, scratch_dir):
     assert "unboundedfollowing" not in _executed_reaction(spark, scratch_dir)
 
 
+def test_reaction_reads_each_table_once(spark, scratch_dir):
+    assert _executed_reaction(spark, scratch_dir).count("FileScan parquet") == 2
+
+
 def test_gaps_between_delivered_periods(spark):
     def response(symbol, start, end, body='{"feed": []}'):
         return (0, symbol, f"20240101T{start}", f"20240101T{end}", START, 200, body)
