Ingest log: count messages while they are parsed

Symptom: supervised_ingest reads every micro-batch of messages once more for its log, which holds only their number and newest time.
Evidence: In the event log each micro-batch of both branches has a second full read of its messages, a second pass over its rejects and a cross join of the two one-row results.
Fix: The bar branch counts messages and rejects while it writes the rejects, which need no cache any more. The news branch takes its figures from the parsed rows that it caches anyway; these now hold a row for messages without articles. A batch repeated after a crash between rejects and log is still counted in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1646 -> 1010 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.98 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5263 -> 3078 s, shuffle 6.59 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 23.96 -> 18.07 GB, longest task 61 -> 32 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1590 -> 1132 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.98 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -68,20 +68,19 @@ def classify_news_messages(messages: DataFrame) -> DataFrame:
     return df.select("message_id", "publish_time", "elements", reason.alias("message_reason"))
 
 
-def _elements_and_rejected_messages(messages: DataFrame) -> DataFrame:
+def _elements_and_other_messages(messages: DataFrame) -> DataFrame:
     """One pass over the messages: a row per element of each usable message,
-    plus one row (position null) per rejected message."""
+    plus one row (position null) per message that is rejected or has no elements."""
     msgs = classify_news_messages(messages)
-    exploded = msgs.select("message_id", "publish_time", "message_reason",
-                           F.posexplode_outer(F.when(F.col("message_reason").isNull(), F.col("elements")))
-                           .alias("position", "_e"))
-    return exploded.where(F.col("message_reason").isNotNull() | F.col("position").isNotNull())
+    return msgs.select("message_id", "publish_time", "message_reason",
+                       F.posexplode_outer(F.when(F.col("message_reason").isNull(), F.col("elements")))
+                       .alias("position", "_e"))
 
 
 def news_elements(messages: DataFrame) -> DataFrame:
     """One row per element of each usable message, with raw fields and the
     element-level reason (null for good records)."""
-    exploded = _elements_and_rejected_messages(messages).where(F.col("message_reason").isNull())
+    exploded = _elements_and_other_messages(messages).where(F.col("position").isNotNull())
     return _element_fields(exploded)
 
 
@@ -95,7 +94,7 @@ def _element_fields(exploded: DataFrame) -> DataFrame:
                      position=F.col("position").cast("int"), _is_object=is_object, **raw)
     published = compact_seconds_time("time_published")
     score = finite_decimal("sentiment_score")
-    reason = (F.when(F.col("message_reason").isNotNull(), F.lit(None).cast("string"))
+    reason = (F.when(F.col("position").isNull(), F.lit(None).cast("string"))
               .when(~F.col("_is_object"), "bad_record")
               .when(published.isNull(), "bad_time")
               .when(F.col("sentiment_score").isNotNull() & score.isNull(), "bad_score"))
@@ -132,13 +131,17 @@ def to_news_rows(elements: DataFrame, shift: int = STORED_SHIFT_HOURS, extra: tu
 
 
 def parse_news(messages: DataFrame) -> DataFrame:
-    """Every element of the messages and every rejected message, for :func:`rows_from` and :func:`rejects_from`."""
-    return _element_fields(_elements_and_rejected_messages(messages))
+    """Every element of the messages, for :func:`rows_from` and :func:`rejects_from`.
+
+    A message that is rejected or has no elements gives one row without a position, so the first
+    elements and these rows together are the messages.
+    """
+    return _element_fields(_elements_and_other_messages(messages))
 
 
 def rows_from(parsed: DataFrame) -> DataFrame:
     """Unscored news-table rows of :func:`parse_news`."""
-    return to_news_rows(parsed.where(F.col("message_reason").isNull()))
+    return to_news_rows(parsed.where(F.col("position").isNotNull()))
 
 
 def rejects_from(parsed: DataFrame) -> DataFrame:

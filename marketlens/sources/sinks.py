@@ -39,8 +39,8 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])).parquet(path)
 
 
-def append_once(df: DataFrame, path: str, key: str, partition_by: str | None = None) -> None:
-    """Append ``df`` to the Parquet table at ``path``, once for each ``key``.
+def append_once(df: DataFrame, path: str, key: str, partition_by: str | None = None) -> bool:
+    """Append ``df`` to the Parquet table at ``path``, once for each ``key``. Returns whether ``df`` was computed.
 
     A job that is repeated after a failure calls this again with the same key: nothing is
     added if its rows are there, and an append that was cut short is completed. Rows are
@@ -51,7 +51,8 @@ def append_once(df: DataFrame, path: str, key: str, partition_by: str | None = N
     spark, root = df.sparkSession, path.rstrip("/")
     fs, hadoop = file_system(spark, root)
     whole = hadoop.Path(f"{root}/_appends/{key}")
-    if not fs.exists(whole):
+    new = not fs.exists(whole)
+    if new:
         attempt = f"{root}/_attempts/{key}-{uuid.uuid4().hex}"
         writer = df.write.partitionBy(partition_by) if partition_by else df.write
         writer.parquet(attempt)
@@ -59,6 +60,7 @@ def append_once(df: DataFrame, path: str, key: str, partition_by: str | None = N
         if not fs.rename(hadoop.Path(attempt), whole):
             raise OSError(f"cannot name the append {key} to {path}")
     _move_into_table(spark, root, key)
+    return new
 
 
 def file_system(spark: SparkSession, path: str) -> tuple:

@@ -14,7 +14,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -67,14 +67,31 @@ def start_batches(df: DataFrame, write: Callable[[DataFrame, str], None], checkp
     return writer.start()
 
 
-def _log_batch(messages: DataFrame, rejects: DataFrame, branch: str, key: str, log_path: str) -> None:
-    read = messages.agg(F.count("*").alias("n_messages"), F.max("publish_time").alias("newest_message"))
-    rejected = rejects.agg(F.count("*").alias("n_rejects"))
-    append_once(read.crossJoin(rejected).select(
+def _log_batch(figures: DataFrame, branch: str, key: str, log_path: str) -> None:
+    """``figures`` is one row: n_messages, n_rejects, newest_message."""
+    append_once(figures.select(
         F.lit(branch).alias("branch"), F.lit(key).alias("batch"), "n_messages", "n_rejects", "newest_message",
         F.current_timestamp().alias("stored_at")), log_path, key)
 
 
+def _store_kline_rejects(batch: DataFrame, rejects_path: str, key: str) -> DataFrame:
+    """Append the rejects of a micro-batch; its figures for the log.
+
+    They are counted while the rejects are written, so the messages are read once. If an
+    earlier attempt has written the rejects, the figures are computed when they are used.
+    """
+    read = F.count("*").alias("n_messages"), F.max(F.unix_micros("publish_time")).alias("newest")
+    rejected = F.count("*").alias("n_rejects")
+    on_reading, on_writing = Observation(), Observation()
+    rejects = klines.kline_rejects(batch.observe(on_reading, *read)).observe(on_writing, rejected)
+    if append_once(rejects, rejects_path, key):
+        counted = on_reading.get | on_writing.get
+        figures = batch.sparkSession.range(1).select(*[F.lit(n).cast("long").alias(name) for name, n in counted.items()])
+    else:
+        figures = batch.agg(*read).crossJoin(klines.kline_rejects(batch).agg(rejected))
+    return figures.withColumn("newest_message", F.timestamp_micros("newest"))
+
+
 def _messages(spark: SparkSession, source, table: str, max_files_per_trigger: int | None) -> DataFrame:
     """A landing folder of Parquet messages, or any streaming frame of
     ``message_id, publish_time, data`` (for example ``from_kafka(...)``)."""
@@ -94,11 +111,9 @@ def start_bar_stream(spark: SparkSession, source, bars_table: str, rejects_path:
     messages = _messages(spark, source, "kline_messages", max_files_per_trigger)
 
     def keep_rejects(batch: DataFrame, key: str) -> None:
-        rejects = klines.kline_rejects(batch).persist()
-        append_once(rejects, rejects_path, key)
+        figures = _store_kline_rejects(batch, rejects_path, key)
         if log_path:
-            _log_batch(batch, rejects, "bars", key, log_path)
-        rejects.unpersist()
+            _log_batch(figures, "bars", key, log_path)
 
     return [start_batches(bar_stream(messages, delay, lateness=lateness), lambda bars, key: append_bars(bars, bars_table, key),
                    os.path.join(checkpoint, "bars"), "bars", available_now, interval),
@@ -118,10 +133,10 @@ def start_corrected_bar_stream(spark: SparkSession, source, bars_table: str, rej
     def store(batch: DataFrame, key: str) -> None:
         parsed = classify_klines(batch).persist()
         append_once(partial_bars(ticks_from(parsed, "publish_time"), grace), bars_table, key, partition_by="day")
-        rejects = klines.rejects_from(parsed)
-        append_once(rejects, rejects_path, key)
+        append_once(klines.rejects_from(parsed), rejects_path, key)
         if log_path:
-            _log_batch(batch, rejects, "bars", key, log_path)
+            _log_batch(parsed.agg(F.count("*").alias("n_messages"), F.count("reject_reason").alias("n_rejects"),
+                                  F.max("publish_time").alias("newest_message")), "bars", key, log_path)
         parsed.unpersist()
 
     messages = _messages(spark, source, "kline_messages", max_files_per_trigger)
@@ -153,10 +168,12 @@ def start_news_stream(spark: SparkSession, source, news_table: str, rejects_path
     def store(batch: DataFrame, key: str) -> None:
         parsed = parse_news(batch).persist()
         append_news(enrich_sentiment(rows_from(parsed), make_scorer, "description", batch_size), news_table, key)
-        rejects = rejects_from(parsed)
-        append_once(rejects, rejects_path, key)
+        append_once(rejects_from(parsed), rejects_path, key)
         if log_path:
-            _log_batch(batch, rejects, "news", key, log_path)
+            # Every message has one row that is its first element or has no position.
+            _log_batch(parsed.agg(F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_messages"),
+                                  F.count(F.coalesce("message_reason", "element_reason")).alias("n_rejects"),
+                                  F.max("publish_time").alias("newest_message")), "news", key, log_path)
         parsed.unpersist()
         if after_batch:
             after_batch(key)

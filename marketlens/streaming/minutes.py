@@ -90,7 +90,7 @@ def start_minute_scoring(spark: SparkSession, messages: DataFrame, news_table: s
         # Repeated messages share their identifier, so each row gets a number of its own.
         parsed = parse_news(batch.withColumn("message_id", F.struct(F.monotonically_increasing_id().alias("row"), "message_id"))).persist()
         append_once(rejects_from(parsed).withColumn("message_id", F.col("message_id.message_id")), f"{side_outputs}/rejects", key)
-        good = parsed.where(F.col("message_reason").isNull() & F.col("element_reason").isNull())
+        good = parsed.where(F.col("position").isNotNull() & F.col("element_reason").isNull())
         append_once(good.groupBy(minute).agg(F.count_distinct("message_id.row").alias("n_messages")), f"{side_outputs}/messages", key)
         parsed.unpersist()
 

@@ -87,6 +87,60 @@ def test_stored_and_streamed_news_after_a_crash(spark, scratch_dir):
     assert read_batch_log(spark, log).agg(F.count("*"), F.sum("n_messages"), F.sum("n_rejects"), F.count("lag")).first()[:] == (2, 6, 0, 2)
 
 
+def _counted(spark, messages):
+    """A stream of messages, and how many of them were read so far, by all readers together."""
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(data):
+        n_read.add(1)
+        return data
+
+    return messages.withColumn("data", F.udf(count, "binary")("data")), n_read
+
+
+def _log(spark, path):
+    return [tuple(r) for r in read_batch_log(spark, path).orderBy("newest_message").select("branch", "n_messages", "n_rejects", "newest_message").collect()]
+
+
+def test_news_log_needs_no_second_reading(spark, scratch_dir):
+    landing, table, rejects, ckpt, log = (os.path.join(scratch_dir, name) for name in ("in", "news", "rejects", "ckpt", "log"))
+    # Made up for the test: two articles, none, an array with a number, a broken text, bytes that aren't text.
+    odd = [b"[]", b"[1]", b"[", b"\xff"]
+    land(spark, landing, [news(0, 0, articles=2), *[(f"odd{i}", START + dt.timedelta(seconds=i), data) for i, data in enumerate(odd, 1)]])
+    land(spark, landing, [("empty", START + dt.timedelta(seconds=9), b"[]")] * 2)
+    sinks.create_table(spark, table, schemas.NEWS)
+    messages, n_read = _counted(spark, stream(spark, landing))
+    for query in sj.start_news_stream(spark, messages, table, rejects, ckpt, letter_count_scorer, available_now=True, log_path=log):
+        query.awaitTermination()
+    assert _log(spark, log) == [("news", 5, 3, START + dt.timedelta(seconds=4)), ("news", 2, 0, START + dt.timedelta(seconds=9))]
+    assert (spark.read.parquet(table).count(), spark.read.parquet(rejects).count(), n_read.value) == (2, 3, 7)
+
+
+def test_kline_log_needs_no_second_reading(spark, scratch_dir, monkeypatch):
+    landing, table, rejects, ckpt, log = (os.path.join(scratch_dir, name) for name in ("in", "bars", "rejects", "ckpt", "log"))
+    # Made up for the test: a tick, and texts that are none.
+    tick = b'{"k": {"t": 1704067200000, "s": "A", "o": "1", "c": "1", "h": "1", "l": "1", "v": "1"}}'
+    land(spark, landing, [(f"m{i}", START + dt.timedelta(seconds=i), data) for i, data in enumerate([tick, tick, b"{}", b"["])])
+    sinks.create_table(spark, table, schemas.BARS)
+    messages, n_read = _counted(spark, stream(spark, landing, "kline_messages"))
+
+    def start():
+        return sj.start_bar_stream(spark, messages, table, rejects, ckpt, available_now=True, log_path=log)
+
+    write, crashes = sj._log_batch, [RuntimeError("made-up crash between the rejects and their log")]
+    monkeypatch.setattr(sj, "_log_batch", lambda *batch: (_ for _ in ()).throw(crashes.pop()) if crashes else write(*batch))
+    assert supervise({"bars": start}, pause=0.1) == {"bars": 1}
+    expected = [("bars", 4, 2, START + dt.timedelta(seconds=3))]
+    assert (_log(spark, log), spark.read.parquet(rejects).count()) == (expected, 2)
+
+    before = n_read.value
+    rejects, ckpt, log = (f"{path}-again" for path in (rejects, ckpt, log))
+    for query in start():
+        query.awaitTermination()
+    # Once for the bars and once for the rejects.
+    assert (_log(spark, log), n_read.value - before) == (expected, 8)
+
+
 def test_supervision_gives_up(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "in")
     land(spark, landing, [news(1, 1)])
