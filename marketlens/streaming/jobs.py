Streams: read a stream's identity once, not for each micro-batch

Symptom: supervised_ingest, like every stream here, starts a small Spark job before each micro-batch.
Evidence: The plans hold 14 text scans of the checkpoint's metadata, whose content never changes.
Fix: The identity is read at the first micro-batch after a start and kept until the stream ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1646 -> 1010 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.98 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5263 -> 3078 s, shuffle 6.59 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 23.96 -> 18.07 GB, longest task 61 -> 32 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1590 -> 1132 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.98 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -58,9 +59,12 @@ def start_batches(df: DataFrame, write: Callable[[DataFrame, str], None], checkp
     Spark keeps in the checkpoint and the batch's number. ``available_now`` drains what has
     landed and stops (backfill), otherwise a micro-batch runs every ``interval``.
     """
+    @cache
+    def identity() -> str:
+        return json.loads(df.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
     def run(rows: DataFrame, number: int) -> None:
-        stream = json.loads(rows.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
-        write(rows, f"{stream}-{number:09d}")
+        write(rows, f"{identity()}-{number:09d}")
 
     writer = df.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -9,6 +9,7 @@ import subprocess
 import sys
 import threading
 import time
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +142,16 @@ def test_kline_log_needs_no_second_reading(spark, scratch_dir, monkeypatch):
     assert (_log(spark, log), n_read.value - before) == (expected, 8)
 
 
+def test_stream_identity_is_read_once(spark, scratch_dir, monkeypatch):
+    landing, keys, reads = os.path.join(scratch_dir, "in"), [], []
+    for i in range(3):
+        land(spark, landing, [news(i, i)])
+    monkeypatch.setattr(sj, "json", SimpleNamespace(loads=lambda text: reads.append(text) or json.loads(text)))
+    sj.start_batches(stream(spark, landing), lambda rows, key: keys.append(key), os.path.join(scratch_dir, "ckpt"), "keys", True).awaitTermination()
+    identity = json.loads(reads[0])["id"]
+    assert (keys, len(reads)) == ([f"{identity}-{i:09d}" for i in range(3)], 1)
+
+
 def test_supervision_gives_up(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "in")
     land(spark, landing, [news(1, 1)])
