JSON test: stop copying each text several times

Symptom: Parsing kline messages takes most of the CPU time of supervised_ingest, about 0.1 ms a message.
Evidence: Of 13.3 s for parsing 570,000 klines, 11.7 s went to the step that holds this test. To ignore white space around a value, the test copied the text character by character, again for each of its uses.
Fix: Two patterns look for the outer brackets, and the JSON reader skips the white space itself. News, feed and quote parsing use the same test.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1646 -> 1010 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.98 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5263 -> 3078 s, shuffle 6.59 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 23.96 -> 18.07 GB, longest task 61 -> 32 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1590 -> 1132 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.98 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -38,12 +38,14 @@ def single_json(text: Column | str) -> Column:
     JSON readers stop at the end of the first value. As the only element of an array, or
     the only field of an object, a value with anything behind it is malformed or one of
     several. An array goes into an object and all else into an array, so that a surplus
-    closing bracket can't end the outer value.
+    closing bracket can't end the outer value. White space around the value is left to the
+    reader: taking it off means a copy of the whole text for each use.
     """
-    t = F.trim(F.translate(_c(text), "\r\n\t", "   "))
-    in_object = (F.size(F.json_object_keys(F.concat(F.lit('{"a":'), t, F.lit("}")))) == 1) & t.endswith("]")
-    in_array = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & ~t.endswith("]")
-    return F.coalesce(F.when(t.startswith("["), in_object).otherwise(in_array), F.lit(False))
+    t = _c(text)
+    opens, closes = t.rlike(r"^[ \r\n\t]*\["), t.rlike(r"\][ \r\n\t]*\z")
+    in_object = (F.size(F.json_object_keys(F.concat(F.lit('{"a":'), t, F.lit("}")))) == 1) & closes
+    in_array = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & ~closes
+    return F.coalesce(F.when(opens, in_object).otherwise(in_array), F.lit(False))
 
 
 def json_string(value: Column) -> Column:

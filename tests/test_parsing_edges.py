@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions.parsing import single_json
 from marketlens.operators import feed, klines, news, quotes
 
 
@@ -208,3 +209,13 @@ def test_quote_shapes(spark):
            .collect()}
     assert [out[i]["reject_reason"] for i in range(5)] == ["no_quote", "bad_price", None, "bad_json", "bad_price"]
     assert out[2]["price"] == 12.5 and out[2]["timestamp"] == dt.date(2024, 2, 29)
+
+
+def test_one_json_value_with_space_around_it(spark):
+    one = ["[]", " \r\n\t[1, [2]]\t\n ", "\n{\"a\": [1]}\r\n", "1", ' "]" ', "[\n1\n]"]
+    other = ["", " \n", "[1]]", "[1] [2]", "{} {}", "{}]", "[", "]", "1, 2", "[1]\u00a0", None]
+    texts = spark.createDataFrame([(text, text in one) for text in one + other], "text string, expected boolean")
+    found = texts.select("text", "expected", single_json("text").alias("found"))
+    assert [r["text"] for r in found.collect() if r["found"] != r["expected"]] == []
+    # No copy of the text without line breaks is made for each use.
+    assert "translate" not in found._jdf.queryExecution().executedPlan().toString()
